@@ -8,22 +8,21 @@ of bounded size, so that a mass of near copies spreads over many tasks.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.models.shapes import DAYS, shape_matrix
+from wickline.models.shapes import DAYS, shape_matrix, sum_over_coins
 from wickline.session import materialize
 
 COINS_PER_CELL = 1024
 
 # Bounds the centres that are sent to every task (8 MB). Beyond it, cells grow and get more tiles.
 _MAX_CELLS = 16_384
-_SAMPLE_PER_CELL = 64
+_KMEANS_PASSES = 3
 _MEMBER_CELLS_PER_TILE = 4
 _GUEST_CELLS_PER_TILE = 32
 _ROWS_PER_PRODUCT = 256
@@ -36,19 +35,29 @@ def blocks(count: int) -> Iterator[slice]:
     return (slice(start, start + _ROWS_PER_PRODUCT) for start in range(0, count, _ROWS_PER_PRODUCT))
 
 
+def _cell_sums(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    sums = np.zeros(centres.shape)
+    for block in blocks(len(shapes)):
+        np.add.at(sums, (shapes[block] @ centres.T).argmax(axis=1), shapes[block])
+    return sums
+
+
+def some_coins(shapes: DataFrame, count: int, seed: int) -> pa.Table:
+    """At most ``count`` coins, drawn by hash so that every run gets the same ones."""
+    return shapes.orderBy(F.xxhash64("coin_id", F.lit(seed))).limit(count).toArrow()
+
+
 def fit_centres(shapes: DataFrame, coins_per_cell: int) -> np.ndarray:
     """Unit vectors, one per cell. They steer only where work is done, so a rough fit is enough."""
-    count = shapes.count()
-    cells = min(math.ceil(count / coins_per_cell), _MAX_CELLS)
+    cells = min(math.ceil(shapes.count() / coins_per_cell), _MAX_CELLS)
     if cells < 2:
         return np.eye(1, DAYS)
-    sample = shapes.sample(min(1.0, cells * _SAMPLE_PER_CELL / count), seed=1)
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=1, solver="block").fit(
-        sample.select(array_to_vector(F.col("shape")).alias("features"))
-    )
-    centres = np.array(model.clusterCenters())
-    centres[~centres.any(axis=1), 0] = 1
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    centres = shape_matrix(some_coins(shapes, cells, seed=1))
+    for _ in range(_KMEANS_PASSES):
+        sums = sum_over_coins(shapes, partial(_cell_sums, centres=centres))
+        sums = sums[sums.any(axis=1)] if sums.any() else centres
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
 
 
 def route(shapes: DataFrame, centres: np.ndarray, choose: ChooseCells | None = None) -> DataFrame:

@@ -123,7 +123,7 @@ def _plan_visits(shapes: DataFrame, centres: np.ndarray, peers: int, recall: flo
     for home, count in homed.groupBy("home").count().collect():
         residents[home] = count
 
-    trial = shapes.orderBy(F.xxhash64("coin_id")).limit(_TRIAL_COINS).toArrow()
+    trial = cells.some_coins(shapes, _TRIAL_COINS, seed=2)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

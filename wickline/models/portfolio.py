@@ -1,5 +1,7 @@
 """Common factors and risk parity weights of all currently traded coins, in time linear in the coins."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +55,7 @@ def _parity_portfolio(shapes: DataFrame) -> np.ndarray:
     step, best_miss = np.zeros(DAYS), np.inf
     for _ in range(_MAX_PASSES):
         trial = portfolio + step
-        terms = sum_over_coins(shapes, lambda block, at=trial: _parity_terms(block, at))
+        terms = sum_over_coins(shapes, partial(_parity_terms, portfolio=trial))
         residual = terms[DAYS] - trial
         if (miss := np.linalg.norm(residual)) < best_miss:
             portfolio, best_miss = trial, miss

@@ -19,6 +19,7 @@ _LARGEST_MOVE = 0.25
 # Imagined days that keep estimates sound for rare regimes, and make regimes last.
 _PRIOR_DAYS = 1.0
 _PRIOR_TRANSITIONS = 0.5 + 30 * np.eye(len(REGIMES))
+_MIN_DAYS = 30
 _MAX_ITERATIONS = 100
 _SETTLED = 1e-3
 
@@ -53,9 +54,12 @@ def _smooth(likelihood: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray,
 
 
 def _regime_probabilities(returns: np.ndarray, dispersions: np.ndarray) -> np.ndarray:
-    """Baum-Welch with Gaussian states, started from the thirds of the days by their smoothed return."""
-    if not len(returns):
-        return np.empty((0, len(REGIMES)))
+    """Baum-Welch with Gaussian states, started from the thirds of the days by their smoothed return.
+
+    A market with too few different days to learn from counts as calm throughout.
+    """
+    if len(np.unique(returns)) < _MIN_DAYS:
+        return np.eye(len(REGIMES))[[REGIMES.index("calm")] * len(returns)]
     observed = np.column_stack([returns, np.log1p(dispersions)])
     observed = (observed - observed.mean(axis=0)) / (observed.std(axis=0) + 1e-9)
     trend = np.convolve(np.pad(returns, 7, mode="edge"), np.ones(15), mode="valid")

@@ -59,6 +59,6 @@ def sum_over_coins(shapes: DataFrame, statistic: Callable[[np.ndarray], np.ndarr
         yield pa.record_batch({"place": np.arange(subtotal.size), "value": subtotal.ravel()})
 
     subtotals = shapes.select("shape").mapInArrow(per_task, "place bigint, value double")
-    for place, value in subtotals.groupBy("place").sum("value").collect():
-        total.flat[place] = value
+    places, sums = subtotals.groupBy("place").sum("value").toArrow().columns
+    total.flat[places.to_numpy()] = sums.to_numpy()
     return total
