@@ -280,6 +280,19 @@ def test_bad_ticks_are_told_from_real_moves(spark):
     )
 
 
+def test_candles_that_the_source_later_corrected_are_flagged_as_first_sent(spark, sample_dir):
+    versions = {}
+    for candle in sorted(read_rows(sample_dir, CANDLES), key=lambda row: row.candle_id):
+        if candle.ts_ms is not None and candle.close_price:
+            versions.setdefault((candle.coin_id, candle.ts_ms), []).append(candle)
+    wrong = {sent[0].candle_id for sent in versions.values() if sent[0].close_price > 2 * sent[-1].close_price}
+
+    first_sent = frame(spark, CANDLES, [vars(sent[0]) for sent in versions.values()])
+    verdicts = bad_ticks.bad_tick_detection(first_sent, read_table(spark, sample_dir, MARKET_POINTS))
+    flagged = {row.candle_id for row in verdicts.where("is_bad_tick").collect()}
+    assert len(flagged & wrong) >= 0.9 * max(len(wrong), len(flagged), 1)
+
+
 def test_every_odd_candle_gets_one_verdict(spark, odd_dir):
     instants = {(row.coin_id, row.ts_ms) for row in read_rows(odd_dir, CANDLES) if row.ts_ms is not None}
     judged = modelling.bad_tick_detection(spark, odd_dir).where("is_bad_tick IS NOT NULL")

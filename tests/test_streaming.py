@@ -35,7 +35,7 @@ def run_in_pieces(spark, name: str, source: Table, data_dir: str, landing: Path,
     def run(*numbers: int):
         for number in numbers:
             land_file(landing, source, number, pieces[number])
-        return QUERIES[name](spark, str(landing), output_dir, Pace(files_per_batch=1))
+        return QUERIES[name](spark, str(landing), output_dir, Pace(files_per_batch=1, folders_per_partition=2))
 
     with pytest.raises(StreamingQueryException), stop_at_commit(2):
         run(0, 1)

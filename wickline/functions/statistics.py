@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Coins trade on every day of the year.
@@ -11,15 +11,23 @@ DAYS_PER_YEAR = 365
 # A deviation below this share of the mean is rounding error: the values are all equal.
 ROUNDING_NOISE = 1e-14
 
+# The median size of normally distributed steps, in standard deviations.
+MEDIAN_NORMAL_STEP = 0.6745
 
-def deviation(value: str, window: WindowSpec | None = None) -> Column:
-    """The sample standard deviation: null for a single value and exactly 0 for equal values."""
-    spread, mean = F.stddev_samp(value), F.avg(value)
-    if window is not None:
-        spread, mean = spread.over(window), mean.over(window)
+# Models limit returns to this size, because larger ones are mostly bad ticks.
+LARGEST_MOVE = 0.25
+
+
+def without_noise(spread: Column, mean: Column) -> Column:
+    """A standard deviation that is exactly 0, not rounding error, when the values are all equal."""
     return F.when(spread <= F.abs(mean) * ROUNDING_NOISE, 0.0).otherwise(spread)
 
 
+def deviation(value: str) -> Column:
+    """The sample standard deviation: null for a single value and exactly 0 for equal values."""
+    return without_noise(F.stddev_samp(value), F.avg(value))
+
+
 def annualised_pct(daily_deviation: Column, periods: int = DAYS_PER_YEAR) -> Column:
     return daily_deviation * 100 * math.sqrt(periods)
 
@@ -31,4 +39,5 @@ def sharpe(mean: Column, daily_deviation: Column, periods: int = DAYS_PER_YEAR)
 
 def correlation(x: str, y: str) -> Column:
     """Pearson's correlation of two columns that are null together; null if either is constant."""
-    return F.try_divide(F.covar_samp(x, y), deviation(x) * deviation(y))
+    ratio = F.try_divide(F.covar_samp(x, y), deviation(x) * deviation(y))
+    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)

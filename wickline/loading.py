@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wickline.functions.dates import iso_date
 from wickline.operators import batches, constraints, merging, responses
 from wickline.operators.ranking import with_serial
+from wickline.operators.responses import FETCH_KEY
 from wickline.schemas import (
     COINS,
     DAILY_PRICES,
@@ -29,7 +30,9 @@ PRICES_BY_BATCH = DAILY_PRICES.traced_by("batch_id")
 PRICES_BY_LOAD = DAILY_PRICES.traced_by("load_id")
 
 # ``generation`` counts the resets before a fetch was loaded, so a reset makes every fetch new again.
-LOADED_FETCHES = Table("loaded_fetches", fields(load_id="bigint", coin_id="string", generation="int"))
+LOADED_FETCHES = Table(
+    "loaded_fetches", fields(load_id="bigint", coin_id="string", rows_added="bigint", generation="int")
+)
 
 _GENERATION = "generation"
 _STEPS_DONE = "full_load_steps_done"
@@ -89,9 +92,11 @@ def _with_price_ids(warehouse: Warehouse, rows: DataFrame, order: str) -> DataFr
     return with_serial(rows, "price_id", order, order, then=PRICE_KEY, after=after)
 
 
-def _stored_prices_near(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The stored prices of just those months in which ``rows`` have dates."""
-    return warehouse.read(DAILY_PRICES, partitions_of(DAILY_PRICES, rows))
+def _stored_for(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The stored prices with the keys of ``rows``, read from just the months in which those lie."""
+    if not warehouse.partitions(DAILY_PRICES):
+        return warehouse.read(DAILY_PRICES)
+    return merging.with_keys_of(warehouse.read(DAILY_PRICES, partitions_of(DAILY_PRICES, rows)), rows, PRICE_KEY)
 
 
 def append_prices(warehouse: Warehouse, records: DataFrame, coins: DataFrame) -> DataFrame:
@@ -100,40 +105,47 @@ def append_prices(warehouse: Warehouse, records: DataFrame, coins: DataFrame) ->
     Every batch and what became of it is listed in ``price_batch_outcomes``.
     """
     checked, faults = _checked_prices(records, coins)
-    keyed = constraints.with_presence(checked, _stored_prices_near(warehouse, records), PRICE_KEY, "is_stored")
-    outcomes = batches.decide_batches(keyed, faults | {batches.DUPLICATE_KEY: F.col("is_stored")}, PRICE_KEY)
+    checked = materialize(constraints.with_presence(checked, _stored_for(warehouse, records), PRICE_KEY, "is_stored"))
+    outcomes = batches.decide_batches(checked, faults | {batches.DUPLICATE_KEY: F.col("is_stored")}, PRICE_KEY)
     new_prices = _with_price_ids(warehouse, materialize(batches.accepted(checked, outcomes)), "record_id")
     written = warehouse.commit(append(PRICES_BY_BATCH, new_prices), replace("price_batch_outcomes", outcomes))
     return written[DAILY_PRICES.name]
 
 
-def append_fetches(
-    warehouse: Warehouse, payloads: DataFrame, coins: DataFrame, marks: dict | None = None
-) -> DataFrame:
+def _pending_responses(warehouse: Warehouse, payloads: DataFrame, coins: DataFrame) -> DataFrame:
+    """The responses of tracked coins that are not loaded yet. Keys are sifted first, apart from the bodies."""
+    loaded = warehouse.read(LOADED_FETCHES).where(F.col("generation") == warehouse.marks.get(_GENERATION, 0))
+    pending = payloads.select(*FETCH_KEY).distinct().join(loaded, FETCH_KEY, "left_anti")
+    return payloads.join(pending.join(coins, "coin_id", "left_semi"), FETCH_KEY, "left_semi")
+
+
+def _good_fetches(warehouse: Warehouse, days: DataFrame, added: DataFrame) -> DataFrame:
+    """The entries for ``loaded_fetches``, which include good fetches that brought nothing new."""
+    return (
+        days.where("reason IS NULL")
+        .selectExpr(*FETCH_KEY, "0 AS added")
+        .union(added.selectExpr(*FETCH_KEY, "1 AS added"))
+        .groupBy(*FETCH_KEY)
+        .agg(F.sum("added").alias("rows_added"))
+        .withColumn("generation", F.lit(warehouse.marks.get(_GENERATION, 0)))
+    )
+
+
+def append_fetches(warehouse: Warehouse, payloads: DataFrame, coins: DataFrame, marks: dict | None = None) -> DataFrame:
     """Add the days that good fetches of ``coins`` bring and the table lacks; return the rows written.
 
-    The earliest run wins a day. Good fetches are noted in ``loaded_fetches`` and never parsed again.
-    Failed ones, listed in ``failed_fetches``, are tried again, since a missing response may yet land.
-    Rows too large to store are kept in ``overflowing_prices``.
+    The earliest run wins a day. Good fetches are noted in ``loaded_fetches``, with the rows they added,
+    and never parsed again. Failed ones, listed in ``failed_fetches``, are tried again next time, since a
+    missing response may yet land. Rows too large to store are kept in ``overflowing_prices``.
     """
-    generation = warehouse.marks.get(_GENERATION, 0)
-    pending = (
-        payloads.select(*responses.FETCH_KEY)
-        .distinct()
-        .join(warehouse.read(LOADED_FETCHES).where(f"generation = {generation}"), responses.FETCH_KEY, "left_anti")
-        .join(coins, "coin_id", "left_semi")
-    )
-    parts = responses.fetch_parts(payloads.join(pending, responses.FETCH_KEY, "left_semi"))
+    parts = responses.fetch_parts(_pending_responses(warehouse, payloads, coins))
     days = materialize(responses.fetch_days(responses.assemble_fetches(parts)))
-    new_prices = materialize(
-        merging.earliest_per_key(responses.storable(days), PRICE_KEY, "load_id", MEASURE_COLUMNS).join(
-            _stored_prices_near(warehouse, days), PRICE_KEY, "left_anti"
-        )
-    )
-    good = days.where("reason IS NULL").selectExpr(*responses.FETCH_KEY, f"{generation} AS generation")
+    earliest = merging.earliest_per_key(responses.storable(days), PRICE_KEY, "load_id", MEASURE_COLUMNS)
+    added = materialize(earliest.join(_stored_for(warehouse, days), PRICE_KEY, "left_anti"))
+    numbered = _with_price_ids(warehouse, added.withColumn("coin_hash", F.hash("coin_id")), "coin_hash")
     written = warehouse.commit(
-        append(PRICES_BY_LOAD, _with_price_ids(warehouse, new_prices.withColumn("spread", F.hash("coin_id")), "spread")),
-        append(LOADED_FETCHES, good.distinct()),
+        append(PRICES_BY_LOAD, numbered),
+        append(LOADED_FETCHES, _good_fetches(warehouse, days, added)),
         append("overflowing_prices", responses.overflowing(days)),
         replace("failed_fetches", responses.failures(days)),
         marks=marks,
@@ -182,7 +194,7 @@ def merge_prices(warehouse: Warehouse, records: DataFrame, coins: DataFrame) ->
     judged = checked.withColumn("reason", constraints.first_fault(faults)).drop("is_tracked")
     latest = merging.latest_per_key(judged.where("reason IS NULL"), PRICE_KEY, "record_id", MEASURE_COLUMNS)
     changed = materialize(
-        merging.changes(latest, _stored_prices_near(warehouse, records), PRICE_KEY, MEASURE_COLUMNS)
+        merging.changes(latest, _stored_for(warehouse, records), PRICE_KEY, MEASURE_COLUMNS)
     )
     updated = changed.where("action = 'updated'")
     inserted = _with_price_ids(warehouse, changed.where("action = 'inserted'").drop("price_id"), "record_id")

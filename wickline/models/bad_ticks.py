@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.dates import HOUR_MS
+from wickline.functions.statistics import MEDIAN_NORMAL_STEP
 from wickline.operators import feeds
-from wickline.operators.timeline import with_neighbours
+from wickline.operators.timeline import Buckets, as_of_join, split_busiest_coins, with_neighbours
 from wickline.session import materialize
 
 _REACH = 2
-# The median absolute step of normally distributed steps, in deviations.
-_MEDIAN_STEP = 0.6745
 # A coin's typical step is blended with the market's as if it had this many more, average steps.
 _MARKET_WEIGHT = 5
 # Candles closer in time than this are not expected to differ less; quotes are noisy at any pace.
@@ -23,13 +22,13 @@ _SHORTEST_GAP_HOURS = 1 / 60
 _SMALLEST_PRICE_STEP = 1e-8
 
 
-def _in_context(current: DataFrame) -> DataFrame:
+def _in_context(current: DataFrame, buckets: Buckets) -> DataFrame:
     """Candles with a close above zero, with their ``expected_close``, ``step`` and ``gap_hours``."""
     own, hours = _REACH, f"greatest({{}} / {HOUR_MS}, {_SHORTEST_GAP_HOURS}D)"
     before, after = f"(ts_ms - ts_ms_around[{own - 1}])", f"(ts_ms_around[{own + 1}] - ts_ms)"
     priced = current.where("close_price > 0").withColumn("close", F.col("close_price").cast("double"))
     return (
-        with_neighbours(priced, ["close", "ts_ms"], _REACH)
+        with_neighbours(priced, ["close", "ts_ms"], _REACH, buckets)
         .withColumn("closes", F.expr("sort_array(array_compact(close_around))"))
         .selectExpr(
             *current.columns,
@@ -56,21 +55,22 @@ def _habits(candles: DataFrame) -> DataFrame:
     blended = (F.zeroifnull("own_step") * F.col("steps") + market_step * _MARKET_WEIGHT) / (
         F.col("steps") + _MARKET_WEIGHT
     )
-    return coins.select("coin_id", "supply", (blended / _MEDIAN_STEP).alias("hourly_deviation"))
+    return coins.select("coin_id", "supply", (blended / MEDIAN_NORMAL_STEP).alias("hourly_deviation"))
 
 
 def bad_tick_detection(
     candles: DataFrame, points: DataFrame, deviations: float = 8.0, least_error: float = 0.05
 ) -> DataFrame:
-    """Judge every current candle. ``score`` is its distance from ``expected_close`` in deviations.
+    """Rate every current candle. ``score`` is its distance from ``expected_close`` in deviations.
 
     The ``verdict`` is ``not_positive`` or ``spike`` for a bad tick, ``confirmed_by_cap`` for a spike
     that the market cap shares, ``unjudged`` without a close or two neighbours, and else ``normal``.
     A close within the share ``least_error`` of the expected one is never a spike.
     """
     closes = feeds.current_candles(candles).select("coin_id", "ts_ms", "candle_id", "close_price")
-    current = materialize(feeds.with_market_cap(closes, points, max_age_ms=HOUR_MS).drop("cap_ts_ms"))
-    in_context = materialize(_in_context(current))
+    buckets = split_busiest_coins(candles, points)
+    current = materialize(as_of_join(closes, feeds.current_caps(points), HOUR_MS, buckets).drop("matched_ts_ms"))
+    in_context = materialize(_in_context(current, buckets))
     error = "abs(ln(close / expected_close))"
     tolerance = f"hourly_deviation * sqrt(gap_hours) + {_SMALLEST_PRICE_STEP} / expected_close"
     implied = "try_divide(double(market_cap), supply)"

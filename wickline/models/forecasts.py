@@ -15,15 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import LARGE_DROP_PCT
-from wickline.functions.statistics import deviation
+from wickline.functions.statistics import LARGEST_MOVE
 from wickline.operators import series
 from wickline.operators.risk import MIN_RETURNS
 from wickline.session import materialize
 
 TEST_DAYS = 60
 
-# Larger moves are mostly bad ticks, which say nothing about the days to come.
-_LARGEST_MOVE = 0.25
 _RIDGE = 1e-4
 
 
@@ -40,8 +38,8 @@ def _with_features(prices: DataFrame) -> DataFrame:
     day_range = "abs(try_divide(double(high_price - low_price), double(close_price)))"
     moves = series.with_returns(prices).selectExpr(
         "*",
-        f"nvl2(daily_return, least(abs(daily_return), {_LARGEST_MOVE}), NULL) * 100 AS move",
-        f"least(coalesce({day_range}, abs(daily_return)), {_LARGEST_MOVE}) * 100 AS day_range",
+        f"nvl2(daily_return, least(abs(daily_return), {LARGEST_MOVE}), NULL) * 100 AS move",
+        f"least(coalesce({day_range}, abs(daily_return)), {LARGEST_MOVE}) * 100 AS day_range",
     )
     sizes = [
         F.col("move"),
@@ -49,7 +47,7 @@ def _with_features(prices: DataFrame) -> DataFrame:
         F.avg("move").over(month),
         F.avg("move").over(history),
         F.avg("day_range").over(week),
-        F.datediff("price_date", "previous_date"),
+        F.datediff("price_date", "previous_date") - 1,
     ]
     return moves.withColumns(
         {"features": F.array(*map(F.log1p, sizes)), "known_returns": F.count("daily_return").over(month)}
@@ -67,7 +65,8 @@ def _predict_after_cutoff(
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return test.withColumn("prediction", untrained)
-    return estimator.fit(training).transform(test)
+    within_experience = F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction"))
+    return estimator.fit(training).transform(test).withColumn("prediction", within_experience)
 
 
 def volatility_forecast(prices: DataFrame, horizon: int = 7) -> Forecast:
@@ -77,8 +76,8 @@ def volatility_forecast(prices: DataFrame, horizon: int = 7) -> Forecast:
         _with_features(prices)
         .withColumns(
             {
-                "trailing_pct": deviation("daily_return", series.trailing(MIN_RETURNS)) * 100,
-                "actual_pct": deviation("daily_return", ahead) * 100,
+                "trailing_pct": F.stddev_samp("daily_return").over(series.trailing(MIN_RETURNS)) * 100,
+                "actual_pct": F.stddev_samp("daily_return").over(ahead) * 100,
                 "coming_returns": F.count("daily_return").over(ahead),
                 "known_on": F.max("price_date").over(ahead),
             }
@@ -90,7 +89,7 @@ def volatility_forecast(prices: DataFrame, horizon: int = 7) -> Forecast:
     )
     regression = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE)
     rows = _predict_after_cutoff(examples, prices, regression, untrained=F.log1p("trailing_pct")).selectExpr(
-        "coin_id", "price_date", "trailing_pct", "actual_pct", "greatest(expm1(prediction), 0D) AS forecast_pct"
+        "coin_id", "price_date", "trailing_pct", "actual_pct", "expm1(prediction) AS forecast_pct"
     )
     quality = rows.selectExpr(
         "count(*) AS test_rows",

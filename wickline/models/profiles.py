@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.statistics import annualised_pct, deviation
+from wickline.functions.statistics import LARGEST_MOVE, annualised_pct, deviation
 from wickline.operators import series
 from wickline.operators.risk import MIN_RETURNS, coin_statistics
 from wickline.session import materialize
@@ -20,6 +20,7 @@ _MARKET_WEIGHT = 3
 _VOLATILITY_SPREAD = 0.3
 # A category needs one in this many labelled coins to be learned, which bounds the size of the model.
 _RAREST_CATEGORY = 200
+# Other traits are numbered by their day, which is never this low.
 _VOLATILITY_TRAIT = -(2**31)
 
 
@@ -64,18 +65,17 @@ def _traits(prices: DataFrame, coins: DataFrame) -> DataFrame:
     """
     coin = Window.partitionBy("coin_id")
     daily = "IF(gap = 1, struct(unix_date(price_date), try_divide(move, usual_move)), NULL)"
-    overall = f"IF(gap IS NULL, struct({_VOLATILITY_TRAIT}, ln(nvl(usual_move, 0) + 1e-4) / {_VOLATILITY_SPREAD}), NULL)"
+    volatility = f"ln(nvl(usual_move, 0) + 1e-4) / {_VOLATILITY_SPREAD}"
+    on_first_row = f"IF(gap IS NULL, struct({_VOLATILITY_TRAIT}, {volatility}), NULL)"
     return (
         series.with_returns(prices)
-        .selectExpr(
-            "*", "tanh(daily_return * 4) / 4 AS move", "datediff(price_date, previous_date) AS gap"
-        )
-        .withColumns(
-            {"closes": F.count("close_price").over(coin), "usual_move": F.expr("avg(abs(move) / sqrt(gap))").over(coin)}
-        )
+        .withColumn("move", F.tanh(F.col("daily_return") / LARGEST_MOVE) * LARGEST_MOVE)
+        .withColumn("gap", F.datediff("price_date", "previous_date"))
+        .withColumn("closes", F.count("close_price").over(coin))
+        .withColumn("usual_move", F.expr("avg(abs(move) / sqrt(gap))").over(coin))
         .where(F.col("closes") >= _MIN_CLOSES)
         .join(coins.selectExpr("coin_id", "nullif(lower(trim(category)), '') AS label"), "coin_id")
-        .selectExpr("coin_id", "label", f"inline(array({daily}, {overall})) AS (trait, value)")
+        .selectExpr("coin_id", "label", f"inline(array({daily}, {on_first_row})) AS (trait, value)")
         .where("value IS NOT NULL")
     )
 
@@ -108,8 +108,9 @@ def category_prediction(prices: DataFrame, coins: DataFrame) -> DataFrame:
     is_own = "int(label <=> category)"
     expected = f"(total - value * {is_own} + market * {_MARKET_WEIGHT}) / (coins - {is_own} + {_MARKET_WEIGHT})"
     traits = _traits(prices, coins)
+    # At most one row per calendar day and learnable category, which bounds the broadcast.
     scores = (
-        traits.join(_category_patterns(traits), "trait", "left")
+        traits.join(F.broadcast(_category_patterns(traits)), "trait", "left")
         .groupBy("coin_id", "label", "category")
         .agg(
             F.expr(f"sum(pow(value - market, 2) - pow(value - {expected}, 2)) / 2 AS evidence"),

@@ -9,31 +9,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.statistics import LARGEST_MOVE, MEDIAN_NORMAL_STEP
 from wickline.operators import series
 
-# In the order of their mean returns.
 REGIMES = ("stressed", "calm", "rally")
 
-# Larger moves are mostly bad ticks of single coins.
-_LARGEST_MOVE = 0.25
-# Imagined days that keep estimates sound for rare regimes, and make regimes last.
-_PRIOR_DAYS = 1.0
+# What each regime is expected to look like before any data: the mean and variance of a day's return,
+# in deviations of an ordinary day. This keeps the names true, even if a regime then never occurs.
+_PRIOR_MEANS = np.array([-1.0, 0.0, 0.5])
+_PRIOR_VARIANCES = np.array([4.0, 1.0, 1.0])
+# The priors count as this many days of each regime, and as regimes that last about a month.
+_PRIOR_DAYS = 20
 _PRIOR_TRANSITIONS = 0.5 + 30 * np.eye(len(REGIMES))
+
 _MIN_DAYS = 30
 _MAX_ITERATIONS = 100
 _SETTLED = 1e-3
 
 
 def _market_days(prices: DataFrame) -> DataFrame:
-    move = f"greatest(least(daily_return, {_LARGEST_MOVE}), -{_LARGEST_MOVE}) * 100"
     return (
         series.with_one_day_returns(prices)
         .where("daily_return IS NOT NULL")
         .groupBy("price_date")
         .agg(
             F.count("*").alias("coin_count"),
-            F.expr(f"avg({move}) AS market_return_pct"),
-            F.expr(f"stddev_pop({move}) AS dispersion_pct"),
+            F.expr(f"avg(greatest(least(daily_return, {LARGEST_MOVE}), -{LARGEST_MOVE})) * 100 AS return_pct"),
         )
     )
 
@@ -53,39 +54,36 @@ def _smooth(likelihood: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray,
     return states / states.sum(axis=1, keepdims=True), (steps / steps.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
-def _regime_probabilities(returns: np.ndarray, dispersions: np.ndarray) -> np.ndarray:
-    """Baum-Welch with Gaussian states, started from the thirds of the days by their smoothed return.
+def _regime_probabilities(returns: np.ndarray) -> np.ndarray:
+    """Baum-Welch with Gaussian states, each estimate drawn towards its prior.
 
     A market with too few different days to learn from counts as calm throughout.
     """
     if len(np.unique(returns)) < _MIN_DAYS:
         return np.eye(len(REGIMES))[[REGIMES.index("calm")] * len(returns)]
-    observed = np.column_stack([returns, np.log1p(dispersions)])
-    observed = (observed - observed.mean(axis=0)) / (observed.std(axis=0) + 1e-9)
-    trend = np.convolve(np.pad(returns, 7, mode="edge"), np.ones(15), mode="valid")
-    states = np.eye(len(REGIMES))[((trend.argsort().argsort() + 0.5) * len(REGIMES) / len(trend)).astype(int)]
-    steps = np.zeros_like(_PRIOR_TRANSITIONS)
+    observed = returns[:, None] / (np.median(np.abs(returns)) / MEDIAN_NORMAL_STEP + 1e-6)
+    means, variances, steps, states = _PRIOR_MEANS, _PRIOR_VARIANCES, 0, 0
     for _ in range(_MAX_ITERATIONS):
-        days = states.sum(axis=0)[:, None] + _PRIOR_DAYS
-        means = states.T @ observed / days
-        squares = (observed[:, None, :] - means) ** 2
-        variances = ((states[:, :, None] * squares).sum(axis=0) + _PRIOR_DAYS) / days
-        log_likelihood = -(squares / variances + np.log(variances)).sum(axis=2) / 2
+        fit = -((observed - means) ** 2 / variances + np.log(variances)) / 2
         transition = (steps + _PRIOR_TRANSITIONS) / (steps + _PRIOR_TRANSITIONS).sum(axis=1, keepdims=True)
         previous = states
-        states, steps = _smooth(np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True)), transition)
+        states, steps = _smooth(np.exp(fit - fit.max(axis=1, keepdims=True)), transition)
         if np.abs(states - previous).max() < _SETTLED:
             break
-    return states[:, np.argsort(means[:, 0], kind="stable")]
+        days = states.sum(axis=0) + _PRIOR_DAYS
+        means = ((states * observed).sum(axis=0) + _PRIOR_DAYS * _PRIOR_MEANS) / days
+        variances = ((states * (observed - means) ** 2).sum(axis=0) + _PRIOR_DAYS * _PRIOR_VARIANCES) / days
+    return states
 
 
 def market_regimes(prices: DataFrame, events: DataFrame, event_reach: int = 3) -> DataFrame:
     """One row per date with a return: its likeliest ``regime`` and that regime's ``probability``.
 
     Where ``regime_changed``, the row names the nearest event within ``event_reach`` days, if any.
+    Regimes are told in hindsight, from the days before and after; they are not a forecast.
     """
     days = _market_days(prices).toArrow().sort_by("price_date")
-    states = _regime_probabilities(days["market_return_pct"].to_numpy(), days["dispersion_pct"].to_numpy())
+    states = _regime_probabilities(days["return_pct"].to_numpy())
     likeliest = states.argmax(axis=1)
     regimes = prices.sparkSession.createDataFrame(
         days.append_column("regime", pa.array(REGIMES).take(likeliest))

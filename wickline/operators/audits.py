@@ -45,6 +45,30 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(prices: DataFrame, coins: DataFrame, max_days: int = 365) -> DataFrame:
+    """The source serves only the last ``max_days`` days, counted here up to the table's latest date.
+
+    Gaps before that cannot be mended and are left out. A coin without prices needs all of those days.
+    """
+    latest = series.latest_date(prices)
+    mendable = (
+        coverage_gaps(prices)
+        .withColumn("gap_start", F.greatest("gap_start", F.date_sub(latest, max_days - 1)))
+        .where("gap_start <= gap_end")
+        .select(
+            "coin_id",
+            F.expr("datediff(gap_end, gap_start) + 1 AS days"),
+            (F.datediff(latest, "gap_start") + 1).alias("reach"),
+        )
+    )
+    unpriced = coins.join(prices.select("coin_id").distinct(), "coin_id", "left_anti")
+    return (
+        mendable.union(unpriced.select("coin_id", F.lit(max_days), F.lit(max_days)))
+        .groupBy("coin_id")
+        .agg(F.sum("days").alias("missing_days"), F.max("reach").alias("days_to_request"))
+    )
+
+
 def feed_reconciliation(prices: DataFrame, candles: DataFrame, tolerance_pct: int = 1) -> DataFrame:
     """Only dates that both the stored prices and the feed hold, for any coin, are compared."""
     # One row per calendar day, which bounds the broadcast.

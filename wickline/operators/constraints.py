@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wickline.functions.dates import iso_date
 from wickline.functions.numbers import decimal_from_double
+from wickline.operators.merging import with_keys_of
 from wickline.operators.ranking import with_serial
-from wickline.schemas import MEASURE_COLUMNS, MEASURES, PRICE_KEY, Table
+from wickline.schemas import DAILY_PRICES, MEASURE_COLUMNS, MEASURES, PRICE_KEY, STORED_TABLES, Table
 from wickline.session import materialize
 
 
@@ -99,6 +100,7 @@ def orphan_counts(sources: Iterable[tuple[Table, DataFrame]], coins: DataFrame)
 
 def duplicate_price_keys(records: DataFrame, prices: DataFrame) -> DataFrame:
     """Records that lack a coin or a date have no key and are ignored."""
+    stored = with_keys_of(prices, records, PRICE_KEY).selectExpr(*PRICE_KEY, "price_id AS stored_price_id")
     return (
         records.dropna(subset=PRICE_KEY)
         .groupBy(*PRICE_KEY)
@@ -108,11 +110,36 @@ def duplicate_price_keys(records: DataFrame, prices: DataFrame) -> DataFrame:
             F.min("record_id").alias("first_record_id"),
             F.max("record_id").alias("last_record_id"),
         )
-        .join(prices.selectExpr(*PRICE_KEY, "price_id AS stored_price_id"), PRICE_KEY, "left")
+        .join(stored, PRICE_KEY, "left")
         .where("record_count > 1 OR stored_price_id IS NOT NULL")
     )
 
 
+def _breach_counts(rows: DataFrame, table: Table) -> DataFrame:
+    """Each of the table's own constraints, with the number of its rows that break it."""
+    by_column = [
+        F.struct(F.lit(name).alias("rule"), F.count_if(broken).alias("broken_rows"))
+        for name, broken in column_faults(rows, table).items()
+    ]
+    by_key = [
+        rows.dropna(subset=list(key))
+        .groupBy(*key)
+        .count()
+        .selectExpr(f"'{'_'.join(key)}_unique'", "coalesce(sum(IF(count > 1, count, 0)), 0)")
+        for key in table.keys
+    ]
+    return reduce(DataFrame.union, by_key, rows.select(F.inline(F.array(*by_column))))
+
+
+def constraint_audit(coins: DataFrame, prices: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per constraint of the stored tables, kept or not. Every row of a repeated key counts."""
+    unknown = orphan_counts([(DAILY_PRICES, prices)], coins).selectExpr(
+        "'coin_id_unknown' AS rule", "coalesce(sum(row_count), 0) AS broken_rows"
+    )
+    own = [(table, _breach_counts(rows, table)) for table, rows in zip(STORED_TABLES, (coins, prices, events))]
+    return by_source([*own, (DAILY_PRICES, unknown)])
+
+
 def highest_id(rows: DataFrame, column: str) -> int:
     """The id after which new ones continue: the highest stored, or 0 in an empty table."""
     return rows.agg(F.max(column)).first()[0] or 0
@@ -124,7 +151,7 @@ def assign_price_ids(records: DataFrame, prices: DataFrame) -> DataFrame:
         records.dropna(subset=PRICE_KEY)
         .groupBy(*PRICE_KEY)
         .agg(F.min("record_id").alias("first_record_id"))
-        .join(prices, PRICE_KEY, "left_anti")
+        .join(with_keys_of(prices, records, PRICE_KEY), PRICE_KEY, "left_anti")
     )
     after = highest_id(prices, "price_id")
     return with_serial(new_keys, "price_id", "first_record_id", "first_record_id", after=after)

@@ -8,8 +8,8 @@ instant are ignored.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.dates import DAY_MS, month_label, utc_date
-from wickline.operators.timeline import as_of_join
+from wickline.functions.dates import DAY_MS, HOUR_MS, month_label, utc_date
+from wickline.operators.timeline import as_of_join, split_busiest_coins
 from wickline.schemas import CANDLE_PRICE_COLUMNS, MEASURE_COLUMNS, PRICE_KEY
 
 VOLUMES = "total_volumes"
@@ -115,22 +115,20 @@ def merge_feed_days(candles: DataFrame, points: DataFrame) -> DataFrame:
     return first_candles.join(first_pairs, PRICE_KEY, "left").select(*PRICE_KEY, "candle_id", *MEASURE_COLUMNS)
 
 
-def with_market_cap(current: DataFrame, points: DataFrame, max_age_ms: int = DAY_MS) -> DataFrame:
-    """Add the coin's most recent ``market_cap`` and its ``cap_ts_ms``, unless that is too old."""
-    caps = (
+def current_caps(points: DataFrame) -> DataFrame:
+    """The latest non-null ``market_cap`` of each coin and instant."""
+    return (
         points.where(f"series = '{CAPS}' AND amount IS NOT NULL AND ts_ms IS NOT NULL")
         .groupBy("coin_id", "ts_ms")
-        .agg(F.col("ts_ms").alias("cap_ts_ms"), F.max_by("amount", "point_id").alias("market_cap"))
-    )
-    recent = F.expr(f"ts_ms - cap_ts_ms <= {max_age_ms}")
-    return as_of_join(current, caps).withColumns(
-        {column: F.when(recent, F.col(column)) for column in ("cap_ts_ms", "market_cap")}
+        .agg(F.max_by("amount", "point_id").alias("market_cap"))
     )
 
 
 def candles_with_market_cap(candles: DataFrame, points: DataFrame, max_age_ms: int = DAY_MS) -> DataFrame:
+    """A cap after the candle's instant is never used, however near."""
     closes = current_candles(candles).select("coin_id", "ts_ms", "close_price")
-    return with_market_cap(closes, points, max_age_ms)
+    joined = as_of_join(closes, current_caps(points), max_age_ms, split_busiest_coins(candles, points))
+    return joined.selectExpr(*closes.columns, "matched_ts_ms AS cap_ts_ms", "market_cap")
 
 
 def approx_feed_coverage(candles: DataFrame) -> DataFrame:
@@ -154,3 +152,21 @@ def approx_feed_coverage(candles: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("candles")).alias("candle_estimate"),
         )
     )
+
+
+def feed_latency(candles: DataFrame) -> DataFrame:
+    """A message's delay runs from its candle's instant to its first arrival; copies count once."""
+    return (
+        dated(candles)
+        .selectExpr("candle_id", "price_date", "unix_millis(received_at) - ts_ms AS delay_ms")
+        .distinct()
+        .groupBy("price_date")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.expr("count_if(delay_ms < 0) AS early"),
+            F.expr("count_if(delay_ms > 60000) AS over_a_minute"),
+            F.expr(f"count_if(delay_ms > {HOUR_MS}) AS over_an_hour"),
+            F.expr(f"count_if(delay_ms > {DAY_MS}) AS over_a_day"),
+            F.max("delay_ms").alias("longest_delay_ms"),
+        )
+    )

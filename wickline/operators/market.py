@@ -37,14 +37,17 @@ def market_breadth(prices: DataFrame) -> DataFrame:
 
 def top_movers(prices: DataFrame, coins: DataFrame, places: int = 10) -> DataFrame:
     """Equal moves go by ``coin_id``. Each task passes on only its own leaders of a date."""
-    biggest_first = Window.partitionBy("price_date", "side").orderBy(F.abs("return_pct").desc(), "coin_id")
+    # Doubles settle nearly every comparison, and far more cheaply than the decimals behind them.
+    sizes = [F.expr(size).desc() for size in ("abs(double(return_pct))", "abs(return_pct)")]
+    biggest_first = Window.partitionBy("price_date", "gains").orderBy(*sizes, "coin_id")
     return (
         series.with_one_day_returns(prices)
         .withColumnRenamed("daily_return_pct", "return_pct")
         .join(coins, "coin_id")
-        .withColumn("side", F.expr("IF(return_pct > 0, 'gainer', 'loser')"))
+        .withColumn("gains", F.col("return_pct") > 0)
         .withColumn("place", F.row_number().over(biggest_first))
         .where(f"place <= {places} AND return_pct <> 0")
+        .withColumn("side", F.expr("IF(gains, 'gainer', 'loser')"))
         .select("price_date", "side", "place", "coin_id", "name", "close_price", "return_pct")
     )
 

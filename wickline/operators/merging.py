@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Stored keys are at most 50 characters and a date, so this many always fit in a broadcast.
+_BROADCAST_KEYS = 1_000_000
+
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, values: Sequence[str], end: str) -> DataFrame:
     chosen = [F.expr(f"{end}_by({value}, {order}) AS {value}") for value in values]
@@ -21,6 +24,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str, values: Sequ
     return _one_per_key(rows, key, order, values, "max")
 
 
+def with_keys_of(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
+    """Narrow a large table to the incoming keys before they are looked up in it.
+
+    An outer or anti join cannot broadcast the side that it keeps, and so would shuffle the whole
+    table for a handful of records. This join can, whenever Spark finds the records small enough.
+    """
+    return stored.join(incoming.select(*key).distinct(), key, "left_semi")
+
+
 def changes(incoming: DataFrame, stored: DataFrame, key: list[str], values: Sequence[str]) -> DataFrame:
     """The incoming rows that would alter the table, with ``action`` ``inserted`` or ``updated``.
 
@@ -37,8 +49,11 @@ def changes(incoming: DataFrame, stored: DataFrame, key: list[str], values: Sequ
 
 
 def apply_changes(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-    """The table after the changes. While they are few, stored rows pass through without a shuffle."""
-    return stored.join(changed, key, "left_anti").unionByName(changed.select(*stored.columns))
+    """The table after materialized changes. While they are few, stored rows pass without a join shuffle."""
+    keys = changed.select(*key)
+    if keys.count() <= _BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return stored.join(keys, key, "left_anti").unionByName(changed.select(*stored.columns))
 
 
 def with_action(table: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import relative_change
-from wickline.functions.statistics import ROUNDING_NOISE, annualised_pct, correlation, deviation, sharpe
+from wickline.functions.statistics import ROUNDING_NOISE, annualised_pct, correlation, deviation, sharpe, without_noise
 from wickline.operators import series
 from wickline.operators.per_coin import coin_numbers, map_whole_coins
 from wickline.operators.ranking import with_descending_rank
@@ -61,9 +61,9 @@ def rolling_risk(prices: DataFrame, span: int = 30) -> DataFrame:
         "price_date",
         F.count("daily_return").over(window).alias("return_count"),
         F.avg("daily_return").over(window).alias("mean"),
-        deviation("daily_return", window).alias("deviation"),
+        F.stddev_samp("daily_return").over(window).alias("deviation"),
     )
-    complete = F.when(F.col("return_count") == span, F.col("deviation"))
+    complete = F.when(F.col("return_count") == span, without_noise(F.col("deviation"), F.col("mean")))
     return moments.select(
         "coin_id",
         "price_date",
@@ -100,6 +100,7 @@ def benchmark_beta(prices: DataFrame, benchmark: str) -> DataFrame:
     market = series.with_one_day_returns(series.only_coins(prices, benchmark))
     market = F.broadcast(market.selectExpr("price_date", "daily_return AS market_return"))
     covariance = F.when(deviation("daily_return") > 0, F.covar_samp("daily_return", "market_return"))
+    market_variance = F.when(deviation("market_return") > 0, F.var_samp("market_return"))
     return (
         series.with_one_day_returns(prices)
         .join(market, "price_date")
@@ -107,7 +108,7 @@ def benchmark_beta(prices: DataFrame, benchmark: str) -> DataFrame:
         .groupBy("coin_id")
         .agg(
             F.count("*").alias("shared_days"),
-            F.try_divide(covariance.otherwise(0.0), deviation("market_return") ** 2).alias("beta"),
+            (covariance.otherwise(0.0) / market_variance).alias("beta"),
             F.avg("daily_return").alias("mean"),
             F.avg("market_return").alias("market_mean"),
             correlation("daily_return", "market_return").alias("correlation"),
@@ -130,7 +131,7 @@ def _clip_outliers(rows: pa.Table, limit: float) -> pa.Table:
         current = np.sqrt(np.bincount(coin, distance**2, len(total)) / np.maximum(kept - 1, 1))
         current[current <= np.abs(mean) * ROUNDING_NOISE * kept] = 0
         spread[coin] = current[coin]
-        outlying = (distance > limit * current[coin]) & (current[coin] > 0)
+        outlying = (distance > limit * current[coin] * (1 + ROUNDING_NOISE)) & (current[coin] > 0)
         dropped = np.bincount(coin[outlying], minlength=len(total))
         kept -= dropped
         passes += dropped > 0

@@ -1,62 +1,85 @@
 """Order-dependent operations on intraday rows, where one coin may hold much of the table.
 
-A coin's timeline is split into buckets of an hour. With one row per millisecond at most, that bounds
-every window; only a few rows per bucket are needed to link the buckets of a coin exactly.
+The timelines of the busiest coins are split into buckets of an hour, and a few rows per bucket link
+those buckets exactly. Every other coin is too small to overload a task and stays in one bucket.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.dates import HOUR_MS
+from wickline.session import shuffle_partitions
 
 
-def _bucketed(rows: DataFrame, bucket_ms: int) -> DataFrame:
-    return rows.withColumn("_bucket", F.expr(f"ts_ms div {bucket_ms}"))
+@dataclass(frozen=True)
+class Buckets:
+    busy_coins: Sequence[str]
+    width_ms: int = HOUR_MS
 
+    def is_busy(self) -> Column:
+        return F.col("coin_id").isin(list(self.busy_coins))
 
-def _fill_from(
-    takers: DataFrame, givers: DataFrame, window: WindowSpec, columns: Sequence[str]
-) -> DataFrame:
-    """Give each taker the columns of the last giver before it in the window."""
-    history = window.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        takers.withColumn("_takes", F.lit(True))
-        .unionByName(givers.withColumn("_takes", F.lit(False)), allowMissingColumns=True)
-        .withColumns({column: F.last(column, ignorenulls=True).over(history) for column in columns})
-        .where("_takes")
-        .drop("_takes")
-    )
+    def assign(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", F.when(self.is_busy(), F.expr(f"ts_ms div {self.width_ms}")))
+
+
+def split_busiest_coins(*feeds: DataFrame) -> Buckets:
+    """Split as many coins as there are partitions; none of the others can fill one."""
+    counts = reduce(DataFrame.union, (feed.select("coin_id") for feed in feeds)).groupBy("coin_id").count()
+    busiest = counts.orderBy(F.desc("count")).take(shuffle_partitions(counts.sparkSession))
+    return Buckets([row.coin_id for row in busiest])
 
 
-def as_of_join(left: DataFrame, right: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Add to each left row the other columns of the coin's latest right row at or before its instant.
+def as_of_join(left: DataFrame, right: DataFrame, max_age_ms: int, buckets: Buckets) -> DataFrame:
+    """Add to each left row the coin's latest right row at or before its instant, unless it is too old.
 
-    Both sides have one row per ``coin_id`` and ``ts_ms``, and the right side has no nulls.
+    Both sides have one row per ``coin_id`` and ``ts_ms``, and the right side has no nulls. The right
+    row's instant is added as ``matched_ts_ms``.
     """
-    columns = [column for column in right.columns if column not in ("coin_id", "ts_ms")]
-    left, right = _bucketed(left, bucket_ms), _bucketed(right, bucket_ms)
-    closing = right.groupBy("coin_id", "_bucket").agg(
-        *(F.max_by(column, "ts_ms").alias(column) for column in columns)
+    right = buckets.assign(right.withColumn("matched_ts_ms", F.col("ts_ms")))
+    columns = [column for column in right.columns if column not in ("coin_id", "ts_ms", "_bucket")]
+    # The last right row of a bucket opens each later bucket that it can reach, up to the next with one.
+    last_reached = F.least(
+        F.lead("_bucket").over(Window.partitionBy("coin_id").orderBy("_bucket")),
+        F.expr(f"(ts_ms + {max_age_ms}) div {buckets.width_ms}"),
+    )
+    openers = (
+        right.where(buckets.is_busy())
+        .groupBy("coin_id", "_bucket")
+        .agg(*(F.max_by(column, "ts_ms").alias(column) for column in ("ts_ms", *columns)))
+        .withColumn("_last", last_reached)
+        .where("_last > _bucket")
+        .withColumn("_bucket", F.expr("explode(sequence(_bucket + 1, _last))"))
+        .drop("_last")
+    )
+    history = (
+        Window.partitionBy("coin_id", "_bucket")
+        .orderBy("ts_ms", F.asc_nulls_last("matched_ts_ms"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    is_recent = F.expr(f"ts_ms - matched_ts_ms <= {max_age_ms}")
+    return (
+        buckets.assign(left)
+        .withColumn("_is_left", F.lit(True))
+        .unionByName(right.unionByName(openers), allowMissingColumns=True)
+        .withColumns({column: F.last(column, ignorenulls=True).over(history) for column in columns})
+        .where("_is_left")
+        .select(*left.columns, *(F.when(is_recent, F.col(column)).alias(column) for column in columns))
     )
-    across_buckets = Window.partitionBy("coin_id").orderBy("_bucket", F.desc("_takes"))
-    opening = _fill_from(left.select("coin_id", "_bucket").distinct(), closing, across_buckets, columns)
-    within_bucket = Window.partitionBy("coin_id", "_bucket").orderBy(F.asc_nulls_first("ts_ms"), "_takes")
-    givers = right.unionByName(opening, allowMissingColumns=True)
-    return _fill_from(left, givers, within_bucket, columns).drop("_bucket")
 
 
-def with_neighbours(
-    rows: DataFrame, columns: Sequence[str], reach: int, bucket_ms: int = HOUR_MS
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, columns: Sequence[str], reach: int, buckets: Buckets) -> DataFrame:
     """Add ``<column>_around``: the values from ``reach`` rows before to ``reach`` rows after each row.
 
     ``rows`` has one row per ``coin_id`` and ``ts_ms``. Places beyond the ends of a coin are null.
-    Rows near the edge of a bucket are looked at again, beside the edges of the other buckets.
+    Rows near the edge of a bucket are looked at again, beside the edges of the coin's other buckets.
     """
 
-    def around(window: WindowSpec) -> dict:
+    def around(window: WindowSpec) -> dict[str, Column]:
         steps = range(-reach, reach + 1)
         return {
             f"{column}_around": F.array(*(F.lead(column, step).over(window) for step in steps))
@@ -66,7 +89,7 @@ def with_neighbours(
     bucket = Window.partitionBy("coin_id", "_bucket").orderBy("ts_ms")
     whole_bucket = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = (
-        _bucketed(rows, bucket_ms)
+        buckets.assign(rows)
         .withColumns({"_place": F.row_number().over(bucket), "_size": F.count("*").over(whole_bucket)})
         .withColumn("_depth", F.expr("least(_place, _size - _place + 1)"))
     )

@@ -1,9 +1,12 @@
 """How each coin's price developed: returns, bars, crossings, streaks, spells and phases."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from wickline.functions.dates import month_label
 from wickline.functions.numbers import percent_change
 from wickline.operators import series
 from wickline.operators.per_coin import coin_numbers, map_whole_coins
+from wickline.schemas import AMOUNT, PRICE
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
@@ -117,18 +121,27 @@ def return_streaks(prices: DataFrame) -> DataFrame:
     )
 
 
+def _with_middle_volumes(rows: pa.Table, span: int) -> pa.Table:
+    """The rows with ``span`` earlier ones of their coin, with the two middle volumes among those.
+
+    Windows slide over the volumes' ranks, which order exactly like the decimals but sort as integers.
+    """
+    coin, ascending = coin_numbers(rows), pc.sort_indices(rows["volume"]).to_numpy()
+    judged = np.flatnonzero(coin[span:] == coin[:-span]) + span
+    earlier = np.sort(ascending.argsort().astype(np.int32)[judged[:, None] - np.arange(1, span + 1)], axis=1)
+    lower, upper = (rows["volume"].take(ascending[earlier[:, place]]) for place in ((span - 1) // 2, span // 2))
+    return rows.take(judged).append_column("lower", lower).append_column("upper", upper)
+
+
 def volume_spikes(prices: DataFrame, span: int = 30, factor: int = 3) -> DataFrame:
     """Days above ``factor`` times the median of the coin's ``span`` earlier positive volumes."""
-    earlier = F.collect_list("volume").over(series.by_date().rowsBetween(-span, -1))
-    median = f"(earlier[{(span - 1) // 2}] + earlier[{span // 2}]) * 0.5"
+    volumes = prices.where("volume > 0").select("coin_id", "price_date", "volume").repartition("coin_id")
+    schema = f"coin_id string, price_date date, volume {AMOUNT}, lower {AMOUNT}, upper {AMOUNT}"
     return (
-        prices.where("volume > 0")
-        .select("coin_id", "price_date", "volume", F.sort_array(earlier).alias("earlier"))
-        .withColumn("usual_volume", F.expr(f"IF(size(earlier) = {span}, {median}, NULL)").cast("decimal(25,3)"))
+        map_whole_coins(volumes, partial(_with_middle_volumes, span=span), schema)
+        .selectExpr(*volumes.columns, "CAST((lower + upper) * 0.5 AS DECIMAL(25, 3)) AS usual_volume")
         .where(f"volume > usual_volume * {factor}")
-        .selectExpr(
-            "coin_id", "price_date", "volume", "usual_volume", "double(volume) / double(usual_volume) AS ratio"
-        )
+        .withColumn("ratio", F.expr("double(volume) / double(usual_volume)"))
     )
 
 
@@ -144,7 +157,7 @@ def exponential_averages(prices: DataFrame, spans: Sequence[int] = (7, 30)) -> D
         return rows.drop_columns("close")
 
     averages = ", ".join(f"ema{span} double" for span in spans)
-    schema = f"coin_id string, price_date date, close_price decimal(18,8), {averages}"
+    schema = f"coin_id string, price_date date, close_price {PRICE}, {averages}"
     return map_whole_coins(closes.repartition("coin_id"), smooth, schema)
 
 

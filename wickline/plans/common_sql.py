@@ -83,11 +83,12 @@ def in_stored_types(source: str) -> str:
 
 
 def _holds_points(array: str, width: int) -> str:
-    return f"""json_type({array}) = 'ARRAY' AND len(list_filter(json_extract({array}, '$[*]'), lambda point: NOT coalesce(
-        json_array_length(point) = {width}
+    is_point = f"""json_array_length(point) = {width}
         AND list_has_all(['UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'], json_type(point, '$[*]'))
         AND try_cast(point ->> 0 AS DOUBLE) BETWEEN 0 AND 253402300799999
-        AND try_cast(point ->> 0 AS DOUBLE) % 1 = 0, false))) = 0"""
+        AND try_cast(point ->> 0 AS DOUBLE) % 1 = 0"""
+    misshapen = f"list_filter(json_extract({array}, '$[*]'), lambda point: ({is_point}) IS NOT TRUE)"
+    return f"json_type({array}) = 'ARRAY' AND len({misshapen}) = 0"
 
 
 def _entries(endpoint: str, path: str) -> str:

@@ -14,6 +14,7 @@ from wickline.schemas import (
     MEASURE_COLUMNS,
     PAYLOADS,
     PRICE_RECORDS,
+    STORED_TABLES,
 )
 from wickline.sources.tables import read_table, read_tables
 
@@ -63,3 +64,13 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each stored close with the day's last close in the candle feed."""
     return audits.feed_reconciliation(*read_tables(spark, data_dir, DAILY_PRICES, CANDLES))
+
+
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each constraint, as Parquet written by other tools may."""
+    return constraints.constraint_audit(*read_tables(spark, data_dir, *STORED_TABLES))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str, max_days: int = 365) -> DataFrame:
+    """Tell the next loader run which coins to fetch, and how many days back, to fill their gaps."""
+    return audits.refetch_plan(*read_tables(spark, data_dir, DAILY_PRICES, COINS), max_days)

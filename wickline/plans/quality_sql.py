@@ -92,3 +92,13 @@ SELECT coin_id, price_date, kept.close_price AS stored_close, fed.close_price AS
             ELSE 'mismatch' END AS status
 FROM daily_prices kept FULL JOIN fed USING (coin_id, price_date)
 WHERE price_date IN (SELECT price_date FROM daily_prices INTERSECT SELECT price_date FROM fed)"""
+
+REFETCH_PLAN = """
+WITH starts AS (
+    SELECT coin_id, min(price_date) AS first_day FROM coins LEFT JOIN daily_prices USING (coin_id) GROUP BY ALL),
+served AS (
+    SELECT *, (SELECT max(price_date) FROM daily_prices) - age AS price_date
+    FROM (SELECT *, CAST(unnest(range(365)) AS INTEGER) AS age FROM starts))
+SELECT coin_id, count(*) AS missing_days, max(age) + 1 AS days_to_request
+FROM served ANTI JOIN daily_prices USING (coin_id, price_date)
+WHERE first_day IS NULL OR price_date >= first_day GROUP BY coin_id"""

@@ -35,3 +35,13 @@ def candles_with_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct coins and candles in the feed on each day and in each month."""
     return feeds.approx_feed_coverage(read_table(spark, data_dir, CANDLES))
+
+
+def loader_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each loader run's good and failed fetches, to show outages and rate limits of the source."""
+    return responses.loader_run_summary(read_table(spark, data_dir, PAYLOADS))
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day how late its candles arrived, and so how long its bars stayed provisional."""
+    return feeds.feed_latency(read_table(spark, data_dir, CANDLES))

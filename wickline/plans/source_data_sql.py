@@ -6,15 +6,17 @@ DECODE_OHLC = f"WITH {DECODED} SELECT * FROM decoded_candles"
 
 DECODE_MARKET_CHART = f"WITH {DECODED} SELECT * FROM decoded_points"
 
-FAILED_FETCHES = f"""
-WITH {RESPONSES},
+_FETCHES = f"""{RESPONSES},
 fetches AS (SELECT DISTINCT load_id, coin_id FROM payloads),
 failed AS (
     SELECT load_id, coin_id, endpoint, coalesce(reason, 'missing') AS reason, status
     FROM (SELECT *, unnest(['ohlc', 'market_chart']) AS endpoint FROM fetches)
     LEFT JOIN (SELECT *, true AS landed FROM responses) USING (load_id, coin_id, endpoint)
     WHERE landed IS NULL OR reason IS NOT NULL
-    QUALIFY endpoint = max(endpoint) OVER (PARTITION BY load_id, coin_id)),
+    QUALIFY endpoint = max(endpoint) OVER (PARTITION BY load_id, coin_id))"""
+
+FAILED_FETCHES = f"""
+WITH {_FETCHES},
 good AS (SELECT * FROM fetches ANTI JOIN failed USING (load_id, coin_id))
 SELECT *, EXISTS (FROM good WHERE coin_id = failed.coin_id AND load_id > failed.load_id) AS recovered
 FROM failed"""
@@ -38,3 +40,23 @@ FROM current_candles candle
 LEFT JOIN (SELECT * FROM market_points WHERE series = 'market_caps' AND amount IS NOT NULL) cap
   ON cap.coin_id = candle.coin_id AND cap.ts_ms BETWEEN candle.ts_ms - 86400000 AND candle.ts_ms
 QUALIFY row_number() OVER (PARTITION BY candle_id ORDER BY cap.ts_ms DESC, point_id DESC) = 1"""
+
+LOADER_RUN_SUMMARY = f"""
+WITH {_FETCHES},
+limited AS (SELECT DISTINCT load_id, coin_id, true AS was_limited FROM responses
+            WHERE status = 429 AND endpoint IN ('ohlc', 'market_chart'))
+SELECT load_id, count(*) AS fetches, count(*) - count(reason) AS good,
+       count(*) FILTER (reason = 'missing') AS missing, count(*) FILTER (reason = 'no_answer') AS no_answer,
+       count(*) FILTER (reason = 'http_error') AS http_error, count(*) FILTER (reason = 'bad_body') AS bad_body,
+       count(was_limited) AS rate_limited
+FROM fetches LEFT JOIN failed USING (load_id, coin_id) LEFT JOIN limited USING (load_id, coin_id)
+GROUP BY load_id"""
+
+FEED_LATENCY = f"""
+SELECT {utc_day("ts_ms")} AS price_date, count(DISTINCT candle_id) AS message_count,
+       count(DISTINCT candle_id) FILTER (delay < 0) AS early,
+       count(DISTINCT candle_id) FILTER (delay > 60000) AS over_a_minute,
+       count(DISTINCT candle_id) FILTER (delay > 3600000) AS over_an_hour,
+       count(DISTINCT candle_id) FILTER (delay > 86400000) AS over_a_day, max(delay) AS longest_delay_ms
+FROM (SELECT *, epoch_us(received_at) // 1000 - ts_ms AS delay FROM candles WHERE ts_ms IS NOT NULL)
+GROUP BY ALL"""

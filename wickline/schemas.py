@@ -18,7 +18,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration.
+    """A table's declaration. No two rows agree in all columns of one of its ``keys``.
 
     A warehouse splits it into folders by the SQL expression ``partition``, and orders the rows of
     each folder, across its files, by the expressions in ``cluster_by``.
@@ -28,6 +28,7 @@ class Table:
     fields: tuple[Field, ...]
     partition: str | None = None
     cluster_by: tuple[str, ...] = ()
+    keys: tuple[tuple[str, ...], ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -67,6 +68,7 @@ COINS = Table(
         Field("symbol", "string", required=True, max_length=10),
         Field("category", "string", max_length=50),
     ),
+    keys=(("coin_id",),),
 )
 
 DAILY_PRICES = Table(
@@ -78,6 +80,7 @@ DAILY_PRICES = Table(
         *MEASURES,
     ),
     partition=BY_MONTH,
+    keys=(("price_id",), ("coin_id", "price_date")),
 )
 
 MARKET_EVENTS = Table(
@@ -88,6 +91,7 @@ MARKET_EVENTS = Table(
         Field("event_name", "string", required=True, max_length=200),
         Field("event_type", "string", max_length=50),
     ),
+    keys=(("event_id",),),
 )
 
 STORED_TABLES = (COINS, DAILY_PRICES, MARKET_EVENTS)

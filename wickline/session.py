@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join even when that costs the following aggregation an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Window stages cost far more per byte than Spark assumes when it merges small partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Loads and streams run more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,12 +16,11 @@ class Folder:
     def location(self, path: str) -> str:
         return f"{self.root}/{path}"
 
-    def names(self, path: str) -> list[str]:
-        """The sorted names inside ``path``; none if it does not exist."""
-        target = self._path(path)
-        if not self._system.exists(target):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(target))
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names(self, path: str = "") -> list[str]:
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(path)))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -38,7 +37,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.exists(path) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.location(path)} was written by another job")
 
     def remove(self, path: str) -> None:

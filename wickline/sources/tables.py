@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.schemas import Table
 from wickline.session import output_folder
+from wickline.sources.files import Folder
 from wickline.sources.warehouse import Warehouse, replace
 
 
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of the folder available to ``spark.sql`` under its name."""
+    for name in Folder(spark, data_dir).names():
+        if name.endswith(".parquet"):
+            spark.read.parquet(f"{data_dir}/{name}").createOrReplaceTempView(name.removesuffix(".parquet"))
+    warehouse = Warehouse(spark, data_dir)
+    for name in warehouse.table_names:
+        warehouse.read(name).createOrReplaceTempView(name)
+
+
 def open_output(spark: SparkSession, output_dir: str | None) -> Warehouse:
     """The warehouse at ``output_dir`` or, without one, a new warehouse in the shared folder."""
     return Warehouse(spark, output_folder(spark, output_dir))

@@ -8,6 +8,7 @@ fails at its commit.
 
 from __future__ import annotations
 
+import bisect
 import copy
 import json
 import logging
@@ -18,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.schemas import Table, fields
@@ -26,7 +27,7 @@ from wickline.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
-_VERSIONS = "_versions"
+_VERSION_FILE = "_versions/{:012d}.json"
 _PART = "part"
 _UNPARTITIONED = "all"
 _CONCURRENT_WRITES = 8
@@ -71,9 +72,8 @@ class Warehouse:
         self.root = root
         self._folder = Folder(spark, root)
         self._state = {"version": 0, "tables": {}, "marks": {}}
-        versions = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if versions:
-            self._state = json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
+        if version := _latest_version(self._folder):
+            self._state = json.loads(self._folder.read_text(_VERSION_FILE.format(version)))
         self._made_here: set[str] = set()
         self._superseded_at: dict[str, float] = {}
 
@@ -108,12 +108,21 @@ class Warehouse:
         state["version"] += 1
         state["marks"].update(marks or {})
         superseded = [path for write, paths in saved for path in _register(state, write, paths)]
-        self._folder.publish_text(f"{_VERSIONS}/{state['version']:012d}.json", json.dumps(state))
+        self._folder.publish_text(_VERSION_FILE.format(state["version"]), json.dumps(state))
 
         self._state = state
         self._superseded_at.update(dict.fromkeys(self._made_here.intersection(superseded), time.monotonic()))
         self._made_here.update(path for _, paths in saved for path in paths.values())
-        return {write.table.name: self._scan(write.table, paths.values()) for write, paths in saved}
+        written = {write.table.name: self._scan(write.table, paths.values()) for write, paths in saved}
+        if logger.isEnabledFor(logging.INFO):
+            counts = ", ".join(f"{rows.count()} rows to {name}" for name, rows in written.items())
+            logger.info("Committed version %d of %s: %s", state["version"], self.root, counts)
+        return written
+
+    def compact(self, table: Table, max_folders: int) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
+        if scattered := [label for label, paths in self.partitions(table).items() if len(paths) > max_folders]:
+            self.commit(replace(table, self.read(table, scattered), scattered))
 
     def discard_superseded(self, grace_seconds: float = 0) -> None:
         """Delete the folders that this object wrote itself and replaced at least so long ago.
@@ -137,16 +146,26 @@ class Warehouse:
         if write.rows is None:
             return {}
         table, path = write.table, f"{write.table.name}/{uuid.uuid4().hex}"
-        rows, tally = _arranged(_by_column_name(write.rows, table), table), Observation()
-        writer = rows.observe(tally, F.expr("count(*) AS rows")).write
-        writer.parquet(self._folder.location(path), partitionBy=_PART if table.partition else None)
-        logger.info("Wrote %d rows for %s under %s", tally.get["rows"], table.name, self.root)
+        rows = _arranged(_by_column_name(write.rows, table), table)
+        rows.write.parquet(self._folder.location(path), partitionBy=_PART if table.partition else None)
         if not table.partition:
             return {_UNPARTITIONED: path}
         names = [name for name in self._folder.names(path) if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): f"{path}/{name}" for name in names}
 
 
+def _latest_version(folder: Folder) -> int:
+    """Versions count from 1 without holes, so the latest is found without listing a long history."""
+
+    def is_absent(version: int) -> bool:
+        return not folder.exists(_VERSION_FILE.format(version))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect.bisect_left(range(1, beyond), True, key=is_absent)
+
+
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
     nulls = [f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields]
     return spark.range(1).selectExpr(*nulls).limit(0)

@@ -54,6 +54,7 @@ _FETCHES = Table(
 DROP_ALERTS = Table(
     "drop_alerts",
     _COIN_DAY + fields(name="string", close_price=PRICE, previous_close=PRICE, drop_pct="decimal(24,2)"),
+    BY_MONTH,
 )
 _SEEN_CLOSES = Table("seen_closes", _COIN_DAY + fields(close_price=PRICE), BY_MONTH)
 

@@ -6,7 +6,7 @@ it touches. Its rows and its number are committed together, so a batch that Spar
 stop is applied exactly once.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ BY_UTC_DAY = f"date_from_unix_date(int(ts_ms div {DAY_MS}))"
 # Readers of a superseded version get this long to finish.
 _GRACE_SECONDS = 3600
 
-Fold = Callable[[DataFrame, Warehouse], Iterable[Write]]
+Fold = Callable[[DataFrame, Warehouse], list[Write]]
 
 
 @dataclass(frozen=True)
@@ -29,16 +29,19 @@ class Pace:
     """How a stream runs: by default it takes in all landed files and ends.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running and looks for new files that often.
+    A partition is compacted once batches have appended more than ``folders_per_partition`` times.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    folders_per_partition: int = 32
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int) -> DataFrame:
+    # By default Spark ignores files dated over a week before the newest one.
+    reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # As a pattern, the name may be a single file as well as a folder.
-    pattern = f"{data_dir}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
 def follow(
@@ -59,7 +62,10 @@ def follow(
         if applied_by != query_id:
             raise RuntimeError(f"The checkpoint of {name} is gone; build its tables in a new folder.")
         if batch_number > last_applied:
-            warehouse.commit(*fold(batch, warehouse), marks={name: (query_id, batch_number)})
+            writes = fold(batch, warehouse)
+            warehouse.commit(*writes, marks={name: (query_id, batch_number)})
+            for write in writes:
+                warehouse.compact(write.table, pace.folders_per_partition)
             warehouse.discard_superseded(_GRACE_SECONDS)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
