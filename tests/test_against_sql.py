@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, run_duckdb, sql_for
@@ -7,9 +9,12 @@ from wickline.catalog import QUERIES
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
-def test_result_equals_its_sql(spark, data_dir, empty_dir, name):
-    expected = run_duckdb(data_dir, sql_for(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == expected.column_names
-    assert len(expected) or data_dir == empty_dir
-    assert_same_rows(result, expected)
+def test_result_equals_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    folders = (sample_dir, odd_dir, empty_dir)
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda folder: QUERIES[name](spark, folder).toArrow(), folders)
+        statements = [run_duckdb(folder, sql_for(name)) for folder in folders]
+    for folder, result, expected in zip(folders, results, statements):
+        assert result.column_names == expected.column_names
+        assert len(expected) or folder == empty_dir
+        assert_same_rows(result, expected)

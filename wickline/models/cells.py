@@ -44,7 +44,9 @@ def _cell_sums(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def some_coins(shapes: DataFrame, count: int, seed: int) -> pa.Table:
     """At most ``count`` coins, drawn by hash so that every run gets the same ones."""
-    return shapes.orderBy(F.xxhash64("coin_id", F.lit(seed))).limit(count).toArrow()
+    draw = F.xxhash64("coin_id", F.lit(seed)) / 2.0**64 + 0.5
+    # Thinning first keeps the final sort, which is one task, small.
+    return shapes.where(draw <= (2 * count + 100) / shapes.count()).orderBy(draw).limit(count).toArrow()
 
 
 def fit_centres(shapes: DataFrame, coins_per_cell: int) -> np.ndarray:

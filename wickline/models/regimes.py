@@ -76,20 +76,26 @@ def _regime_probabilities(returns: np.ndarray) -> np.ndarray:
     return states
 
 
-def market_regimes(prices: DataFrame, events: DataFrame, event_reach: int = 3) -> DataFrame:
-    """One row per date with a return: its likeliest ``regime`` and that regime's ``probability``.
-
-    Where ``regime_changed``, the row names the nearest event within ``event_reach`` days, if any.
-    Regimes are told in hindsight, from the days before and after; they are not a forecast.
-    """
-    days = _market_days(prices).toArrow().sort_by("price_date")
+def _label_days(days: pa.Table) -> pa.Table:
+    days = days.sort_by("price_date")
     states = _regime_probabilities(days["return_pct"].to_numpy())
     likeliest = states.argmax(axis=1)
-    regimes = prices.sparkSession.createDataFrame(
+    return (
         days.append_column("regime", pa.array(REGIMES).take(likeliest))
         .append_column("probability", pa.array(states.max(axis=1)))
         .append_column("regime_changed", pa.array(np.diff(likeliest, prepend=likeliest[:1]) != 0))
     )
+
+
+def market_regimes(prices: DataFrame, events: DataFrame, event_reach: int = 3) -> DataFrame:
+    """One row per date with a return: its likeliest ``regime`` and that regime's ``probability``.
+
+    Where ``regime_changed``, the row names the nearest event within ``event_reach`` days, if any.
+    Regimes are told in hindsight, from the days before and after; they are not a forecast.
+    """
+    days = _market_days(prices)
+    labelled = f"{days.schema.toNullable().toDDL()}, regime string, probability double, regime_changed boolean"
+    regimes = days.groupBy().applyInArrow(_label_days, labelled)
     nearest = "min_by(struct(event_id, event_name, event_type, event_date), struct(abs(days), -days, event_id))"
     nearest_events = (
         events.selectExpr("*", f"explode(sequence({-event_reach}, {event_reach})) AS days")

@@ -28,10 +28,12 @@ class Buckets:
 
 
 def split_busiest_coins(*feeds: DataFrame) -> Buckets:
-    """Split as many coins as there are partitions; none of the others can fill one."""
+    """Split every coin that could fill a shuffle partition; there are no more of them than partitions."""
+    pieces = shuffle_partitions(feeds[0].sparkSession)
     counts = reduce(DataFrame.union, (feed.select("coin_id") for feed in feeds)).groupBy("coin_id").count()
-    busiest = counts.orderBy(F.desc("count")).take(shuffle_partitions(counts.sparkSession))
-    return Buckets([row.coin_id for row in busiest])
+    busiest = dict(counts.orderBy(F.desc("count")).take(pieces))
+    fair_share = sum(busiest.values()) / pieces
+    return Buckets([coin_id for coin_id, count in busiest.items() if count >= fair_share])
 
 
 def as_of_join(left: DataFrame, right: DataFrame, max_age_ms: int, buckets: Buckets) -> DataFrame:

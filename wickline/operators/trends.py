@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.dates import month_label
@@ -28,7 +28,7 @@ def drawdown_series(prices: DataFrame) -> DataFrame:
 def monthly_bars(prices: DataFrame) -> DataFrame:
     """Nulls are skipped column by column. The return needs a bar in the directly preceding month."""
 
-    def dated(column: str):
+    def dated(column: str) -> Column:
         return F.expr(f"IF({column} IS NOT NULL, price_date, NULL)")
 
     bars = prices.groupBy("coin_id", F.trunc("price_date", "month").alias("month")).agg(
@@ -161,45 +161,53 @@ def exponential_averages(prices: DataFrame, spans: Sequence[int] = (7, 30)) -> D
     return map_whole_coins(closes.repartition("coin_id"), smooth, schema)
 
 
+def _phase_from(day: Column, is_bull: Column, row_count: int) -> Column:
+    return F.struct(
+        is_bull.alias("is_bull"),
+        day.price_date.alias("start_date"),
+        day.price_date.alias("end_date"),
+        F.lit(row_count).cast("bigint").alias("row_count"),
+        day.close_price.alias("extreme_price"),
+    )
+
+
+def _phase_through(day: Column, phase: Column) -> Column:
+    closes = phase.extreme_price, day.close_price
+    return (
+        phase.withField("end_date", day.price_date)
+        .withField("row_count", phase.row_count + 1)
+        .withField("extreme_price", F.when(phase.is_bull, F.greatest(*closes)).otherwise(F.least(*closes)))
+    )
+
+
 def bull_bear_phases(prices: DataFrame, reversal_pct: int = 20) -> DataFrame:
     """A coin starts in a bull phase; a close ``reversal_pct`` off the phase's extreme starts the next.
 
     Each turn depends on the one before, so the coin's closes are folded in date order into a list
-    of finished phases and an open one.
+    of finished phases and a current one.
     """
 
-    def phase(bull: str, start_date: str, row_count: str, extreme: str, day: str) -> str:
-        return f"""named_struct('bull', {bull}, 'start_date', {start_date}, 'end_date', {day}.price_date,
-                                'row_count', {row_count}, 'extreme_price', {extreme})"""
-
-    reverses = f"""IF(state.open.bull,
-                      day.close_price * 100 <= state.open.extreme_price * {100 - reversal_pct},
-                      day.close_price * 100 >= state.open.extreme_price * {100 + reversal_pct})"""
-    new_extreme = """IF(state.open.bull, greatest(state.open.extreme_price, day.close_price),
-                                         least(state.open.extreme_price, day.close_price))"""
-    first = phase("true", "days[0].price_date", "0L", "days[0].close_price", "days[0]")
-    turned = phase("NOT state.open.bull", "day.price_date", "1L", "day.close_price", "day")
-    extended = phase("state.open.bull", "state.open.start_date", "state.open.row_count + 1", new_extreme, "day")
-    phases = f"""aggregate(
-        days,
-        named_struct('finished', array_repeat({first}, 0), 'open', {first}),
-        (state, day) -> IF({reverses},
-                           named_struct('finished', state.finished || array(state.open), 'open', {turned}),
-                           named_struct('finished', state.finished, 'open', {extended})),
-        state -> state.finished || array(state.open))"""
+    def history(finished: Column, current: Column) -> Column:
+        return F.struct(finished.alias("finished"), current.alias("current"))
+
+    def all_phases(so_far: Column) -> Column:
+        return F.array_append(so_far.finished, so_far.current)
+
+    def advance(so_far: Column, day: Column) -> Column:
+        phase = so_far.current
+        setback = (phase.extreme_price - day.close_price) * F.when(phase.is_bull, 100).otherwise(-100)
+        turned = history(all_phases(so_far), _phase_from(day, ~phase.is_bull, row_count=1))
+        extended = history(so_far.finished, _phase_through(day, phase))
+        return F.when(setback >= phase.extreme_price * reversal_pct, turned).otherwise(extended)
+
+    first = _phase_from(F.col("days")[0], F.lit(True), row_count=0)
+    phases = F.aggregate("days", history(F.array_repeat(first, 0), first), advance, all_phases)
     return (
         prices.where("close_price > 0")
         .repartition("coin_id")
         .groupBy("coin_id")
-        .agg(F.expr("sort_array(collect_list(struct(price_date, close_price))) AS days"))
-        .selectExpr("coin_id", f"posexplode({phases}) AS (place, phase)")
-        .selectExpr(
-            "coin_id",
-            "place + 1 AS phase_no",
-            "IF(phase.bull, 'bull', 'bear') AS phase",
-            "phase.start_date",
-            "phase.end_date",
-            "phase.row_count",
-            "phase.extreme_price",
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("price_date", "close_price"))).alias("days"))
+        .select("coin_id", F.posexplode(phases).alias("place", "span"))
+        .selectExpr("coin_id", "place + 1 AS phase_no", "IF(span.is_bull, 'bull', 'bear') AS phase", "span.*")
+        .drop("is_bull")
     )

@@ -34,21 +34,19 @@ def full_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     warehouse = open_output(spark, output_dir)
     loading.load_everything(warehouse, *read_tables(spark, data_dir, COIN_RECORDS, EVENT_RECORDS, PAYLOADS))
 
-    def contents(table: Table, coin: str = "NULL", date: str = "NULL", close: str = "NULL") -> DataFrame:
-        return warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"{'bigint(NULL)' if coin == 'NULL' else f'count(DISTINCT {coin})'} AS coin_count",
-            f"min(date({date})) AS first_date",
-            f"max(date({date})) AS last_date",
-            f"sum(CAST({close} AS DECIMAL(28, 8))) AS close_sum",
-        )
-
-    return (
-        contents(COINS, coin="coin_id")
-        .union(contents(MARKET_EVENTS, date="event_date"))
-        .union(contents(DAILY_PRICES, coin="coin_id", date="price_date", close="close_price"))
+    def contents(table: Table, *figures: str) -> DataFrame:
+        return warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count", *figures)
+
+    coins = contents(COINS, "count(DISTINCT coin_id) AS coin_count")
+    events = contents(MARKET_EVENTS, "min(event_date) AS first_date", "max(event_date) AS last_date")
+    prices = contents(
+        DAILY_PRICES,
+        "count(DISTINCT coin_id) AS coin_count",
+        "min(price_date) AS first_date",
+        "max(price_date) AS last_date",
+        "CAST(sum(close_price) AS DECIMAL(38, 8)) AS close_sum",
     )
+    return coins.unionByName(events, allowMissingColumns=True).unionByName(prices, allowMissingColumns=True)
 
 
 def reset_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
