@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import Stopped, assert_same_rows, price_frame, read_rows, settings, stop_at_commit
 from wickline.catalog import QUERIES
@@ -43,6 +44,17 @@ def test_rows_are_written_by_column_name_and_type(spark, output_dir):
         warehouse.commit(append(DAILY_PRICES, prices.withColumn("volume", prices.volume.cast("double"))))
 
 
+def test_compaction_gathers_scattered_partitions(spark, output_dir):
+    warehouse, prices = Warehouse(spark, output_dir), price_frame(spark, {"a": range(33)})
+    for condition in ("price_id < 10", "price_id BETWEEN 10 AND 20", "price_id > 20"):
+        warehouse.commit(append(DAILY_PRICES, prices.where(condition)))
+    february = warehouse.partitions(DAILY_PRICES)["202402"]
+    warehouse.compact(DAILY_PRICES, max_folders=2)
+    assert len(warehouse.partitions(DAILY_PRICES)["202401"]) == 1
+    assert warehouse.partitions(DAILY_PRICES)["202402"] == february
+    assert_same_rows(warehouse.read(DAILY_PRICES), prices)
+
+
 def test_only_superseded_files_of_the_same_run_are_deleted(spark, output_dir):
     def folders() -> int:
         return len(list(Path(output_dir, "numbers").iterdir()))
@@ -108,3 +120,16 @@ def test_database_address_and_credentials_come_from_settings(spark, odd_dir):
         loads.database_round_trip(spark, odd_dir)
         counted = Database.from_settings(spark).query("SELECT count(*) AS n FROM analyst.coins")
     assert counted.first()[0] == len(read_rows(odd_dir, COINS))
+
+
+def test_rows_inserted_twice_by_a_repeated_task_are_written_afresh(spark, odd_dir, monkeypatch):
+    database, coins = Database.from_settings(spark), read_table(spark, odd_dir, COINS)
+    save = DataFrameWriter.save
+
+    def append_twice(writer: DataFrameWriter, mode: str) -> None:
+        for _ in range(2 if mode == "append" else 1):
+            save(writer, mode=mode)
+
+    monkeypatch.setattr(DataFrameWriter, "save", append_twice)
+    database.fill(COINS, coins)
+    assert_same_rows(database.read(COINS), coins)

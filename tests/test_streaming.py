@@ -1,6 +1,8 @@
 """Streams fed in shuffled pieces, stopped and restarted, must end as if they had read all at once."""
 
+import os
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -85,3 +87,18 @@ def test_a_late_candle_bridges_two_sessions(spark, tmp_path, output_dir):
     first, last = 14 * DAY_MS - 1, 16 * DAY_MS - 1
     assert len(land(1, 0, first, last)) == 3
     assert land(2, first + DAY_MS) == [("a", 0, 0, 1), ("a", first, last, 3)]
+
+
+def test_a_file_with_an_old_timestamp_is_not_too_late(spark, tmp_path, output_dir):
+    land_file(tmp_path, CANDLES, 1, [(1, "a", 0)])
+    feeds.stream_daily_bars(spark, str(tmp_path), output_dir)
+    land_file(tmp_path, CANDLES, 2, [(2, "a", 1)])
+    os.utime(tmp_path / "candles.parquet" / "2.parquet", (1e9, 1e9))
+    assert feeds.stream_daily_bars(spark, str(tmp_path), output_dir).first().candle_count == 2
+
+
+def test_tables_without_their_checkpoint_are_not_added_to(spark, odd_dir, tmp_path, output_dir):
+    prices.stream_moving_average(spark, odd_dir, output_dir)
+    restored = shutil.copytree(output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="checkpoint of week_windows is gone"):
+        prices.stream_moving_average(spark, odd_dir, str(restored))

@@ -12,20 +12,21 @@ from wickline.functions.statistics import correlation
 from wickline.operators import series
 from wickline.operators.ranking import exact_median, with_descending_rank
 from wickline.operators.risk import MIN_RETURNS
-from wickline.session import shuffle_partitions
+from wickline.session import materialize, shuffle_partitions
 
 _QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def market_breadth(prices: DataFrame) -> DataFrame:
     """Undefined returns count as neither rising, falling nor flat."""
-    returns = series.with_one_day_returns(prices)
+    is_large_drop = (F.col("daily_return_pct") <= LARGE_DROP_PCT).alias("is_large_drop")
+    returns = materialize(series.with_one_day_returns(prices).select("price_date", "daily_return", is_large_drop))
     counts = returns.groupBy("price_date").agg(
         F.count("*").alias("coin_count"),
         F.expr("count_if(daily_return > 0) AS rising"),
         F.expr("count_if(daily_return < 0) AS falling"),
         F.expr("count_if(daily_return = 0) AS flat"),
-        F.expr(f"count_if(daily_return_pct <= {LARGE_DROP_PCT}) AS large_drops"),
+        F.count_if("is_large_drop").alias("large_drops"),
     )
     medians = exact_median(returns, "price_date", "daily_return", "median")
     return counts.join(medians, "price_date", "left").selectExpr(
