@@ -8,13 +8,14 @@ import pytest
 
 from tests import brute_force
 from tests.odd_market import LANDED
-from tests.support import Stopped, assert_same_rows, frame, read_rows, rows_of, run_duckdb, stop_at_commit
+from tests.support import Stopped, assert_same_rows, frame, read_rows, rows_of, run_duckdb, stop_at_commit, write_tables
 from wickline import loading
 from wickline.plans import analysis, loads, loads_sql, source_data
 from wickline.schemas import (
     COIN_RECORDS,
     COINS,
     DAILY_PRICES,
+    EVENT_RECORDS,
     MARKET_EVENTS,
     MEASURE_COLUMNS,
     PAYLOADS,
@@ -130,11 +131,12 @@ MARKET = """{"total_volumes": [[1704067200000,100.005], [1704196800000,250], [17
 
 
 def test_a_fetch_loads_once_both_responses_have_landed_and_again_after_a_reset(spark, output_dir):
-    warehouse, coins = Warehouse(spark, output_dir), frame(spark, COINS, [("a", "A", "A")])
+    warehouse = Warehouse(spark, output_dir)
     landed = [(1, "a", "ohlc", 200, CANDLES, LANDED), (1, "a", "market_chart", 200, MARKET, LANDED)]
 
     def load(responses: list) -> list[tuple]:
-        return sorted(rows_of(loading.append_fetches(warehouse, frame(spark, PAYLOADS, responses), coins)))
+        warehouse.commit(replace(COINS, frame(spark, COINS, [("a", "A", "A")])))
+        return sorted(rows_of(loading.append_fetches(warehouse, frame(spark, PAYLOADS, responses))))
 
     expected = [
         (1, "a", date(2024, 1, 1), 10, 11, 12, 9, Decimal("100.01"), Decimal("1234567890123456789012.35"), 1),
@@ -151,6 +153,20 @@ def test_a_fetch_loads_once_both_responses_have_landed_and_again_after_a_reset(s
     assert load(landed) == expected
 
 
+def test_a_warehouse_is_built_and_kept_up_from_landed_data_alone(spark, tmp_path, output_dir):
+    landing = tmp_path / "landing"
+    write_tables(landing, {COIN_RECORDS: [(1, 1, "a", "A", "A")], EVENT_RECORDS: [], PAYLOADS: []})
+    loads.full_load(spark, str(landing), output_dir)
+    fetch = [(7, "a", "ohlc", 200, CANDLES, LANDED), (7, "a", "market_chart", 200, MARKET, LANDED)]
+    write_tables(landing, {PAYLOADS: fetch, PRICE_RECORDS: [(1, 1, "a", date(2024, 1, 3), 13.0, 12.5)]})
+    loads.incremental_price_load(spark, str(landing), output_dir)
+    loads.upsert_prices(spark, str(landing), output_dir)
+
+    assert rows_of(analysis.latest_snapshot(spark, output_dir)) == [("A", "A", date(2024, 1, 3), Decimal("12.5"))]
+    origins = Warehouse(spark, output_dir).read(loading.TRACED_PRICES).select("price_id", "load_id")
+    assert_same_rows(origins, [(1, 7), (2, 7), (3, None)])
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -183,7 +199,10 @@ def test_a_stopped_load_changes_nothing_and_a_repeated_one_nothing_more(spark, o
 def test_merge_rewrites_only_corrected_months_and_quarantines_bad_records(spark, output_dir):
     january, february = date(2024, 1, 5), date(2024, 2, 5)
     warehouse = Warehouse(spark, output_dir)
-    warehouse.commit(replace(DAILY_PRICES, frame(spark, DAILY_PRICES, [(4, "a", january), (9, "a", february)])))
+    warehouse.commit(
+        replace(COINS, frame(spark, COINS, [("a", "A", "A")])),
+        replace(DAILY_PRICES, frame(spark, DAILY_PRICES, [(4, "a", january), (9, "a", february)])),
+    )
     before = warehouse.partitions(DAILY_PRICES)
     records = [
         (1, 1, "a", february, 2.0),
@@ -192,7 +211,7 @@ def test_merge_rewrites_only_corrected_months_and_quarantines_bad_records(spark,
         (4, 1, "a", None, 3.0),
         (5, 1, "a", january, float("nan")),
     ]
-    loading.merge_prices(warehouse, frame(spark, PRICE_RECORDS, records), frame(spark, COINS, [("a", "A", "A")]))
+    loading.merge_prices(warehouse, frame(spark, PRICE_RECORDS, records))
 
     assert_same_rows(warehouse.read(DAILY_PRICES).select("price_id", "open_price"), [(4, None), (9, Decimal(2))])
     assert warehouse.partitions(DAILY_PRICES)["202401"] == before["202401"]

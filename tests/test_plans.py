@@ -5,10 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 from wickline import session
 from wickline.catalog import QUERIES
+from wickline.operators import trends
+from wickline.schemas import DAILY_PRICES
+from wickline.sources import lookup
 from wickline.sources.database import Database
+from wickline.sources.tables import read_table
 
 
 @pytest.fixture
@@ -84,6 +88,16 @@ def test_each_kind_of_body_is_parsed_once(plan_of, name, parses):
     assert plan_of(name).count("from_json") == parses
 
 
+def test_bucketed_prices_need_no_shuffle(spark, odd_dir, tmp_path, capsys):
+    prices = read_table(spark, odd_dir, DAILY_PRICES)
+    returns = trends.daily_returns(lookup.bucket_by_coin(prices, "prices_by_coin", str(tmp_path / "buckets"), 4))
+    returns.explain()
+    assert shuffles(capsys.readouterr().out) == 0
+    assert_same_rows(returns, trends.daily_returns(prices))
+    with pytest.raises(FileExistsError):
+        lookup.bucket_by_coin(prices, "another", str(tmp_path / "buckets"), 4)
+
+
 def test_a_cluster_is_never_given_a_local_folder_or_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -75,7 +75,7 @@ def test_streamed_ingestion_reports_like_the_batch_load(spark, odd_dir, tmp_path
     loads.ingest_prices(spark, odd_dir, output_dir)
     warehouse = Warehouse(spark, output_dir)
     assert_same_rows(warehouse.read(prices.FAILED_FETCHES), warehouse.read("failed_fetches"))
-    assert_same_rows(warehouse.read("live_overflowing_prices"), warehouse.read("overflowing_prices"))
+    assert_same_rows(warehouse.read("live_overflowing_prices"), warehouse.read("overflowing_prices").drop("generation"))
 
 
 def test_a_late_candle_bridges_two_sessions(spark, tmp_path, output_dir):

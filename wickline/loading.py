@@ -4,6 +4,8 @@ Each function checks first and then makes one commit, which holds both the rows
 what was left out. A load that stops half way has changed nothing and can simply be run again.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ COINS_BY_BATCH = COINS.traced_by("batch_id")
 EVENTS_BY_RECORD = MARKET_EVENTS.traced_by("record_id")
 PRICES_BY_BATCH = DAILY_PRICES.traced_by("batch_id")
 PRICES_BY_LOAD = DAILY_PRICES.traced_by("load_id")
+TRACED_PRICES = PRICES_BY_BATCH.traced_by("load_id")
 
-# ``generation`` counts the resets before a fetch was loaded, so a reset makes every fetch new again.
 LOADED_FETCHES = Table(
     "loaded_fetches", fields(load_id="bigint", coin_id="string", rows_added="bigint", generation="int")
 )
@@ -38,9 +40,17 @@ _GENERATION = "generation"
 _STEPS_DONE = "full_load_steps_done"
 
 
+def _generation(warehouse: Warehouse) -> int:
+    """How often the tables were reset. Notes on fetches carry it, so a reset makes every fetch new again."""
+    return warehouse.marks.get(_GENERATION, 0)
+
+
 def reset(warehouse: Warehouse, marks: dict | None = None) -> None:
-    """Drop the three stored tables if present and create them empty. Other tables stay as they are."""
-    fresh_start = {_GENERATION: warehouse.marks.get(_GENERATION, 0) + 1, _STEPS_DONE: 0}
+    """Drop the three stored tables if present and create them empty. Other tables stay as they are.
+
+    Their files are deleted if this run wrote them; older files are no longer part of any table.
+    """
+    fresh_start = {_GENERATION: _generation(warehouse) + 1, _STEPS_DONE: 0}
     warehouse.commit(*map(recreate, STORED_TABLES), marks=fresh_start | (marks or {}))
     warehouse.discard_superseded()
 
@@ -77,10 +87,10 @@ def append_events(warehouse: Warehouse, records: DataFrame, marks: dict | None =
     )
 
 
-def _checked_prices(records: DataFrame, coins: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+def _checked_prices(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """Price records in stored types, and the tests for the faults that a record can have by itself."""
-    checked = constraints.with_presence(constraints.conform_measures(records), coins, ["coin_id"], "is_tracked")
-    return checked, {
+    conformed = constraints.conform_measures(records)
+    return constraints.with_presence(conformed, warehouse.read(COINS), ["coin_id"], "is_tracked"), {
         "missing_key": F.expr("coin_id IS NULL OR price_date IS NULL"),
         "overflow": F.expr("size(overflow_columns) > 0"),
         "unknown_coin": F.expr("NOT is_tracked"),
@@ -99,12 +109,12 @@ def _stored_for(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return merging.with_keys_of(warehouse.read(DAILY_PRICES, partitions_of(DAILY_PRICES, rows)), rows, PRICE_KEY)
 
 
-def append_prices(warehouse: Warehouse, records: DataFrame, coins: DataFrame) -> DataFrame:
+def append_prices(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Append the batches of valid, new prices and return the rows written.
 
     Every batch and what became of it is listed in ``price_batch_outcomes``.
     """
-    checked, faults = _checked_prices(records, coins)
+    checked, faults = _checked_prices(warehouse, records)
     checked = materialize(constraints.with_presence(checked, _stored_for(warehouse, records), PRICE_KEY, "is_stored"))
     outcomes = batches.decide_batches(checked, faults | {batches.DUPLICATE_KEY: F.col("is_stored")}, PRICE_KEY)
     new_prices = _with_price_ids(warehouse, materialize(batches.accepted(checked, outcomes)), "record_id")
@@ -112,14 +122,14 @@ def append_prices(warehouse: Warehouse, records: DataFrame, coins: DataFrame) ->
     return written[DAILY_PRICES.name]
 
 
-def _pending_responses(warehouse: Warehouse, payloads: DataFrame, coins: DataFrame) -> DataFrame:
+def _pending_responses(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """The responses of tracked coins that are not loaded yet. Keys are sifted first, apart from the bodies."""
-    loaded = warehouse.read(LOADED_FETCHES).where(F.col("generation") == warehouse.marks.get(_GENERATION, 0))
+    loaded = warehouse.read(LOADED_FETCHES).where(F.col("generation") == _generation(warehouse))
     pending = payloads.select(*FETCH_KEY).distinct().join(loaded, FETCH_KEY, "left_anti")
-    return payloads.join(pending.join(coins, "coin_id", "left_semi"), FETCH_KEY, "left_semi")
+    return payloads.join(pending.join(warehouse.read(COINS), "coin_id", "left_semi"), FETCH_KEY, "left_semi")
 
 
-def _good_fetches(warehouse: Warehouse, days: DataFrame, added: DataFrame) -> DataFrame:
+def _good_fetches(days: DataFrame, added: DataFrame) -> DataFrame:
     """The entries for ``loaded_fetches``, which include good fetches that brought nothing new."""
     return (
         days.where("reason IS NULL")
@@ -127,26 +137,26 @@ def _good_fetches(warehouse: Warehouse, days: DataFrame, added: DataFrame) -> Da
         .union(added.selectExpr(*FETCH_KEY, "1 AS added"))
         .groupBy(*FETCH_KEY)
         .agg(F.sum("added").alias("rows_added"))
-        .withColumn("generation", F.lit(warehouse.marks.get(_GENERATION, 0)))
     )
 
 
-def append_fetches(warehouse: Warehouse, payloads: DataFrame, coins: DataFrame, marks: dict | None = None) -> DataFrame:
-    """Add the days that good fetches of ``coins`` bring and the table lacks; return the rows written.
+def append_fetches(warehouse: Warehouse, payloads: DataFrame, marks: dict | None = None) -> DataFrame:
+    """Add the days that good fetches of stored coins bring and the table lacks; return the rows written.
 
     The earliest run wins a day. Good fetches are noted in ``loaded_fetches``, with the rows they added,
     and never parsed again. Failed ones, listed in ``failed_fetches``, are tried again next time, since a
     missing response may yet land. Rows too large to store are kept in ``overflowing_prices``.
     """
-    parts = responses.fetch_parts(_pending_responses(warehouse, payloads, coins))
+    parts = responses.fetch_parts(_pending_responses(warehouse, payloads))
     days = materialize(responses.fetch_days(responses.assemble_fetches(parts)))
     earliest = merging.earliest_per_key(responses.storable(days), PRICE_KEY, "load_id", MEASURE_COLUMNS)
     added = materialize(earliest.join(_stored_for(warehouse, days), PRICE_KEY, "left_anti"))
     numbered = _with_price_ids(warehouse, added.withColumn("coin_hash", F.hash("coin_id")), "coin_hash")
+    generation = F.lit(_generation(warehouse))
     written = warehouse.commit(
         append(PRICES_BY_LOAD, numbered),
-        append(LOADED_FETCHES, _good_fetches(warehouse, days, added)),
-        append("overflowing_prices", responses.overflowing(days)),
+        append(LOADED_FETCHES, _good_fetches(days, added).withColumn("generation", generation)),
+        append("overflowing_prices", responses.overflowing(days).withColumn("generation", generation)),
         replace("failed_fetches", responses.failures(days)),
         marks=marks,
     )
@@ -162,10 +172,10 @@ def load_everything(
     complete run the next one starts from the beginning.
     """
     steps = [
-        lambda marks: reset(warehouse, marks),
-        lambda marks: append_coins(warehouse, coin_records, marks),
-        lambda marks: append_events(warehouse, event_records, marks),
-        lambda marks: append_fetches(warehouse, payloads, warehouse.read(COINS), marks),
+        partial(reset, warehouse),
+        partial(append_coins, warehouse, coin_records),
+        partial(append_events, warehouse, event_records),
+        partial(append_fetches, warehouse, payloads),
     ]
     for number in range(warehouse.marks.get(_STEPS_DONE, 0), len(steps)):
         steps[number]({_STEPS_DONE: (number + 1) % len(steps)})
@@ -175,33 +185,31 @@ def merge_coins(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge each coin's latest valid record. See ``coin_changes`` and ``quarantined_coin_records``."""
     key, values = ["coin_id"], ["name", "symbol", "category"]
     stored = warehouse.read(COINS_BY_BATCH)
-    judged = records.withColumn("reason", constraints.first_fault(constraints.column_faults(records, COINS)))
-    latest = merging.latest_per_key(judged.where("reason IS NULL"), key, "record_id", values)
+    graded = records.withColumn("reason", constraints.first_fault(constraints.column_faults(records, COINS)))
+    latest = merging.latest_per_key(graded.where("reason IS NULL"), key, "record_id", values)
     changed = materialize(merging.changes(latest, stored, key, values))
     warehouse.commit(
         replace(COINS_BY_BATCH, merging.apply_changes(stored, changed, key)),
         replace("coin_changes", changed),
-        replace("quarantined_coin_records", judged.where("reason IS NOT NULL")),
+        replace("quarantined_coin_records", graded.where("reason IS NOT NULL")),
     )
 
 
-def merge_prices(warehouse: Warehouse, records: DataFrame, coins: DataFrame) -> None:
+def merge_prices(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge each key's latest valid record. See ``price_changes`` and ``quarantined_price_records``.
 
     Only months that hold an updated row are rewritten; rows for other months are appended.
     """
-    checked, faults = _checked_prices(records, coins)
-    judged = checked.withColumn("reason", constraints.first_fault(faults)).drop("is_tracked")
-    latest = merging.latest_per_key(judged.where("reason IS NULL"), PRICE_KEY, "record_id", MEASURE_COLUMNS)
-    changed = materialize(
-        merging.changes(latest, _stored_for(warehouse, records), PRICE_KEY, MEASURE_COLUMNS)
-    )
+    checked, faults = _checked_prices(warehouse, records)
+    graded = checked.withColumn("reason", constraints.first_fault(faults)).drop("is_tracked")
+    latest = merging.latest_per_key(graded.where("reason IS NULL"), PRICE_KEY, "record_id", MEASURE_COLUMNS)
+    changed = materialize(merging.changes(latest, _stored_for(warehouse, records), PRICE_KEY, MEASURE_COLUMNS))
     updated = changed.where("action = 'updated'")
     inserted = _with_price_ids(warehouse, changed.where("action = 'inserted'").drop("price_id"), "record_id")
     months = partitions_of(DAILY_PRICES, updated)
-    merged = merging.apply_changes(warehouse.read(DAILY_PRICES, months), updated, PRICE_KEY)
+    merged = merging.apply_changes(warehouse.read(TRACED_PRICES, months), updated, PRICE_KEY)
     warehouse.commit(
-        replace(DAILY_PRICES, merged.unionByName(inserted.select(*merged.columns)), months),
+        replace(TRACED_PRICES, merged.unionByName(inserted, allowMissingColumns=True), months),
         replace("price_changes", changed.drop("price_id")),
-        replace("quarantined_price_records", judged.where("reason IS NOT NULL")),
+        replace("quarantined_price_records", graded.where("reason IS NOT NULL")),
     )

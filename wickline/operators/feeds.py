@@ -5,7 +5,7 @@ map side, so a message repeated any number of times cannot overload a task. Mess
 instant are ignored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.dates import DAY_MS, HOUR_MS, month_label, utc_date
@@ -24,7 +24,7 @@ def dated(messages: DataFrame) -> DataFrame:
     return messages.where("ts_ms IS NOT NULL").withColumn("price_date", utc_date("ts_ms"))
 
 
-def current_candles(candles: DataFrame, *more_aggregates) -> DataFrame:
+def current_candles(candles: DataFrame, *more_aggregates: Column) -> DataFrame:
     """The latest revision of each coin and instant, taken whole, nulls included."""
     prices = [F.max_by(column, "candle_id").alias(column) for column in CANDLE_PRICE_COLUMNS]
     return (

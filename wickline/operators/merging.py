@@ -53,7 +53,8 @@ def apply_changes(stored: DataFrame, changed: DataFrame, key: list[str]) -> Data
     keys = changed.select(*key)
     if keys.count() <= _BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    return stored.join(keys, key, "left_anti").unionByName(changed.select(*stored.columns))
+    untouched = stored.join(keys, key, "left_anti")
+    return untouched.unionByName(changed, allowMissingColumns=True).select(*stored.columns)
 
 
 def with_action(table: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs that build and change the stored tables.
 
-Each works on the warehouse at ``output_dir``, into which it first copies the stored table that it
-changes if the warehouse lacks it. Pass the same folder again to go on from there; without one, the
-job gets a new folder inside ``spark.checkpoint.dir``. The files in ``data_dir`` are never changed.
+Each works on the warehouse at ``output_dir``, into which it first copies from ``data_dir`` the stored
+tables that it needs and the warehouse lacks. Pass the same folder again to go on from there; without
+one, the job gets a new folder inside ``spark.checkpoint.dir``. Input files are never changed.
 """
 
 from functools import reduce
@@ -87,22 +87,22 @@ def load_events(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a price table from landed responses alone; return its rows with their loader runs."""
-    warehouse = open_output(spark, output_dir)
-    loading.append_fetches(warehouse, *read_tables(spark, data_dir, PAYLOADS, COINS))
+    warehouse = working_copy(spark, data_dir, output_dir, COINS)
+    loading.append_fetches(warehouse, read_table(spark, data_dir, PAYLOADS))
     return warehouse.read(loading.PRICES_BY_LOAD).drop("price_id")
 
 
 def incremental_price_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Top up the stored prices from fetches that are not loaded yet; return the rows added."""
-    warehouse = working_copy(spark, data_dir, output_dir, DAILY_PRICES)
-    return loading.append_fetches(warehouse, *read_tables(spark, data_dir, PAYLOADS, COINS)).drop("price_id")
+    warehouse = working_copy(spark, data_dir, output_dir, COINS, DAILY_PRICES)
+    return loading.append_fetches(warehouse, read_table(spark, data_dir, PAYLOADS)).drop("price_id")
 
 
 def append_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append batches of price records, each whole or not at all; return what became of each batch."""
-    warehouse = working_copy(spark, data_dir, output_dir, DAILY_PRICES)
+    warehouse = working_copy(spark, data_dir, output_dir, COINS, DAILY_PRICES)
     added = (
-        loading.append_prices(warehouse, *read_tables(spark, data_dir, PRICE_RECORDS, COINS))
+        loading.append_prices(warehouse, read_table(spark, data_dir, PRICE_RECORDS))
         .groupBy("batch_id")
         .agg(F.count("*").alias("rows_added"), F.sum("close_price").cast("decimal(38,8)").alias("close_sum"))
     )
@@ -118,8 +118,8 @@ def upsert_coins(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new days, late days and corrections into the prices; return every row with its action."""
-    warehouse = working_copy(spark, data_dir, output_dir, DAILY_PRICES)
-    loading.merge_prices(warehouse, *read_tables(spark, data_dir, PRICE_RECORDS, COINS))
+    warehouse = working_copy(spark, data_dir, output_dir, COINS, DAILY_PRICES)
+    loading.merge_prices(warehouse, read_table(spark, data_dir, PRICE_RECORDS))
     return with_action(warehouse.read(DAILY_PRICES), warehouse.read("price_changes"), PRICE_KEY)
 
 

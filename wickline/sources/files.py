@@ -16,7 +16,7 @@ class Folder:
     def location(self, path: str) -> str:
         return f"{self.root}/{path}"
 
-    def exists(self, path: str) -> bool:
+    def exists(self, path: str = "") -> bool:
         return self._system.exists(self._path(path))
 
     def names(self, path: str = "") -> list[str]:

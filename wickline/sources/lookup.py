@@ -5,19 +5,20 @@ only the folders of its months and skips the other weeks by their Parquet statis
 finds the coin's rows side by side in each week and skips the rest in the same way.
 """
 
+import dataclasses
 import datetime
 from collections.abc import Sequence
-from dataclasses import replace as with_changes
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.series import only_coins
 from wickline.schemas import DAILY_PRICES, MARKET_EVENTS
+from wickline.sources.files import Folder
 from wickline.sources.warehouse import Warehouse, replace
 
-_PRICES = with_changes(DAILY_PRICES, cluster_by=("trunc(price_date, 'week')", "coin_id", "price_date"))
-_EVENTS = with_changes(MARKET_EVENTS, partition="year(event_date)", cluster_by=("event_date", "event_id"))
+_PRICES = dataclasses.replace(DAILY_PRICES, cluster_by=("trunc(price_date, 'week')", "coin_id", "price_date"))
+_EVENTS = dataclasses.replace(MARKET_EVENTS, partition="year(event_date)", cluster_by=("event_date", "event_id"))
 
 
 def organize(warehouse: Warehouse, prices: DataFrame, events: DataFrame) -> None:
@@ -40,3 +41,15 @@ def prices_of(warehouse: Warehouse, coin_ids: str | Sequence[str]) -> DataFrame:
 def events_between(warehouse: Warehouse, first: datetime.date, last: datetime.date) -> DataFrame:
     """The events from ``first`` to ``last``, both included."""
     return warehouse.read(MARKET_EVENTS).where(F.col("event_date").between(first, last))
+
+
+def bucket_by_coin(rows: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Save ``rows`` in the new folder ``path`` as the catalog table ``name``, bucketed by coin.
+
+    Windows and aggregates by coin on that table need no shuffle, nor do joins of two such tables
+    with as many buckets. It pays where the same prices are analysed many times.
+    """
+    if Folder(rows.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists already, and Spark would overwrite it")
+    rows.repartition(buckets, "coin_id").write.bucketBy(buckets, "coin_id").saveAsTable(name, "parquet", path=path)
+    return rows.sparkSession.table(name)

@@ -56,19 +56,16 @@ _SEEN_POINTS = Table(
 
 
 def _fold_current_candles(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
+    """The ids of all versions are remembered, so that a late copy is not counted as another version."""
     days = partitions_of(CURRENT_CANDLES, batch)
-    fresh = (
-        batch.where("ts_ms IS NOT NULL")
-        .drop("received_at")
-        .distinct()
-        .join(warehouse.read(_SEEN_VERSIONS, days), "candle_id", "left_anti")
-    )
+    seen, dated = warehouse.read(_SEEN_VERSIONS, days), batch.where("ts_ms IS NOT NULL")
+    fresh = dated.drop("received_at").distinct().join(seen, "candle_id", "left_anti")
     versions = fresh.withColumn("version_count", F.lit(1)).unionByName(warehouse.read(CURRENT_CANDLES, days))
     current = feeds.current_candles(versions, F.sum("version_count").alias("version_count"))
     undated = unseen(batch.where("ts_ms IS NULL"), warehouse.read(QUARANTINED_CANDLES), ["candle_id"])
     return [
         replace(CURRENT_CANDLES, current, days),
-        append(_SEEN_VERSIONS, fresh),
+        append(_SEEN_VERSIONS, unseen(dated, seen, ["candle_id"])),
         append(QUARANTINED_CANDLES, undated),
     ]
 
