@@ -83,7 +83,7 @@ def test_ranges_and_pairs_need_no_cross_join(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))
 
 
-@pytest.mark.parametrize(("name", "parses"), [("decode_ohlc", 1), ("failed_fetches", 2)])
+@pytest.mark.parametrize(("name", "parses"), [("decode_ohlc", 1), ("loader_run_summary", 2)])
 def test_each_kind_of_body_is_parsed_once(plan_of, name, parses):
     assert plan_of(name).count("from_json") == parses
 

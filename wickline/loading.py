@@ -13,6 +13,7 @@ from wickline.functions.dates import iso_date
 from wickline.operators import batches, constraints, merging, responses
 from wickline.operators.ranking import with_serial
 from wickline.operators.responses import FETCH_KEY
+from wickline.operators.skew import broadcast_if_small, look_up
 from wickline.schemas import (
     COINS,
     DAILY_PRICES,
@@ -57,9 +58,8 @@ def reset(warehouse: Warehouse, marks: dict | None = None) -> None:
 
 def append_coins(warehouse: Warehouse, records: DataFrame, marks: dict | None = None) -> None:
     """Append the batches of valid, new coins and list the others in ``refused_coin_batches``."""
-    checked = constraints.with_presence(records, warehouse.read(COINS), ["coin_id"], "is_stored")
-    faults = constraints.column_faults(records, COINS) | {batches.DUPLICATE_KEY: F.col("is_stored")}
-    outcomes = batches.decide_batches(checked, faults, ["coin_id"])
+    faults = constraints.column_faults(records, COINS)
+    outcomes = batches.decide_batches(records, faults, warehouse.read(COINS).select("coin_id"))
     warehouse.commit(
         append(COINS_BY_BATCH, batches.accepted(records, outcomes)),
         replace("refused_coin_batches", batches.refused(outcomes)),
@@ -89,11 +89,12 @@ def append_events(warehouse: Warehouse, records: DataFrame, marks: dict | None =
 
 def _checked_prices(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """Price records in stored types, and the tests for the faults that a record can have by itself."""
-    conformed = constraints.conform_measures(records)
-    return constraints.with_presence(conformed, warehouse.read(COINS), ["coin_id"], "is_tracked"), {
+    tracked = warehouse.read(COINS).selectExpr("coin_id", "true AS is_tracked")
+    checked = look_up(records, tracked, "coin_id", spread_by="record_id", how="left")
+    return materialize(constraints.conform_measures(checked)), {
         "missing_key": F.expr("coin_id IS NULL OR price_date IS NULL"),
-        "overflow": F.expr("size(overflow_columns) > 0"),
-        "unknown_coin": F.expr("NOT is_tracked"),
+        "overflow": F.size("overflow_columns") > 0,
+        "unknown_coin": F.isnull("is_tracked"),
     }
 
 
@@ -115,18 +116,22 @@ def append_prices(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     Every batch and what became of it is listed in ``price_batch_outcomes``.
     """
     checked, faults = _checked_prices(warehouse, records)
-    checked = materialize(constraints.with_presence(checked, _stored_for(warehouse, records), PRICE_KEY, "is_stored"))
-    outcomes = batches.decide_batches(checked, faults | {batches.DUPLICATE_KEY: F.col("is_stored")}, PRICE_KEY)
+    outcomes = batches.decide_batches(checked, faults, _stored_for(warehouse, records).select(*PRICE_KEY))
     new_prices = _with_price_ids(warehouse, materialize(batches.accepted(checked, outcomes)), "record_id")
     written = warehouse.commit(append(PRICES_BY_BATCH, new_prices), replace("price_batch_outcomes", outcomes))
     return written[DAILY_PRICES.name]
 
 
-def _pending_responses(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """The responses of tracked coins that are not loaded yet. Keys are sifted first, apart from the bodies."""
+def _pending_fetches(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+    """The fetches of tracked coins that are not loaded yet.
+
+    Their keys are found first. While those are few, Spark drops all other bodies before the shuffle.
+    """
     loaded = warehouse.read(LOADED_FETCHES).where(F.col("generation") == _generation(warehouse))
-    pending = payloads.select(*FETCH_KEY).distinct().join(loaded, FETCH_KEY, "left_anti")
-    return payloads.join(pending.join(warehouse.read(COINS), "coin_id", "left_semi"), FETCH_KEY, "left_semi")
+    unloaded = payloads.select(*FETCH_KEY).distinct().join(loaded, FETCH_KEY, "left_anti")
+    pending = look_up(unloaded, warehouse.read(COINS).select("coin_id"), "coin_id", spread_by="load_id")
+    fetches = responses.assemble_fetches(responses.fetch_parts(payloads))
+    return fetches.join(broadcast_if_small(materialize(pending)), FETCH_KEY, "left_semi")
 
 
 def _good_fetches(days: DataFrame, added: DataFrame) -> DataFrame:
@@ -147,8 +152,7 @@ def append_fetches(warehouse: Warehouse, payloads: DataFrame, marks: dict | None
     and never parsed again. Failed ones, listed in ``failed_fetches``, are tried again next time, since a
     missing response may yet land. Rows too large to store are kept in ``overflowing_prices``.
     """
-    parts = responses.fetch_parts(_pending_responses(warehouse, payloads))
-    days = materialize(responses.fetch_days(responses.assemble_fetches(parts)))
+    days = materialize(responses.fetch_days(responses.with_verdicts(_pending_fetches(warehouse, payloads))))
     earliest = merging.earliest_per_key(responses.storable(days), PRICE_KEY, "load_id", MEASURE_COLUMNS)
     added = materialize(earliest.join(_stored_for(warehouse, days), PRICE_KEY, "left_anti"))
     numbered = _with_price_ids(warehouse, added.withColumn("coin_hash", F.hash("coin_id")), "coin_hash")

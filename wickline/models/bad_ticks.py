@@ -5,16 +5,21 @@ from the median of the candles around it, measured in the coin's own typical ste
 if a market cap of about the same time agrees with it.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.dates import HOUR_MS
 from wickline.functions.statistics import MEDIAN_NORMAL_STEP
 from wickline.operators import feeds
+from wickline.operators.skew import look_up
 from wickline.operators.timeline import Buckets, as_of_join, split_busiest_coins, with_neighbours
 from wickline.session import materialize
 
+# Candles on either side that a candle is compared with; two allow for a pair of bad ticks.
 _REACH = 2
+_MEDIAN_ACCURACY = 200
 # A coin's typical step is blended with the market's as if it had this many more, average steps.
 _MARKET_WEIGHT = 5
 # Candles closer in time than this are not expected to differ less; quotes are noisy at any pace.
@@ -22,40 +27,48 @@ _SHORTEST_GAP_HOURS = 1 / 60
 _SMALLEST_PRICE_STEP = 1e-8
 
 
+def _hours(milliseconds: Column) -> Column:
+    return F.greatest(milliseconds / HOUR_MS, F.lit(_SHORTEST_GAP_HOURS))
+
+
+def _log_distance(price: Column, other: Column) -> Column:
+    return F.abs(F.log(price / other))
+
+
 def _in_context(current: DataFrame, buckets: Buckets) -> DataFrame:
     """Candles with a close above zero, with their ``expected_close``, ``step`` and ``gap_hours``."""
-    own, hours = _REACH, f"greatest({{}} / {HOUR_MS}, {_SHORTEST_GAP_HOURS}D)"
-    before, after = f"(ts_ms - ts_ms_around[{own - 1}])", f"(ts_ms_around[{own + 1}] - ts_ms)"
+    close, instants = F.col("close"), F.col("ts_ms_around")
+    since_previous, until_next = instants[_REACH] - instants[_REACH - 1], instants[_REACH + 1] - instants[_REACH]
+    # Of two middle values the nearer is taken, so the last candles of a real move stand.
+    median = F.expr("least(greatest(close, closes[(size(closes) - 1) div 2]), closes[size(closes) div 2])")
+    step = _log_distance(close, F.col("close_around")[_REACH - 1]) / F.sqrt(_hours(since_previous))
     priced = current.where("close_price > 0").withColumn("close", F.col("close_price").cast("double"))
     return (
         with_neighbours(priced, ["close", "ts_ms"], _REACH, buckets)
-        .withColumn("closes", F.expr("sort_array(array_compact(close_around))"))
-        .selectExpr(
-            *current.columns,
-            "close",
-            # Of two middle values the nearer is taken, so the last candles of a real move stand.
-            """IF(size(closes) > 2,
-                  least(greatest(close, closes[(size(closes) - 1) div 2]), closes[size(closes) div 2]),
-                  NULL) AS expected_close""",
-            f"abs(ln(close / close_around[{own - 1}])) / sqrt({hours.format(before)}) AS step",
-            f"{hours.format(f'greatest({before}, {after})')} AS gap_hours",
+        .withColumn("closes", F.sort_array(F.array_compact("close_around")))
+        .select(
+            *priced.columns,
+            F.when(F.size("closes") > 2, median).alias("expected_close"),
+            step.alias("step"),
+            _hours(F.greatest(since_previous, until_next)).alias("gap_hours"),
         )
     )
 
 
 def _habits(candles: DataFrame) -> DataFrame:
     """Each coin's ``hourly_deviation`` of log price, and the ``supply`` that its market caps imply."""
-    coins = candles.groupBy("coin_id").agg(
-        F.count("step").alias("steps"),
-        F.percentile_approx("step", 0.5, 200).alias("own_step"),
-        F.expr("percentile_approx(double(nullif(market_cap, 0)) / expected_close, 0.5, 200) AS supply"),
+    implied_supply = F.nullifzero("market_cap") / F.col("expected_close")
+    coins = materialize(
+        candles.groupBy("coin_id").agg(
+            F.count("step").alias("steps"),
+            F.percentile_approx("step", 0.5, _MEDIAN_ACCURACY).alias("own_step"),
+            F.percentile_approx(implied_supply, 0.5, _MEDIAN_ACCURACY).alias("supply"),
+        )
     )
-    coins = materialize(coins)
     market_step = coins.agg(F.percentile_approx("own_step", 0.5)).scalar()
-    blended = (F.zeroifnull("own_step") * F.col("steps") + market_step * _MARKET_WEIGHT) / (
-        F.col("steps") + _MARKET_WEIGHT
-    )
-    return coins.select("coin_id", "supply", (blended / MEDIAN_NORMAL_STEP).alias("hourly_deviation"))
+    trust = F.col("steps") / (F.col("steps") + _MARKET_WEIGHT)
+    usual_step = F.zeroifnull("own_step") * trust + market_step * (1 - trust)
+    return coins.select("coin_id", "supply", (usual_step / MEDIAN_NORMAL_STEP).alias("hourly_deviation"))
 
 
 def bad_tick_detection(
@@ -64,31 +77,28 @@ def bad_tick_detection(
     """Rate every current candle. ``score`` is its distance from ``expected_close`` in deviations.
 
     The ``verdict`` is ``not_positive`` or ``spike`` for a bad tick, ``confirmed_by_cap`` for a spike
-    that the market cap shares, ``unjudged`` without a close or two neighbours, and else ``normal``.
+    that the market cap shares, ``unrated`` without a close or two neighbours, and else ``normal``.
     A close within the share ``least_error`` of the expected one is never a spike.
     """
     closes = feeds.current_candles(candles).select("coin_id", "ts_ms", "candle_id", "close_price")
     buckets = split_busiest_coins(candles, points)
     current = materialize(as_of_join(closes, feeds.current_caps(points), HOUR_MS, buckets).drop("matched_ts_ms"))
     in_context = materialize(_in_context(current, buckets))
-    error = "abs(ln(close / expected_close))"
-    tolerance = f"hourly_deviation * sqrt(gap_hours) + {_SMALLEST_PRICE_STEP} / expected_close"
-    implied = "try_divide(double(market_cap), supply)"
-    verdict = f"""CASE WHEN close_price <= 0 THEN 'not_positive'
-                       WHEN score IS NULL THEN 'unjudged'
-                       WHEN score <= {deviations} OR {error} <= log1p({least_error}) THEN 'normal'
-                       WHEN abs(ln({implied} / close)) < {error} / 4 THEN 'confirmed_by_cap'
-                       ELSE 'spike' END"""
+
+    close, expected = F.col("close"), F.col("expected_close")
+    error = _log_distance(close, expected)
+    tolerance = F.col("hourly_deviation") * F.sqrt("gap_hours") + _SMALLEST_PRICE_STEP / expected
+    verdict = (
+        F.when(F.col("close_price") <= 0, "not_positive")
+        .when(F.isnull("score"), "unrated")
+        .when((F.col("score") <= deviations) | (error <= math.log1p(least_error)), "normal")
+        .when(_log_distance(F.try_divide("market_cap", "supply"), close) < error / 4, "confirmed_by_cap")
+        .otherwise("spike")
+    )
     return (
-        in_context.join(_habits(in_context), "coin_id")
-        .withColumn("score", F.expr(f"{error} / ({tolerance})"))
+        look_up(in_context, _habits(in_context), "coin_id", spread_by="ts_ms")
+        .withColumn("score", error / tolerance)
         .unionByName(current.where("close_price IS NULL OR close_price <= 0"), allowMissingColumns=True)
-        .withColumn("verdict", F.expr(verdict))
-        .selectExpr(
-            *closes.columns,
-            "expected_close",
-            "score",
-            "verdict",
-            "verdict IN ('not_positive', 'spike') AS is_bad_tick",
-        )
+        .select(*closes.columns, "expected_close", "score", verdict.alias("verdict"))
+        .withColumn("is_bad_tick", F.col("verdict").isin("not_positive", "spike"))
     )

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from wickline.models import cells
 from wickline.models.shapes import return_shapes, shape_matrix
 from wickline.operators.components import connected_components, unite
+from wickline.operators.skew import with_group_totals
 from wickline.session import materialize
 
 _ROUNDING_SLACK = 1e-7
 _TRIAL_COINS = 512
+_CANDIDATES = "coin_id string, similar_coin_id string, correlation double"
 
 
 def _links_in_tile(guests: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
@@ -79,8 +81,8 @@ def comoving_groups(
         .join(components.withColumnRenamed("node", "coin_id"), "coin_id", "left")
         .withColumn("component", F.coalesce("component", "coin_id"))
     )
-    groups = members.groupBy("component").agg(F.min("coin_id").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").select("coin_id", "group_id", "group_size", "link_count")
+    totals = {"group_id": (F.min, "coin_id"), "group_size": (F.sum, F.lit(1))}
+    return with_group_totals(members, ["component"], "coin_id", **totals).select("coin_id", *totals, "link_count")
 
 
 def _closest_in_tile(guests: pa.Table, members: pa.Table, peers: int) -> pa.Table:
@@ -104,9 +106,6 @@ def _closest_in_tile(guests: pa.Table, members: pa.Table, peers: int) -> pa.Tabl
     )
 
 
-_CANDIDATES = "coin_id string, similar_coin_id string, correlation double"
-
-
 def _best_candidates(candidates: DataFrame, peers: int) -> DataFrame:
     closest_first = Window.partitionBy("coin_id").orderBy(F.desc("correlation"), "similar_coin_id")
     return (

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.skew import look_up
 from wickline.session import materialize
 
 _EDGES_PER_TASK = 2_000_000
@@ -43,17 +44,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
             break
         merges.append(materialize(_merges_into_hubs(edges, seed=len(merges))))
         for end, other in (("a", "b"), ("b", "a")):
-            edges = edges.join(merges[-1].toDF(end, "hub"), end, "left").selectExpr(
-                f"coalesce(hub, {end}) AS {end}", other
-            )
+            moved = look_up(edges, merges[-1].toDF(end, "hub"), end, spread_by=other, how="left")
+            edges = moved.selectExpr(f"coalesce(hub, {end}) AS {end}", other)
 
     labels = edges.groupBy().applyInArrow(_label_in_memory, "node string, component string")
     for merged in reversed(merges):
-        members = merged.union(merged.select("hub", "hub").distinct())
-        inherited = members.join(labels.toDF("hub", "component"), "hub", "left").selectExpr(
-            "node", "coalesce(component, hub) AS component"
-        )
-        labels = materialize(labels.union(inherited).distinct())
+        labels, members = materialize(labels), merged.union(merged.select("hub", "hub").distinct())
+        inherited = look_up(members, labels.toDF("hub", "component"), "hub", spread_by="node", how="left")
+        labels = labels.union(inherited.selectExpr("node", "coalesce(component, hub)")).distinct()
     return labels
 
 

@@ -81,12 +81,6 @@ def conform_measures(records: DataFrame) -> DataFrame:
     return convert_measures(numbers, decimal_from_double)
 
 
-def with_presence(rows: DataFrame, others: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Add whether each row's key is in ``others``, where the key is unique."""
-    marked = others.select(*key, F.lit(True).alias(name))
-    return rows.join(marked, key, "left").withColumn(name, F.isnotnull(name))
-
-
 def orphan_counts(sources: Iterable[tuple[Table, DataFrame]], coins: DataFrame) -> DataFrame:
     """Rows are counted per coin before the join, so a busy coin is looked up once."""
     counts = (

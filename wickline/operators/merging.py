@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Stored keys are at most 50 characters and a date, so this many always fit in a broadcast.
-_BROADCAST_KEYS = 1_000_000
+from wickline.operators.skew import broadcast_if_small
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, values: Sequence[str], end: str) -> DataFrame:
@@ -50,10 +49,7 @@ def changes(incoming: DataFrame, stored: DataFrame, key: list[str], values: Sequ
 
 def apply_changes(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
     """The table after materialized changes. While they are few, stored rows pass without a join shuffle."""
-    keys = changed.select(*key)
-    if keys.count() <= _BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    untouched = stored.join(keys, key, "left_anti")
+    untouched = stored.join(broadcast_if_small(changed.select(*key)), key, "left_anti")
     return untouched.unionByName(changed, allowMissingColumns=True).select(*stored.columns)
 
 

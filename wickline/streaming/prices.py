@@ -7,6 +7,7 @@ from wickline.functions.bodies import ENDPOINTS
 from wickline.functions.numbers import LARGE_DROP_PCT
 from wickline.operators import responses, series
 from wickline.operators.merging import latest_per_key
+from wickline.operators.skew import look_up
 from wickline.schemas import (
     BY_MONTH,
     COINS,
@@ -81,10 +82,10 @@ def stream_ingest_prices(
     def fold(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         """A body is kept only until the fetch's other response lands; the fetch is then settled."""
         runs = partitions_of(_FETCHES, batch)
-        parts = responses.fetch_parts(batch.join(read_table(spark, data_dir, COINS), "coin_id", "left_semi"))
-        fetches = materialize(
-            responses.assemble_fetches(parts.unionByName(warehouse.read(_FETCHES, runs), allowMissingColumns=True))
-        )
+        parts = responses.fetch_parts(batch).unionByName(warehouse.read(_FETCHES, runs), allowMissingColumns=True)
+        coin_ids = read_table(spark, data_dir, COINS).select("coin_id")
+        tracked = look_up(responses.assemble_fetches(parts), coin_ids, "coin_id", spread_by="load_id")
+        fetches = materialize(responses.with_verdicts(tracked))
         days = materialize(responses.fetch_days(fetches.where("reason IS NULL AND settled IS NULL")))
         months = partitions_of(LIVE_PRICES, days)
         candidates = responses.storable(days).unionByName(warehouse.read(LIVE_PRICES, months))
