@@ -20,28 +20,37 @@ _TRIAL_COINS = 512
 _CANDIDATES = "coin_id string, similar_coin_id string, correlation double"
 
 
+def _stays_away(members: pa.Table, homes: np.ndarray) -> np.ndarray:
+    """For each of the sorted cells ``homes`` and each member, whether the member does not visit it."""
+    visits = members["visits"].combine_chunks()
+    member, cell = pc.list_parent_indices(visits).to_numpy(), pc.list_flatten(visits).to_numpy()
+    asked = np.isin(cell, homes)
+    absent = np.ones((len(homes), len(members)), bool)
+    absent[np.searchsorted(homes, cell[asked]), member[asked]] = False
+    return absent
+
+
 def _links_in_tile(guests: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
     """For each linked coin of a tile, its number of links and one coin that stands for its group.
 
     A guest counts each of its links. A member counts one only if it does not visit the guest's home,
-    where it would find that link itself.
+    where it would find that link itself. Members are numbered first, then guests.
     """
     guest_shapes, member_shapes = shape_matrix(guests), shape_matrix(members)
     homes, guest_home = np.unique(guests["home"].to_numpy(), return_inverse=True)
-    visits = members["visits"].combine_chunks()
-    visitor, cell = pc.list_parent_indices(visits).to_numpy(), pc.list_flatten(visits).to_numpy()
-    mutual = np.isin(cell, homes)
-    stays_away = np.ones((len(homes), len(members)), bool)
-    stays_away[np.searchsorted(homes, cell[mutual]), visitor[mutual]] = False
-
+    stays_away = _stays_away(members, homes)
     size = len(members) + len(guests)
     root, links = np.arange(size), np.zeros(size, np.int64)
     for block in cells.blocks(len(guests)):
-        found = np.flatnonzero(guest_shapes[block] @ member_shapes.T >= threshold)
-        guest, member = np.divmod(found + block.start * len(members), max(len(members), 1))
-        np.add.at(links, guest + len(members), 1)
-        np.add.at(links, member[stays_away[guest_home[guest], member]], 1)
-        unite(root, guest + len(members), member)
+        linked = guest_shapes[block] @ member_shapes.T >= threshold
+        active = np.flatnonzero(linked.any(axis=1))
+        linked, guest = linked[active], len(members) + block.start + active
+        links[guest] += linked.sum(axis=1)
+        links[: len(members)] += (linked & stays_away[guest_home[block][active]]).sum(axis=0)
+        # After each guest's first link, few links of a dense group still join anything new.
+        unite(root, guest, linked.argmax(axis=1))
+        row, member = np.divmod(np.flatnonzero(linked & (root[guest, None] != root[: len(members)])), len(members))
+        unite(root, guest[row], member)
 
     coin_ids = pa.chunked_array([*members["coin_id"].chunks, *guests["coin_id"].chunks], pa.string())
     result = pa.table({"coin_id": coin_ids, "root_id": coin_ids.take(root), "links": links})

@@ -16,7 +16,8 @@ _BROADCAST_SETTING = "spark.wickline.broadcastRows"
 
 
 def _is_small(table: DataFrame) -> bool:
-    return table.count() <= int(table.sparkSession.conf.get(_BROADCAST_SETTING, "250000"))
+    """Whether there are no rows beyond the limit. Unlike a count, this stops early on a large table."""
+    return table.offset(int(table.sparkSession.conf.get(_BROADCAST_SETTING, "250000"))).isEmpty()
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -24,7 +25,7 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast if it has few rows. It is counted, so it should be stored."""
+    """Mark a narrow table for broadcast if it has few rows. It is read to find out, so it should be stored."""
     return F.broadcast(table) if _is_small(table) else table
 
 
