@@ -295,8 +295,8 @@ def test_candles_that_the_source_later_corrected_are_flagged_as_first_sent(spark
 
 def test_every_odd_candle_gets_one_verdict(spark, odd_dir):
     instants = {(row.coin_id, row.ts_ms) for row in read_rows(odd_dir, CANDLES) if row.ts_ms is not None}
-    judged = modelling.bad_tick_detection(spark, odd_dir).where("is_bad_tick IS NOT NULL")
-    assert_same_rows(judged.select("coin_id", "ts_ms"), instants)
+    rated = modelling.bad_tick_detection(spark, odd_dir).where("is_bad_tick IS NOT NULL")
+    assert_same_rows(rated.select("coin_id", "ts_ms"), instants)
 
 
 def test_planted_regimes_are_recovered_and_tied_to_events(spark):

@@ -74,7 +74,7 @@ def decimal_from_double(value: str, decimal_type: str) -> Column:
 def decimal_from_text(text: str, decimal_type: str) -> Column:
     """A number as written, rounded to ``decimal_type``; null if it does not fit.
 
-    The magnitude is judged as a double first, so that an absurd exponent is never expanded.
+    The magnitude is read as a double first, so that an absurd exponent is never expanded.
     """
     return F.expr(
         f"""CASE WHEN abs(double({text})) < 1e-30 THEN CAST(0 AS {decimal_type})

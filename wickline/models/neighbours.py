@@ -157,7 +157,10 @@ def _plan_visits(shapes: DataFrame, centres: np.ndarray, peers: int, recall: flo
 def similar_coins(
     prices: DataFrame, peers: int = 5, recall: float = 0.95, coins_per_cell: int = cells.COINS_PER_CELL
 ) -> DataFrame:
-    """Each coin searches its nearest cells, enough of them to find about ``recall`` of its true peers."""
+    """The most correlated ``peers`` of each currently traded coin, approximately.
+
+    Each coin searches its nearest cells, enough of them to find about ``recall`` of its true peers.
+    """
     shapes = return_shapes(prices)
     centres = cells.fit_centres(shapes, coins_per_cell)
     choose = _plan_visits(shapes, centres, peers, recall) if len(centres) > 1 else None

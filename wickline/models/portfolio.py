@@ -23,7 +23,10 @@ def _moments(shapes: np.ndarray) -> np.ndarray:
 
 
 def market_factors(prices: DataFrame, factors: int = 3) -> DataFrame:
-    """Principal components with days as observations: the eigenvectors of a 60 by 60 matrix."""
+    """Each currently traded coin's correlation with the market's strongest factors.
+
+    Principal components with days as observations: the eigenvectors of a 60 by 60 matrix.
+    """
     shapes = return_shapes(prices)
     moments = sum_over_coins(shapes, _moments)
     strengths, directions = np.linalg.eigh(moments[:DAYS, :DAYS])

@@ -34,7 +34,10 @@ def _fit_all_clusters(points: DataFrame, clusters: int) -> KMeansModel:
 
 
 def coin_risk_clusters(prices: DataFrame, clusters: int = 5) -> DataFrame:
-    """K-means on features scaled to deviation 1. Clusters are numbered from the calmest upwards."""
+    """The risk features and cluster of each coin with enough returns.
+
+    K-means on features scaled to deviation 1. Clusters are numbered from the calmest upwards.
+    """
     coins = materialize(
         coin_statistics(prices)
         .where(F.col("return_count") >= MIN_RETURNS)
@@ -103,22 +106,23 @@ def category_prediction(prices: DataFrame, coins: DataFrame) -> DataFrame:
     """Suggest the category whose mean traits explain the coin's best, by Gaussian naive Bayes.
 
     The model is only sums and counts, so a coin's own part is subtracted from them before it is
-    judged: every coin gets a model that never saw its label, at the price of a single fit.
+    scored: every coin gets a model that never saw its label, at the price of a single fit.
     """
-    is_own = "int(label <=> category)"
-    expected = f"(total - value * {is_own} + market * {_MARKET_WEIGHT}) / (coins - {is_own} + {_MARKET_WEIGHT})"
+    value, market, own = F.col("value"), F.col("market"), F.col("label").eqNullSafe(F.col("category")).cast("int")
+    peers_total, peers = F.col("total") - value * own, F.col("coins") - own
+    expected = (peers_total + market * _MARKET_WEIGHT) / (peers + _MARKET_WEIGHT)
     traits = _traits(prices, coins)
     # At most one row per calendar day and learnable category, which bounds the broadcast.
     scores = (
         traits.join(F.broadcast(_category_patterns(traits)), "trait", "left")
         .groupBy("coin_id", "label", "category")
         .agg(
-            F.expr(f"sum(pow(value - market, 2) - pow(value - {expected}, 2)) / 2 AS evidence"),
-            F.expr(f"max(coins - {is_own}) AS peers"),
-            F.expr("max(labelled - int(label IS NOT NULL)) AS others"),
+            F.sum(((value - market) ** 2 - (value - expected) ** 2) / 2).alias("evidence"),
+            F.max(peers).alias("peers"),
+            F.max(F.col("labelled") - F.isnotnull("label").cast("int")).alias("others"),
         )
     )
-    likelihood = f"IF(peers * {_RAREST_CATEGORY} >= others, evidence + ln(peers), NULL)"
-    return scores.groupBy("coin_id", "label").agg(
-        F.expr(f"max_by(category, IF(peers > 0, struct({likelihood}, peers, category), NULL)) AS predicted_label")
-    )
+    # Without any learnable category, the likelihoods are null and the commonest category wins.
+    likelihood = F.when(F.col("peers") * _RAREST_CATEGORY >= F.col("others"), F.col("evidence") + F.log("peers"))
+    merit = F.when(F.col("peers") > 0, F.struct(likelihood, "peers", "category"))
+    return scores.groupBy("coin_id", "label").agg(F.max_by("category", merit).alias("predicted_label"))

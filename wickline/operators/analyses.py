@@ -22,11 +22,15 @@ def _named(rows: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def coin_catalog(coins: DataFrame) -> DataFrame:
+    """All coins, with or without prices, by name."""
     return coins.select("coin_id", "name", "symbol", "category").orderBy("name")
 
 
 def data_coverage(prices: DataFrame, coins: DataFrame) -> DataFrame:
-    """Rows without a close count as data; names without prices are absent."""
+    """The number and date span of each name's price rows.
+
+    Rows without a close count as data; names without prices are absent.
+    """
     per_coin = prices.groupBy("coin_id").agg(
         F.count("*").alias("days"), F.min("price_date").alias("first"), F.max("price_date").alias("last")
     )
@@ -43,7 +47,10 @@ def data_coverage(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(prices: DataFrame, coins: DataFrame) -> DataFrame:
-    """Coins whose prices end before the table's latest date are absent."""
+    """The closes of the table's latest date.
+
+    Coins whose prices end before the table's latest date are absent.
+    """
     return (
         prices.where(F.col("price_date") == series.latest_date(prices))
         .join(coins, "coin_id")
@@ -53,7 +60,10 @@ def latest_snapshot(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def price_summary(prices: DataFrame, coins: DataFrame) -> DataFrame:
-    """All three figures come from the closes, not from the daily highs and lows."""
+    """The mean, highest and lowest close of each name.
+
+    All three figures come from the closes, not from the daily highs and lows.
+    """
     per_coin = prices.groupBy("coin_id").agg(
         F.sum("close_price").alias("total"),
         F.count("close_price").alias("closes"),
@@ -73,6 +83,7 @@ def price_summary(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def best_worst_day(prices: DataFrame, coins: DataFrame) -> DataFrame:
+    """The greatest and least rounded return of each name that has a return."""
     return (
         _named(series.with_returns(prices), coins)
         .groupBy("name")
@@ -86,7 +97,10 @@ def best_worst_day(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def up_down_days(prices: DataFrame, coins: DataFrame) -> DataFrame:
-    """Flat days count towards the total from which the rising share is taken."""
+    """The rising and falling days of each name, and the share that rose.
+
+    Flat days count towards the total from which the rising share is taken.
+    """
     rising_share = rounded_mean("100 * count_if(price_change > 0)", "count(*)", places=1)
     return (
         _named(series.with_returns(prices).where("price_change IS NOT NULL"), coins)
@@ -101,7 +115,10 @@ def up_down_days(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def large_drop_days(prices: DataFrame, coins: DataFrame, threshold_pct: float = LARGE_DROP_PCT) -> DataFrame:
-    """The return is rounded before it is compared, so -4.995% counts as -5%."""
+    """The days at or below ``threshold_pct``, for each name that has any.
+
+    The return is rounded before it is compared, so -4.995% counts as -5%.
+    """
     drops = series.with_returns(prices).where(F.col("daily_return_pct") <= threshold_pct)
     return (
         _named(drops, coins)
@@ -112,9 +129,10 @@ def large_drop_days(prices: DataFrame, coins: DataFrame, threshold_pct: float =
 
 
 def monthly_avg_return(prices: DataFrame, coins: DataFrame) -> DataFrame:
-    """A month's first return reaches back into the month before. Returns are not compounded.
+    """The mean daily return of each name and month.
 
-    They are added as decimals, so that a mean of exactly half a hundredth rounds away from zero.
+    A month's first return reaches back into the month before. Returns are not compounded. They are added as
+    decimals, so that a mean of exactly half a hundredth rounds away from zero.
     """
     returns = series.with_returns(prices).selectExpr(
         "coin_id",
@@ -141,7 +159,10 @@ def _return_moments(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def volatility(prices: DataFrame, coins: DataFrame, periods: int = DAYS_PER_YEAR) -> DataFrame:
-    """The sample deviation of daily returns; null for a name with a single return."""
+    """The daily and annualised volatility of each name, in percent.
+
+    The sample deviation of daily returns; null for a name with a single return.
+    """
     daily = F.col("deviation")
     return (
         _return_moments(prices, coins)
@@ -155,7 +176,10 @@ def volatility(prices: DataFrame, coins: DataFrame, periods: int = DAYS_PER_YEAR
 
 
 def sharpe_ratio(prices: DataFrame, coins: DataFrame, periods: int = DAYS_PER_YEAR) -> DataFrame:
-    """Null for a name with a single return, or whose returns are all equal."""
+    """The annualised mean return of each name over its deviation.
+
+    Null for a name with a single return, or whose returns are all equal.
+    """
     return (
         _return_moments(prices, coins)
         .select("name", sharpe(F.col("mean"), F.col("deviation"), periods).alias("sharpe_ratio"))
@@ -164,7 +188,10 @@ def sharpe_ratio(prices: DataFrame, coins: DataFrame, periods: int = DAYS_PER_YE
 
 
 def max_drawdown(prices: DataFrame, coins: DataFrame) -> DataFrame:
-    """A negative percent: 0 if the name never fell, null if it has no close to measure."""
+    """The deepest fall of each name from a running peak.
+
+    A negative percent: 0 if the name never fell, null if it has no close to measure.
+    """
     return (
         _named(series.with_drawdown(prices), coins)
         .groupBy("name")
@@ -174,7 +201,10 @@ def max_drawdown(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def moving_averages(prices: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
-    """Spans count rows, not calendar days, and a coin's early rows use the closes there are."""
+    """Every price row with its rounded trailing mean close for each span.
+
+    Spans count rows, not calendar days, and a coin's early rows use the closes there are.
+    """
     means = [rounded_mean(f"sum_{span}", f"count_{span}").alias(f"ma_{span}day") for span in spans]
     return (
         series.with_trailing_closes(series.in_coin_ranges(prices), spans)
@@ -184,7 +214,10 @@ def moving_averages(prices: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFr
 
 
 def week_over_week(prices: DataFrame, coins: DataFrame, rows_back: int = 7) -> DataFrame:
-    """The base is counted in rows, not calendar days, and is unrounded when the change is taken."""
+    """Every price row with its change against an earlier row of its coin.
+
+    The base is counted in rows, not calendar days, and is unrounded when the change is taken.
+    """
     return (
         series.in_coin_ranges(_named(prices, coins))
         .withColumn("base", F.lag("close_price", rows_back).over(series.by_date()))

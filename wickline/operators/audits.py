@@ -29,7 +29,10 @@ def price_quality_audit(prices: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(prices: DataFrame) -> DataFrame:
-    """A coin is expected daily from its own first date to the latest date of the whole table."""
+    """One row per run of days on which a coin has no price row.
+
+    A coin is expected daily from its own first date to the latest date of the whole table.
+    """
     day_before_next = F.date_sub(F.lead("price_date").over(series.by_date()), 1)
     return (
         prices.withColumn("closed_on", day_before_next)
@@ -46,9 +49,10 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
 
 
 def refetch_plan(prices: DataFrame, coins: DataFrame, max_days: int = 365) -> DataFrame:
-    """The source serves only the last ``max_days`` days, counted here up to the table's latest date.
+    """For each coin with missing days, how far back a fetch must reach to bring them.
 
-    Gaps before that cannot be mended and are left out. A coin without prices needs all of those days.
+    The source serves only the last ``max_days`` days, counted here up to the table's latest date. Gaps
+    before that cannot be mended and are left out. A coin without prices needs all of those days.
     """
     latest = series.latest_date(prices)
     mendable = (
@@ -70,7 +74,10 @@ def refetch_plan(prices: DataFrame, coins: DataFrame, max_days: int = 365) -> Da
 
 
 def feed_reconciliation(prices: DataFrame, candles: DataFrame, tolerance_pct: int = 1) -> DataFrame:
-    """Only dates that both the stored prices and the feed hold, for any coin, are compared."""
+    """Each coin and day's stored close beside the feed's last one, and whether they agree.
+
+    Only dates that both the stored prices and the feed hold, for any coin, are compared.
+    """
     # One row per calendar day, which bounds the broadcast.
     shared_dates = F.broadcast(
         prices.select("price_date").distinct().join(feeds.dated(candles).select("price_date").distinct(), "price_date")

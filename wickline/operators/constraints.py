@@ -82,7 +82,10 @@ def conform_measures(records: DataFrame) -> DataFrame:
 
 
 def orphan_counts(sources: Iterable[tuple[Table, DataFrame]], coins: DataFrame) -> DataFrame:
-    """Rows are counted per coin before the join, so a busy coin is looked up once."""
+    """The number of each table's rows for every coin id that is not in ``coins``.
+
+    Rows are counted per coin before the join, so a busy coin is looked up once.
+    """
     counts = (
         by_source((table, rows.select("coin_id")) for table, rows in sources)
         .where("coin_id IS NOT NULL")
@@ -93,7 +96,10 @@ def orphan_counts(sources: Iterable[tuple[Table, DataFrame]], coins: DataFrame)
 
 
 def duplicate_price_keys(records: DataFrame, prices: DataFrame) -> DataFrame:
-    """Records that lack a coin or a date have no key and are ignored."""
+    """The keys that several records have, or one record and a stored price.
+
+    Records that lack a coin or a date have no key and are ignored.
+    """
     stored = with_keys_of(prices, records, PRICE_KEY).selectExpr(*PRICE_KEY, "price_id AS stored_price_id")
     return (
         records.dropna(subset=PRICE_KEY)
@@ -140,7 +146,10 @@ def highest_id(rows: DataFrame, column: str) -> int:
 
 
 def assign_price_ids(records: DataFrame, prices: DataFrame) -> DataFrame:
-    """Ids follow each new key's first record, so they do not depend on how the input is split."""
+    """A consecutive ``price_id`` for each key of the records that is not stored yet.
+
+    Ids follow each new key's first record, so they do not depend on how the input is split.
+    """
     new_keys = materialize(
         records.dropna(subset=PRICE_KEY)
         .groupBy(*PRICE_KEY)

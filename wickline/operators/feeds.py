@@ -88,7 +88,10 @@ def pair_points(volumes: DataFrame, caps: DataFrame) -> DataFrame:
 
 
 def merge_feed_days(candles: DataFrame, points: DataFrame) -> DataFrame:
-    """First means first to arrive. Each instant is reduced to its first pair, so pairs never multiply."""
+    """Each coin and day's first candle, with its first pair of volume and market cap.
+
+    First means first to arrive. Each instant is reduced to its first pair, so pairs never multiply.
+    """
     first_candles = (
         dated(candles)
         .groupBy(*PRICE_KEY)
@@ -125,14 +128,20 @@ def current_caps(points: DataFrame) -> DataFrame:
 
 
 def candles_with_market_cap(candles: DataFrame, points: DataFrame, max_age_ms: int = DAY_MS) -> DataFrame:
-    """A cap after the candle's instant is never used, however near."""
+    """Every current candle with the coin's latest market cap, if that is recent enough.
+
+    A cap after the candle's instant is never used, however near.
+    """
     closes = current_candles(candles).select("coin_id", "ts_ms", "close_price")
     joined = as_of_join(closes, current_caps(points), max_age_ms, split_busiest_coins(candles, points))
     return joined.selectExpr(*closes.columns, "matched_ts_ms AS cap_ts_ms", "market_cap")
 
 
 def approx_feed_coverage(candles: DataFrame) -> DataFrame:
-    """The feed is read once into a sketch per day; a month is the union of its days' sketches."""
+    """The messages, and about how many distinct coins and candles, of each day and month.
+
+    The feed is read once into a sketch per day; a month is the union of its days' sketches.
+    """
     days = (
         dated(candles)
         .groupBy("price_date")
@@ -155,7 +164,10 @@ def approx_feed_coverage(candles: DataFrame) -> DataFrame:
 
 
 def feed_latency(candles: DataFrame) -> DataFrame:
-    """A message's delay runs from its candle's instant to its first arrival; copies count once."""
+    """For each day, how many candles arrived early or late.
+
+    A message's delay runs from its candle's instant to its first arrival; copies count once.
+    """
     return (
         dated(candles)
         .selectExpr("candle_id", "price_date", "unix_millis(received_at) - ts_ms AS delay_ms")

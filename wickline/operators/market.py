@@ -18,7 +18,10 @@ _QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def market_breadth(prices: DataFrame) -> DataFrame:
-    """Undefined returns count as neither rising, falling nor flat."""
+    """For each date, how the coins' one-day returns were distributed.
+
+    Undefined returns count as neither rising, falling nor flat.
+    """
     is_large_drop = (F.col("daily_return_pct") <= LARGE_DROP_PCT).alias("is_large_drop")
     returns = materialize(series.with_one_day_returns(prices).select("price_date", "daily_return", is_large_drop))
     counts = returns.groupBy("price_date").agg(
@@ -37,7 +40,10 @@ def market_breadth(prices: DataFrame) -> DataFrame:
 
 
 def top_movers(prices: DataFrame, coins: DataFrame, places: int = 10) -> DataFrame:
-    """Equal moves go by ``coin_id``. Each task passes on only its own leaders of a date."""
+    """For each date, the coins with the greatest one-day gains and losses.
+
+    Equal moves go by ``coin_id``. Each task passes on only its own leaders of a date.
+    """
     # Doubles settle nearly every comparison, and far more cheaply than the decimals behind them.
     sizes = [F.expr(size).desc() for size in ("abs(double(return_pct))", "abs(return_pct)")]
     biggest_first = Window.partitionBy("price_date", "gains").orderBy(*sizes, "coin_id")
@@ -54,7 +60,10 @@ def top_movers(prices: DataFrame, coins: DataFrame, places: int = 10) -> DataFra
 
 
 def market_cap_ranks(prices: DataFrame) -> DataFrame:
-    """Only caps above zero are ranked. Equal caps share a rank, and climbing is a positive change."""
+    """Each coin's rank and share by market cap on every date.
+
+    Only caps above zero are ranked. Equal caps share a rank, and climbing is a positive change.
+    """
     caps = prices.where("market_cap > 0").select("coin_id", "price_date", "market_cap")
     # One row per calendar day, which bounds the broadcast.
     totals = F.broadcast(caps.groupBy("price_date").agg(F.expr("double(sum(market_cap)) AS total")))
@@ -69,7 +78,10 @@ def market_cap_ranks(prices: DataFrame) -> DataFrame:
 
 
 def category_index(prices: DataFrame, coins: DataFrame) -> DataFrame:
-    """Members are weighted by their cap of the day before, and the index compounds from 100."""
+    """A daily price index for each category.
+
+    Members are weighted by their cap of the day before, and the index compounds from 100.
+    """
     members = (
         series.with_one_day_returns(prices.withColumn("cap", F.col("market_cap").cast("double")))
         .withColumn("weight", F.lag("cap").over(series.by_date()))
@@ -120,7 +132,10 @@ def top_coin_correlations(prices: DataFrame, size: int = 100) -> DataFrame:
 
 
 def approx_return_quantiles(prices: DataFrame, coins: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Mergeable sketches keep each quantile's rank within ``1 / accuracy`` of the true one."""
+    """Five quantiles of the daily returns of each category and month.
+
+    Mergeable sketches keep each quantile's rank within ``1 / accuracy`` of the true one.
+    """
     sketch = F.percentile_approx("daily_return", list(_QUANTILES.values()), accuracy)
     return (
         series.with_returns(prices)

@@ -54,7 +54,10 @@ def coin_scorecard(prices: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def rolling_risk(prices: DataFrame, span: int = 30) -> DataFrame:
-    """Each window is summed afresh, since running totals in doubles never forget a wild return."""
+    """Every price row with the volatility and Sharpe ratio of its last ``span`` returns, if all exist.
+
+    Each window is summed afresh, since running totals in doubles never forget a wild return.
+    """
     window = series.trailing(span)
     moments = series.with_returns(prices).select(
         "coin_id",
@@ -74,7 +77,10 @@ def rolling_risk(prices: DataFrame, span: int = 30) -> DataFrame:
 
 
 def tail_risk(prices: DataFrame, one_in: int = 20) -> DataFrame:
-    """The tail is a coin's worst return in every ``one_in``, rounded up; nothing is interpolated."""
+    """The historical value at risk and expected shortfall of each coin with enough returns.
+
+    The tail is a coin's worst return in every ``one_in``, rounded up; nothing is interpolated.
+    """
     coin = Window.partitionBy("coin_id")
     return (
         series.with_returns(prices)
@@ -144,7 +150,10 @@ def _clip_outliers(rows: pa.Table, limit: float) -> pa.Table:
 
 
 def robust_volatility(prices: DataFrame, limit: float = 4.0) -> DataFrame:
-    """Returns more than ``limit`` deviations from the mean are dropped until none is left to drop."""
+    """The annualised volatility of each coin with enough returns, without its outliers.
+
+    Returns more than ``limit`` deviations from the mean are dropped until none is left to drop.
+    """
     if limit < 1:
         raise ValueError("A limit below one deviation could drop every return.")
     returns = series.with_returns(prices).select("coin_id", "price_date", "daily_return").dropna()

@@ -18,15 +18,20 @@ from wickline.schemas import AMOUNT, PRICE
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
+    """Every close with the coin's previous one and the change between them."""
     return series.with_returns(prices.select("coin_id", "price_date", "close_price"))
 
 
 def drawdown_series(prices: DataFrame) -> DataFrame:
+    """Every close with the coin's peak so far and the percent by which it lies below."""
     return series.with_drawdown(prices.select("coin_id", "price_date", "close_price")).drop("drawdown")
 
 
 def monthly_bars(prices: DataFrame) -> DataFrame:
-    """Nulls are skipped column by column. The return needs a bar in the directly preceding month."""
+    """One bar per coin and calendar month, with its return.
+
+    Nulls are skipped column by column. The return needs a bar in the directly preceding month.
+    """
 
     def dated(column: str) -> Column:
         return F.expr(f"IF({column} IS NOT NULL, price_date, NULL)")
@@ -50,7 +55,10 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
 
 
 def filled_calendar(prices: DataFrame) -> DataFrame:
-    """Each stored row is repeated up to the day before the coin's next one."""
+    """A close for every day of each coin's history, with the date on which it was really quoted.
+
+    Each stored row is repeated up to the day before the coin's next one.
+    """
     history = series.so_far()
     known = prices.select(
         "coin_id",
@@ -65,7 +73,10 @@ def filled_calendar(prices: DataFrame) -> DataFrame:
 
 
 def moving_average_crossovers(prices: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
-    """The means are compared exactly. Rows on which they are equal or incomplete take no side."""
+    """The rows on which a coin's short mean moves to the other side of its long one.
+
+    The means are compared exactly. Rows on which they are equal or incomplete take no side.
+    """
     lead = f"sum_{short} * {long} - sum_{long} * {short}"
     return (
         series.with_trailing_closes(prices, (short, long))
@@ -78,7 +89,10 @@ def moving_average_crossovers(prices: DataFrame, short: int = 7, long: int = 30)
 
 
 def drawdown_episodes(prices: DataFrame) -> DataFrame:
-    """Every row at a running peak heads the rows below it; the next such row is their recovery."""
+    """One row per spell of closes below a coin's earlier peak.
+
+    Every row at a running peak heads the rows below it; the next such row is their recovery.
+    """
     history = series.so_far()
     spells = (
         series.with_drawdown(prices.where("close_price IS NOT NULL"))
@@ -102,7 +116,10 @@ def drawdown_episodes(prices: DataFrame) -> DataFrame:
 
 
 def return_streaks(prices: DataFrame) -> DataFrame:
-    """A flat or undefined change ends a streak. The earliest of equally long streaks is reported."""
+    """Each coin's longest streak up and down, and how many streaks it had.
+
+    A flat or undefined change ends a streak. The earliest of equally long streaks is reported.
+    """
     direction = F.expr("CASE WHEN price_change > 0 THEN 'up' WHEN price_change < 0 THEN 'down' END")
     streaks = (
         series.with_returns(prices)
@@ -127,10 +144,10 @@ def _with_middle_volumes(rows: pa.Table, span: int) -> pa.Table:
     Windows slide over the volumes' ranks, which order exactly like the decimals but sort as integers.
     """
     coin, ascending = coin_numbers(rows), pc.sort_indices(rows["volume"]).to_numpy()
-    judged = np.flatnonzero(coin[span:] == coin[:-span]) + span
-    earlier = np.sort(ascending.argsort().astype(np.int32)[judged[:, None] - np.arange(1, span + 1)], axis=1)
+    current = np.flatnonzero(coin[span:] == coin[:-span]) + span
+    earlier = np.sort(ascending.argsort().astype(np.int32)[current[:, None] - np.arange(1, span + 1)], axis=1)
     lower, upper = (rows["volume"].take(ascending[earlier[:, place]]) for place in ((span - 1) // 2, span // 2))
-    return rows.take(judged).append_column("lower", lower).append_column("upper", upper)
+    return rows.take(current).append_column("lower", lower).append_column("upper", upper)
 
 
 def volume_spikes(prices: DataFrame, span: int = 30, factor: int = 3) -> DataFrame:
@@ -146,7 +163,10 @@ def volume_spikes(prices: DataFrame, span: int = 30, factor: int = 3) -> DataFra
 
 
 def exponential_averages(prices: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
-    """Each average starts at the coin's first close; a row without a close repeats the one before."""
+    """Every close with its exponential moving average for each span.
+
+    Each average starts at the coin's first close; a row without a close repeats the one before.
+    """
     closes = prices.selectExpr("coin_id", "price_date", "close_price", "double(close_price) AS close")
 
     def smooth(rows: pa.Table) -> pa.Table:
@@ -181,10 +201,11 @@ def _phase_through(day: Column, phase: Column) -> Column:
 
 
 def bull_bear_phases(prices: DataFrame, reversal_pct: int = 20) -> DataFrame:
-    """A coin starts in a bull phase; a close ``reversal_pct`` off the phase's extreme starts the next.
+    """One row per phase of each coin's positive closes.
 
-    Each turn depends on the one before, so the coin's closes are folded in date order into a list
-    of finished phases and a current one.
+    A coin starts in a bull phase; a close ``reversal_pct`` off the phase's extreme starts the next. Each
+    turn depends on the one before, so the coin's closes are folded in date order into a list of finished
+    phases and a current one.
     """
 
     def history(finished: Column, current: Column) -> Column:

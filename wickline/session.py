@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,9 +57,10 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives lost executors."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 

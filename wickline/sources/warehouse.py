@@ -31,6 +31,8 @@ _VERSION_FILE = "_versions/{:012d}.json"
 _PART = "part"
 _UNPARTITIONED = "all"
 _CONCURRENT_WRITES = 8
+# A lookup in a clustered table reads whole pages, which by default hold ten times as many rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,7 @@ class Write:
 
 
 def append(table: Table | str, rows: DataFrame) -> Write:
+    """Add rows to a table, which is created if it is absent."""
     return replace(table, rows, partitions=())
 
 
@@ -147,7 +150,8 @@ class Warehouse:
             return {}
         table, path = write.table, f"{write.table.name}/{uuid.uuid4().hex}"
         rows = _arranged(_by_column_name(write.rows, table), table)
-        rows.write.parquet(self._folder.location(path), partitionBy=_PART if table.partition else None)
+        writer = rows.write.options(**(_SMALL_PAGES if table.cluster_by else {}))
+        writer.parquet(self._folder.location(path), partitionBy=_PART if table.partition else None)
         if not table.partition:
             return {_UNPARTITIONED: path}
         names = [name for name in self._folder.names(path) if name.startswith(f"{_PART}=")]

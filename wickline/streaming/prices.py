@@ -136,7 +136,7 @@ def _fold_week_windows(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
     """Windows keep exact sums and counts, to which a late row is simply added."""
     shares = batch.repartition("coin_id").selectExpr(
         "coin_id",
-        f"explode(array({', '.join(f'price_date + {days}' for days in range(7))})) AS last_day",
+        "explode(sequence(price_date, price_date + 6)) AS last_day",
         "1L AS days_of_data",
         "volume AS total_volume",
         "bigint(close_price IS NOT NULL) AS close_count",
