@@ -218,6 +218,7 @@ def tables(seed: int = 7) -> dict[Table, list]:
     chance = random.Random(seed)
     closes = _closes(chance)
     coins = _coins(chance, list(closes))
+    closes["delisted"] = dict(list(enumerate(_walk(chance, 9, 0.2)))[-60:-1])
 
     def candle() -> dict:
         return {name: _price(chance.choice([None, 0, 99, 100, 101, 1000])) for name in CANDLE_PRICE_COLUMNS}

@@ -1,13 +1,16 @@
 from datetime import date
 
-from tests.support import frame, price_rows, rows_of
+from tests.support import frame, price_rows, read_rows, rows_of
 from wickline.operators import audits, constraints
 from wickline.plans import quality
 from wickline.schemas import COINS, DAILY_PRICES, MARKET_EVENTS
 
 
-def test_sound_tables_break_no_constraint(spark, data_dir):
-    assert [row.broken_rows for row in quality.constraint_audit(spark, data_dir).collect()] == [0] * 21
+def test_given_tables_break_no_constraint_but_by_a_delisted_coin(spark, data_dir):
+    audit = rows_of(quality.constraint_audit(spark, data_dir))
+    delisted = sum(row.coin_id == "delisted" for row in read_rows(data_dir, DAILY_PRICES))
+    assert len(audit) == 21
+    assert all(count == (delisted if rule == "coin_id_unknown" else 0) for _, rule, count in audit)
 
 
 def test_each_broken_constraint_is_counted(spark):

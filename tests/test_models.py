@@ -237,7 +237,7 @@ def test_every_coin_with_thirty_closes_gets_a_category(spark, odd_dir):
     label_of = {c.coin_id: (c.category or "").strip(" ").lower() or None for c in read_rows(odd_dir, COINS)}
     closes = Counter(row.coin_id for row in read_rows(odd_dir, DAILY_PRICES) if row.close_price is not None)
     result = rows_of(modelling.category_prediction(spark, odd_dir))
-    assert_same_rows([row[:2] for row in result], [(coin, label_of[coin]) for coin, n in closes.items() if n >= 30])
+    assert_same_rows([row[:2] for row in result], [pair for pair in label_of.items() if closes[pair[0]] >= 30])
     assert {row[2] for row in result} <= {"defi", "meme"}
 
 

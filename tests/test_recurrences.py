@@ -50,7 +50,7 @@ def test_return_quantiles_are_within_their_rank_error(spark, data_dir):
     groups = defaultdict(list)
     for coin_id, rows in brute_force.series_of(data_dir).items():
         for row, value in zip(rows, brute_force.returns_of(rows)):
-            if value is not None:
+            if value is not None and coin_id in category_of:
                 groups[category_of[coin_id], f"{row.price_date:%Y-%m}"].append(float(value))
 
     result = rows_of(market.approx_return_quantiles(spark, data_dir))

@@ -49,7 +49,7 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
 
 
 def refetch_plan(prices: DataFrame, coins: DataFrame, max_days: int = 365) -> DataFrame:
-    """For each coin with missing days, how far back a fetch must reach to bring them.
+    """For each tracked coin with missing days, how far back a fetch must reach to bring them.
 
     The source serves only the last ``max_days`` days, counted here up to the table's latest date. Gaps
     before that cannot be mended and are left out. A coin without prices needs all of those days.
@@ -57,6 +57,7 @@ def refetch_plan(prices: DataFrame, coins: DataFrame, max_days: int = 365) -> Da
     latest = series.latest_date(prices)
     mendable = (
         coverage_gaps(prices)
+        .join(coins, "coin_id")
         .withColumn("gap_start", F.greatest("gap_start", F.date_sub(latest, max_days - 1)))
         .where("gap_start <= gap_end")
         .select(

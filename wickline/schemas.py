@@ -142,4 +142,5 @@ MARKET_POINTS = Table(
     ),
 )
 
+# The coin that stands for the whole market, unless a query is given another.
 BENCHMARK_COIN = "veltrium"

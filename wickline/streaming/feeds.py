@@ -7,6 +7,7 @@ from wickline.functions.dates import DAY_MS
 from wickline.functions.numbers import percent_change
 from wickline.operators import feeds
 from wickline.schemas import AMOUNT, CANDLE_PRICES, CANDLES, COINS, MARKET_POINTS, PRICE, Table, fields
+from wickline.session import materialize
 from wickline.sources.tables import read_table
 from wickline.sources.warehouse import Warehouse, Write, append, partitions_of, replace
 from wickline.streaming.runner import BY_UTC_DAY, Pace, follow, unseen
@@ -102,7 +103,7 @@ def stream_latest_change(
         candles = batch.select(*_LAST_CLOSINGS.columns).unionByName(warehouse.read(_LAST_CLOSINGS))
         newest_first = Window.partitionBy("coin_id").orderBy(F.desc("ts_ms"))
         closings = feeds.closing_candles(candles).withColumn("age", F.row_number().over(newest_first))
-        last_two = closings.where("age <= 2")
+        last_two = materialize(closings.where("age <= 2"))
         latest = (
             last_two.withColumn("previous_close", F.lead("close_price").over(newest_first))
             .where("age = 1")
