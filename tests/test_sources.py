@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,7 +45,7 @@ def test_rows_are_written_by_column_name_and_type(spark, output_dir):
         warehouse.commit(append(DAILY_PRICES, prices.withColumn("volume", prices.volume.cast("double"))))
 
 
-def test_compaction_gathers_scattered_partitions(spark, output_dir):
+def test_compaction_gathers_scattered_partitions_and_leaves_the_old_folders_over(spark, output_dir):
     warehouse, prices = Warehouse(spark, output_dir), price_frame(spark, {"a": range(33)})
     for condition in ("price_id < 10", "price_id BETWEEN 10 AND 20", "price_id > 20"):
         warehouse.commit(append(DAILY_PRICES, prices.where(condition)))
@@ -54,6 +55,11 @@ def test_compaction_gathers_scattered_partitions(spark, output_dir):
     assert warehouse.partitions(DAILY_PRICES)["202402"] == february
     assert_same_rows(warehouse.read(DAILY_PRICES), prices)
 
+    files = set(Path(output_dir).rglob("*.parquet"))
+    left_over = {file for folder in warehouse.leftovers() for file in Path(folder).rglob("*.parquet")}
+    in_use = {Path(urlparse(file).path) for file in warehouse.read(DAILY_PRICES).inputFiles()}
+    assert len(left_over) == 3 and files - left_over == in_use
+
 
 def test_only_superseded_files_of_the_same_run_are_deleted(spark, output_dir):
     def folders() -> int:

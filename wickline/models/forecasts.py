@@ -119,12 +119,11 @@ def large_drop_forecast(prices: DataFrame, threshold_pct: float = LARGE_DROP_PCT
         "coin_id", "price_date", "dropped", "prediction AS probability"
     )
     scored = rows.selectExpr("probability AS rawPrediction", "double(dropped) AS label")
+    area_under_roc = BinaryClassificationEvaluator().evaluate(scored)
     quality = rows.select(
         F.count("*").alias("test_rows"),
         F.expr("avg(double(dropped)) AS share_dropped"),
         F.avg("probability").alias("mean_probability"),
-        F.when(F.expr("min(dropped) <> max(dropped)"), BinaryClassificationEvaluator().evaluate(scored)).alias(
-            "area_under_roc"
-        ),
+        F.when(F.min("dropped") != F.max("dropped"), area_under_roc).alias("area_under_roc"),
     )
     return Forecast(rows, quality)

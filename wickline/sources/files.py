@@ -1,5 +1,6 @@
 """The few file operations that Spark's reader and writer lack, on any Hadoop file system."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,10 @@ class Folder:
     def exists(self, path: str = "") -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, path: str = "") -> list[str]:
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(path)))
+    def children(self, path: str = "") -> list[str]:
+        """The paths of the files and folders directly inside ``path``; none if it is absent."""
+        statuses = self._system.listStatus(self._path(path)) if self.exists(path) else []
+        return sorted(posixpath.join(path, status.getPath().getName()) for status in statuses)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

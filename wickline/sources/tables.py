@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make every table of the folder available to ``spark.sql`` under its name."""
-    for name in Folder(spark, data_dir).names():
+    for name in Folder(spark, data_dir).children():
         if name.endswith(".parquet"):
             spark.read.parquet(f"{data_dir}/{name}").createOrReplaceTempView(name.removesuffix(".parquet"))
     warehouse = Warehouse(spark, data_dir)

@@ -12,6 +12,7 @@ import bisect
 import copy
 import json
 import logging
+import posixpath
 import time
 import uuid
 from collections.abc import Collection
@@ -130,7 +131,7 @@ class Warehouse:
     def discard_superseded(self, grace_seconds: float = 0) -> None:
         """Delete the folders that this object wrote itself and replaced at least so long ago.
 
-        Files of earlier runs are never deleted; they are left to the storage's retention rules.
+        Files of earlier runs are never deleted; ``leftovers`` lists them for whoever keeps the storage.
         """
         for path, since in list(self._superseded_at.items()):
             if time.monotonic() - since >= grace_seconds:
@@ -138,6 +139,23 @@ class Warehouse:
                 self._made_here.remove(path)
                 del self._superseded_at[path]
 
+    def leftovers(self) -> list[str]:
+        """The data folders that no table uses: replaced ones, and those of stopped or running jobs."""
+        unused = []
+        for name, entry in self._state["tables"].items():
+            in_use = {path for paths in entry["parts"].values() for path in paths}
+            partly_in_use = {posixpath.dirname(path) for path in in_use}
+            for path in self._folder.children(name):
+                if path in partly_in_use:
+                    unused += [part for part in self._partition_paths(path).values() if part not in in_use]
+                elif path not in in_use:
+                    unused.append(path)
+        return list(map(self._folder.location, unused))
+
+    def _partition_paths(self, path: str) -> dict[str, str]:
+        prefix = f"{path}/{_PART}="
+        return {child.removeprefix(prefix): child for child in self._folder.children(path) if child.startswith(prefix)}
+
     def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
         if not paths:
             return _no_rows(self.spark, table)
@@ -152,10 +170,7 @@ class Warehouse:
         rows = _arranged(_by_column_name(write.rows, table), table)
         writer = rows.write.options(**(_SMALL_PAGES if table.cluster_by else {}))
         writer.parquet(self._folder.location(path), partitionBy=_PART if table.partition else None)
-        if not table.partition:
-            return {_UNPARTITIONED: path}
-        names = [name for name in self._folder.names(path) if name.startswith(f"{_PART}=")]
-        return {name.removeprefix(f"{_PART}="): f"{path}/{name}" for name in names}
+        return self._partition_paths(path) if table.partition else {_UNPARTITIONED: path}
 
 
 def _latest_version(folder: Folder) -> int:
