@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
             moved = look_up(edges, merges[-1].toDF(end, "hub"), end, spread_by=other, how="left")
             edges = moved.selectExpr(f"coalesce(hub, {end}) AS {end}", other)
 
-    labels = edges.groupBy().applyInArrow(_label_in_memory, "node string, component string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    labels = edges.groupBy().applyInArrow(_label_in_memory, f"node {node_type}, component {node_type}")
     for merged in reversed(merges):
         labels, members = materialize(labels), merged.union(merged.select("hub", "hub").distinct())
         inherited = look_up(members, labels.toDF("hub", "component"), "hub", spread_by="node", how="left")
