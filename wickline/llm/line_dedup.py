@@ -4,9 +4,9 @@ A line's key is the line without the ASCII white space at its ends and with A to
 128-bit hash of each key the index holds the largest few ids of the documents that have it, which is
 enough to tell whether the line is common and which document keeps it.
 
-A run is a Parquet table, bucketed and sorted by hash, so it joins and merges with others without a
-shuffle. A batch of documents is merge-anti-joined with the runs, and what they do not settle yet becomes
-a new run. When a level is full, its runs are compacted into one run of the next level.
+A run is a Parquet table, bucketed and sorted by hash, so it is joined where it lies, without a shuffle.
+A batch of documents is merge-anti-joined with the runs, and what they do not settle yet becomes a new
+run. When a level is full, its runs are compacted into one run of the next level.
 """
 
 import json
@@ -136,11 +136,15 @@ class LineIndex:
         return entries.where(F.size("holders") >= self._min_documents).selectExpr("line", "holders[0] AS keeper")
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        if not runs:
-            return self._spark.createDataFrame([], _RUN_COLUMNS)
-        holders = F.sort_array(F.array_distinct(F.flatten(F.collect_list("holders"))), asc=False)
-        entries = reduce(DataFrame.union, map(self._read, runs))
-        return entries.groupBy("line").agg(F.slice(holders, 1, self._min_documents).alias("holders"))
+        """Merge-join the runs, the small ones first. Spark 4.1 misjudges the partitions of a union of them."""
+        holders = F.sort_array(F.expr("array_union(ifnull(holders, array()), ifnull(others, array()))"), asc=False)
+
+        def merge(entries: DataFrame, others: DataFrame) -> DataFrame:
+            both = entries.join(others.toDF("line", "others").hint("merge"), "line", "full")
+            return both.select("line", F.slice(holders, 1, self._min_documents).alias("holders"))
+
+        tables = [self._read(run) for run in sorted(runs, key=self.levels.get)]
+        return reduce(merge, tables) if tables else self._spark.createDataFrame([], _RUN_COLUMNS)
 
     def _read(self, run: str) -> DataFrame:
         """Only the catalog can tell Spark how files are bucketed, so the run is entered there for a moment."""
