@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +69,29 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def is_among(values: np.ndarray, members: np.ndarray | pa.Array) -> np.ndarray:
+    """Like ``np.isin``, but by hashing, which is several times as fast on large arrays."""
+    return pc.is_in(pa.array(values), pa.array(members)).to_numpy(zero_copy_only=False)
+
+
+def parcels(records: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``group``, with the bytes of its ``records``. Spark shuffles that far faster than each alone."""
+    ordered = np.sort(groups.astype(np.int64) << 32 | np.arange(len(groups)))
+    groups, runs = ordered >> 32, run_offsets(ordered >> 32)
+    contents = binary_array(records.take(ordered & 0xFFFFFFFF).view(np.uint8), runs * records.itemsize)
+    return pa.record_batch({"group": groups[runs[:-1]], "records": contents})
+
+
+def unwrap(contents: pa.Array, record_type: np.dtype) -> np.ndarray:
+    """The records of these parcels."""
+    return np.frombuffer(byte_view(contents)[0], record_type)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, by the output function of SplitMix64."""
     mixed = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
@@ -94,9 +118,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return mix(np.diff(sums[offsets_of(counts)]) + lengths.astype(np.uint64))
 
 
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start and length of each run of bytes other than ASCII white space, and each text's number of them."""
-    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    inside = ~is_white_space(data)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[offsets] = False
