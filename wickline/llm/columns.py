@@ -32,6 +32,10 @@ def word_count() -> Column:
     return F.regexp_count(text(), F.lit(_WORD)).cast("long")
 
 
+def has_words() -> Column:
+    return text().rlike(_WORD)
+
+
 def uniform(*values: Column | str) -> Column:
     """A number from 0 to below 1 that looks random but follows from the values, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
