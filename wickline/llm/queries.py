@@ -5,10 +5,24 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 cheap to compare. The classifiers never learn from a fifth of the documents, which is marked ``held_out``.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm import columns, exact_dedup, language, line_dedup, mixing, quality, sharding
+from wickline.llm import (
+    bpe,
+    columns,
+    exact_dedup,
+    jaccard_join,
+    language,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    sharding,
+    substring_dedup,
+)
 from wickline.session import materialize, output_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -29,6 +43,11 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().selectExpr("source", weight)
 
 
+def word_codec(tokenizer_dir: str | None = None) -> bpe.Codec:
+    """The vocabulary ``word_bpe_49k.json`` of a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return bpe.Codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document by a mix of the corpus's size, with no source over three times."""
     docs = read_corpus_table(spark, data_dir)
@@ -37,6 +56,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text decoded from them."""
+    return bpe.round_trip(_texts(spark, data_dir), word_codec(tokenizer_dir)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as 40 shuffled shards of equally many rows, and report where each one lies."""
     written = sharding.write_shards(read_corpus_table(spark, data_dir), output_folder(spark, output_dir), shards=40)
@@ -51,6 +80,23 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier document has."""
+    return substring_dedup.remove_repeated_substrings(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.VectorIndex(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as predicted from its text."""
     docs = read_corpus_table(spark, data_dir)
@@ -64,6 +110,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of 0.85 or more on shingles of four words."""
+    similarity = jaccard_join.Similarity(words=4, threshold=0.85)
+    return jaccard_join.near_duplicate_groups(_texts(spark, data_dir), similarity)
+
+
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines of 20 characters or more that three documents have."""
     cleaned = line_dedup.remove_common_lines(_texts(spark, data_dir))
