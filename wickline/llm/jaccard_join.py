@@ -26,6 +26,7 @@ from wickline.operators.skew import look_up, with_group_totals
 
 _LINKS = "a binary, b binary, similarity double"
 _SLICE_BYTES = 2 << 20
+_FIRST_TRIED = 8
 # A text counts as at least so large, which bounds the number of pairs in a tile.
 _LEAST_TEXT_BYTES = 2048
 
@@ -202,22 +203,34 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tile_links(batch: pa.RecordBatch, similarity: Similarity, spanning_only: bool) -> pa.RecordBatch:
-    """With ``spanning_only``, two texts that the tile's links connect already are not verified."""
-    bound, all_sets = JaccardBound(similarity.threshold), ShingleSets.of(batch["text"], similarity.words)
+    bound, sets = JaccardBound(similarity.threshold), ShingleSets.of(batch["text"], similarity.words)
     sides, found = batch["side"].to_numpy(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for start, stop in pairwise(arrays.run_offsets(batch["tile"].to_numpy()).tolist()):
-        sets, root = all_sets.take(np.arange(start, stop)), np.arange(stop - start)
-        sizes, (first_partner, probes) = sets.sizes, np.searchsorted(sides[start:stop], [0, 1])
-        for probe, others in bound.candidates(sets, probes, first_partner):
-            others = others[root[others] != root[probe]]
-            if not len(others):
-                continue
-            common, size_sums = sets.overlaps(probe, others), sizes[probe] + sizes[others]
-            linked = bound.allows(size_sums, size_sums - 2 * common)
-            ends = np.full(linked.sum(), probe), others[linked]
-            found.append((start + ends[0], start + ends[1], (common / (size_sums - common))[linked]))
-            if spanning_only:
-                unite(root, *ends)
+        tile = sets.take(np.arange(start, stop))
+        for probe, partners, similarities in _verified(tile, sides[start:stop], bound, spanning_only):
+            found.append((np.full(len(partners), start + probe), start + partners, similarities))
     left, right, similarities = map(np.concatenate, zip(*found))
     digests = batch["digest"]
     return pa.record_batch({"a": digests.take(left), "b": digests.take(right), "similarity": similarities})
+
+
+def _verified(
+    sets: ShingleSets, sides: np.ndarray, bound: JaccardBound, spanning_only: bool
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A tile's links, as a set, some of its partners and their similarities.
+
+    With ``spanning_only`` they form a forest: sets that are connected already are not verified, and
+    a set links once to each group. Candidates are tried a few at first, since one link may settle most.
+    """
+    sizes, root = sets.sizes, np.arange(len(sides))
+    first_partner, probes = np.searchsorted(sides, [0, 1])
+    for probe, others in bound.candidates(sets, probes, first_partner):
+        count = _FIRST_TRIED
+        while len(others := others[root[others] != root[probe]]):
+            tried, others, count = others[:count], others[count:], 2 * count
+            common, size_sums = sets.overlaps(probe, tried), sizes[probe] + sizes[tried]
+            linked = np.flatnonzero(bound.allows(size_sums, size_sums - 2 * common))
+            if spanning_only:
+                linked = linked[np.unique(root[tried[linked]], return_index=True)[1]]
+                unite(root, np.full(len(linked), probe), tried[linked])
+            yield probe, tried[linked], (common / (size_sums - common))[linked]
