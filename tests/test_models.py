@@ -13,7 +13,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, price_frame, price_rows, read_rows, rows_of, write_tables
-from wickline.models import bad_ticks, forecasts, neighbours, portfolio, profiles, regimes
+from wickline.models import bad_ticks, cells, forecasts, neighbours, portfolio, profiles, regimes
 from wickline.plans import modelling
 from wickline.schemas import CANDLES, COINS, DAILY_PRICES, MARKET_EVENTS, MARKET_POINTS
 from wickline.sources.tables import read_table
@@ -67,9 +67,9 @@ def test_comoving_groups(spark, data_dir):
     assert_same_rows(modelling.comoving_groups(spark, data_dir), expected_groups(data_dir))
 
 
-@pytest.mark.parametrize("coins_per_cell", [4, 40])
-def test_no_link_is_lost_or_counted_twice_between_cells(spark, crowded_dir, coins_per_cell):
-    groups = neighbours.comoving_groups(read_table(spark, crowded_dir, DAILY_PRICES), coins_per_cell=coins_per_cell)
+@pytest.mark.parametrize("grid", [cells.Grid(4, cells_per_district=2), cells.Grid(16, cells_per_district=10)])
+def test_no_link_is_lost_or_counted_twice_between_cells(spark, crowded_dir, grid):
+    groups = neighbours.comoving_groups(read_table(spark, crowded_dir, DAILY_PRICES), grid=grid)
     assert_same_rows(groups, expected_groups(crowded_dir))
 
 
@@ -77,9 +77,9 @@ def test_similar_coins(spark, data_dir):
     assert_mostly_true_peers(modelling.similar_coins(spark, data_dir), data_dir)
 
 
-@pytest.mark.parametrize("coins_per_cell", [2, 20])
-def test_peers_are_found_across_cells(spark, crowded_dir, coins_per_cell):
-    peers = neighbours.similar_coins(read_table(spark, crowded_dir, DAILY_PRICES), coins_per_cell=coins_per_cell)
+@pytest.mark.parametrize("grid", [cells.Grid(2, cells_per_district=4), cells.Grid(16, cells_per_district=10)])
+def test_peers_are_found_across_cells(spark, crowded_dir, grid):
+    peers = neighbours.similar_coins(read_table(spark, crowded_dir, DAILY_PRICES), grid=grid)
     assert_mostly_true_peers(peers, crowded_dir)
 
 
@@ -252,6 +252,32 @@ def test_a_coins_own_category_does_not_sway_its_prediction(spark):
     assert predictions(" Only", None, "", None) == [None, "only", "only", "only"]
 
 
+@pytest.mark.parametrize("per_block", [100, 1000])
+def test_hundreds_of_rare_categories_are_all_learned(spark, per_block):
+    noise = np.random.default_rng(6).standard_normal
+    prices = price_frame(spark, closes_from(0.03 * noise((250, 40)).repeat(4, axis=0) + 0.005 * noise((1000, 40))))
+    coins = frame(spark, COINS, [(f"coin-{n}", "", "", f"category {n // 4}") for n in range(1000)])
+    result = rows_of(profiles.category_prediction(prices, coins, per_block))
+    assert len(result) == 1000
+    assert all(label == predicted for _, label, predicted in result)
+
+
+def test_lasting_errors_are_flagged_but_neither_a_real_move_nor_a_wrong_cap(spark):
+    closes = 50 * np.exp(np.cumsum(np.random.default_rng(7).normal(0, 0.001, 300)))
+    closes[220:] *= 10
+    caps = closes * 1000
+    caps[150:160] *= 10
+    wrong = [*range(30, 33), *range(80, 90)]
+    closes[wrong] *= 10
+    candles = [
+        {"candle_id": n, "coin_id": "a", "ts_ms": n * 300_000, "close_price": Decimal(f"{close:.8f}")}
+        for n, close in enumerate(closes)
+    ]
+    points = [(n, "a", n * 300_000, "market_caps", Decimal(f"{cap:.2f}")) for n, cap in enumerate(caps)]
+    verdicts = bad_ticks.bad_tick_detection(frame(spark, CANDLES, candles), frame(spark, MARKET_POINTS, points))
+    assert sorted(row.candle_id for row in verdicts.where("is_bad_tick").collect()) == wrong
+
+
 def test_bad_ticks_are_told_from_real_moves(spark):
     noise = np.random.default_rng(4).standard_normal
     quiet, wild = (50 * np.exp(np.cumsum(noise(400) * step)) for step in (0.001, 0.06))
@@ -313,8 +339,17 @@ def test_planted_regimes_are_recovered_and_tied_to_events(spark):
     assert [(day.regime, day.event_name) for day in days if day.event_id] == [("stressed", "Halt")]
 
 
-@pytest.mark.parametrize("closes", [[1, 2], [1, 1, 1, 1]])
-def test_regimes_of_a_barely_existing_market(spark, closes):
-    days = regimes.market_regimes(price_frame(spark, {"a": closes}), frame(spark, MARKET_EVENTS, [])).collect()
-    assert len(days) == len(closes) - 1
-    assert all(day.regime == "calm" and 0 < day.probability <= 1 for day in days)
+@pytest.mark.parametrize(
+    ("returns", "expected"),
+    [
+        ([0.0], ["calm"]),
+        ([0.0] * 50, ["calm"] * 50),
+        ([0.003, -0.003] * 7 + [-0.2] * 10, ["calm"] * 14 + ["stressed"] * 10),
+        ([-0.2] * 3, ["stressed"] * 3),
+    ],
+)
+def test_regimes_of_a_short_or_flat_history(spark, returns, expected):
+    prices = price_frame(spark, closes_from(np.array([returns])))
+    days = regimes.market_regimes(prices, frame(spark, MARKET_EVENTS, [])).orderBy("price_date").collect()
+    assert [day.regime for day in days] == expected
+    assert all(0 < day.probability <= 1 for day in days)

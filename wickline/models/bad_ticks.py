@@ -2,7 +2,8 @@
 
 A real move lasts, and the coin's market cap moves with it. So a candle is suspect if it stands far
 from the median of the candles around it, measured in the coin's own typical step, and it is cleared
-if a market cap of about the same time agrees with it.
+if a market cap of about the same time agrees with it. An error that lasts long enough to sway the
+median shows in the market cap, which stays behind.
 """
 
 import math
@@ -17,8 +18,8 @@ from wickline.operators.skew import look_up
 from wickline.operators.timeline import Buckets, as_of_join, split_busiest_coins, with_neighbours
 from wickline.session import materialize
 
-# Candles on either side that a candle is compared with; two allow for a pair of bad ticks.
-_REACH = 2
+# Supplies drift and caps lag, so a cap accuses a close only if it is off by more than this factor.
+_CAP_FACTOR = 2
 _MEDIAN_ACCURACY = 200
 # A coin's typical step is blended with the market's as if it had this many more, average steps.
 _MARKET_WEIGHT = 5
@@ -35,64 +36,73 @@ def _log_distance(price: Column, other: Column) -> Column:
     return F.abs(F.log(price / other))
 
 
-def _in_context(current: DataFrame, buckets: Buckets) -> DataFrame:
-    """Candles with a close above zero, with their ``expected_close``, ``step`` and ``gap_hours``."""
+def _in_context(current: DataFrame, buckets: Buckets, reach: int) -> DataFrame:
+    """Candles with a close above zero, with their ``expected_close``, ``step`` and longest ``gap_hours`` nearby."""
     close, instants = F.col("close"), F.col("ts_ms_around")
-    since_previous, until_next = instants[_REACH] - instants[_REACH - 1], instants[_REACH + 1] - instants[_REACH]
+    gaps = [instants[place + 1] - instants[place] for place in range(2 * reach)]
     # Of two middle values the nearer is taken, so the last candles of a real move stand.
     median = F.expr("least(greatest(close, closes[(size(closes) - 1) div 2]), closes[size(closes) div 2])")
-    step = _log_distance(close, F.col("close_around")[_REACH - 1]) / F.sqrt(_hours(since_previous))
+    step = _log_distance(close, F.col("close_around")[reach - 1]) / F.sqrt(_hours(gaps[reach - 1]))
     priced = current.where("close_price > 0").withColumn("close", F.col("close_price").cast("double"))
     return (
-        with_neighbours(priced, ["close", "ts_ms"], _REACH, buckets)
+        with_neighbours(priced, ["close", "ts_ms"], reach, buckets)
         .withColumn("closes", F.sort_array(F.array_compact("close_around")))
         .select(
             *priced.columns,
             F.when(F.size("closes") > 2, median).alias("expected_close"),
             step.alias("step"),
-            _hours(F.greatest(since_previous, until_next)).alias("gap_hours"),
+            _hours(F.greatest(*gaps)).alias("gap_hours"),
         )
     )
 
 
 def _habits(candles: DataFrame) -> DataFrame:
-    """Each coin's ``hourly_deviation`` of log price, and the ``supply`` that its market caps imply."""
+    """Each coin's ``hourly_deviation`` of log price, its ``usual_close``, and the ``supply`` its caps imply."""
     implied_supply = F.nullifzero("market_cap") / F.col("expected_close")
     coins = materialize(
         candles.groupBy("coin_id").agg(
             F.count("step").alias("steps"),
             F.percentile_approx("step", 0.5, _MEDIAN_ACCURACY).alias("own_step"),
             F.percentile_approx(implied_supply, 0.5, _MEDIAN_ACCURACY).alias("supply"),
+            F.percentile_approx("close", 0.5, _MEDIAN_ACCURACY).alias("usual_close"),
         )
     )
     market_step = coins.agg(F.percentile_approx("own_step", 0.5)).scalar()
     trust = F.col("steps") / (F.col("steps") + _MARKET_WEIGHT)
     usual_step = F.zeroifnull("own_step") * trust + market_step * (1 - trust)
-    return coins.select("coin_id", "supply", (usual_step / MEDIAN_NORMAL_STEP).alias("hourly_deviation"))
+    return coins.select("coin_id", "supply", "usual_close", (usual_step / MEDIAN_NORMAL_STEP).alias("hourly_deviation"))
 
 
 def bad_tick_detection(
-    candles: DataFrame, points: DataFrame, deviations: float = 8.0, least_error: float = 0.05
+    candles: DataFrame, points: DataFrame, deviations: float = 8.0, least_error: float = 0.05, reach: int = 5
 ) -> DataFrame:
     """Rate every current candle. ``score`` is its distance from ``expected_close`` in deviations.
 
-    The ``verdict`` is ``not_positive`` or ``spike`` for a bad tick, ``confirmed_by_cap`` for a spike
-    that the market cap shares, ``unrated`` without a close or two neighbours, and else ``normal``.
+    The expected close is the median of the candle and ``reach`` on either side. A bad tick's ``verdict`` is
+    ``not_positive``, ``spike`` or ``contradicted_by_cap``. Other candles are ``confirmed_by_cap`` if the
+    market cap shares their spike, ``unrated`` without a close or two neighbours, and else ``normal``.
     A close within the share ``least_error`` of the expected one is never a spike.
     """
     closes = feeds.current_candles(candles).select("coin_id", "ts_ms", "candle_id", "close_price")
     buckets = split_busiest_coins(candles, points)
     current = materialize(as_of_join(closes, feeds.current_caps(points), HOUR_MS, buckets).drop("matched_ts_ms"))
-    in_context = materialize(_in_context(current, buckets))
+    in_context = materialize(_in_context(current, buckets, reach))
 
     close, expected = F.col("close"), F.col("expected_close")
     error = _log_distance(close, expected)
     tolerance = F.col("hourly_deviation") * F.sqrt("gap_hours") + _SMALLEST_PRICE_STEP / expected
+    implied, usual = F.try_divide("market_cap", "supply"), F.col("usual_close")
+    from_cap = _log_distance(implied, close)
+    left_its_cap = (from_cap > F.greatest(F.col("hourly_deviation") * deviations, F.log(F.lit(_CAP_FACTOR)))) & (
+        _log_distance(close, usual) > _log_distance(implied, usual)
+    )
+    blends_in = (F.col("score") <= deviations) | (error <= math.log1p(least_error))
     verdict = (
         F.when(F.col("close_price") <= 0, "not_positive")
         .when(F.isnull("score"), "unrated")
-        .when((F.col("score") <= deviations) | (error <= math.log1p(least_error)), "normal")
-        .when(_log_distance(F.try_divide("market_cap", "supply"), close) < error / 4, "confirmed_by_cap")
+        .when(blends_in & left_its_cap, "contradicted_by_cap")
+        .when(blends_in, "normal")
+        .when(from_cap < error / 4, "confirmed_by_cap")
         .otherwise("spike")
     )
     return (
@@ -100,5 +110,5 @@ def bad_tick_detection(
         .withColumn("score", error / tolerance)
         .unionByName(current.where("close_price IS NULL OR close_price <= 0"), allowMissingColumns=True)
         .select(*closes.columns, "expected_close", "score", verdict.alias("verdict"))
-        .withColumn("is_bad_tick", F.col("verdict").isin("not_positive", "spike"))
+        .withColumn("is_bad_tick", F.col("verdict").isin("not_positive", "spike", "contradicted_by_cap"))
     )

@@ -1,13 +1,15 @@
 """Bringing together coins with similar shapes, without pairing all coins.
 
-The sphere of shapes is divided into cells around k-means centres. Every coin is a member of its
-nearest cell, its home, and a guest of those cells in which it could have partners. A task compares
-guests with members by matrix products and emits only conclusions. Crowded cells are cut into tiles
-of bounded size, so that a mass of near copies spreads over many tasks.
+The sphere of shapes is divided into small cells around k-means centres. Every coin is a member of its
+nearest cell, its home, and a guest of those cells in which it could have partners. Cells are grouped
+into districts, and a guest travels to a district once for all the cells that it visits there. A task
+compares each cell's guests with its members by matrix products and emits only conclusions. Crowded
+districts are cut into tiles of bounded size, so that a mass of near copies spreads over many tasks.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,16 +20,27 @@ from pyspark.sql import functions as F
 from wickline.models.shapes import DAYS, shape_matrix, sum_over_coins
 from wickline.session import materialize
 
-COINS_PER_CELL = 1024
-
 # Bounds the centres that are sent to every task (8 MB). Beyond it, cells grow and get more tiles.
 _MAX_CELLS = 16_384
+# Fewer cells than this would rule out too little to pay for fitting them, so there is just one.
+_MIN_CELLS = 32
 _KMEANS_PASSES = 3
-_MEMBER_CELLS_PER_TILE = 4
-_GUEST_CELLS_PER_TILE = 32
+_MEMBER_DISTRICTS_PER_TILE = 2
+_GUEST_DISTRICTS_PER_TILE = 4
 _ROWS_PER_PRODUCT = 256
+_PAIRS_PER_PRODUCT = 1 << 20
 
 ChooseCells = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Some rows of a tile's guests, some rows of its members, and the matrix of their correlations.
+Meeting = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Smaller cells save arithmetic, and larger districts save shuffling."""
+
+    coins_per_cell: int = 32
+    cells_per_district: int = 512
 
 
 def blocks(count: int) -> Iterator[slice]:
@@ -52,7 +65,7 @@ def some_coins(shapes: DataFrame, count: int, seed: int) -> pa.Table:
 def fit_centres(shapes: DataFrame, coins_per_cell: int) -> np.ndarray:
     """Unit vectors, one per cell. They steer only where work is done, so a rough fit is enough."""
     cells = min(math.ceil(shapes.count() / coins_per_cell), _MAX_CELLS)
-    if cells < 2:
+    if cells < _MIN_CELLS:
         return np.eye(1, DAYS)
     centres = shape_matrix(some_coins(shapes, cells, seed=1))
     for _ in range(_KMEANS_PASSES):
@@ -82,36 +95,50 @@ def route(shapes: DataFrame, centres: np.ndarray, choose: ChooseCells | None = N
     return materialize(shapes.select("coin_id", "shape").mapInArrow(apply, schema))
 
 
+def meetings(guests: pa.Table, members: pa.Table) -> Iterator[Meeting]:
+    """Bring each guest of a tile together with the members of each cell that it visits."""
+    guest_shapes, member_shapes, homes = shape_matrix(guests), shape_matrix(members), members["home"].to_numpy()
+    visits = guests["visits"].combine_chunks()
+    order = np.argsort(visits.flatten().to_numpy(), kind="stable")
+    cell, guest = visits.flatten().to_numpy()[order], visits.value_parent_indices().to_numpy()[order]
+    for home in np.unique(homes):
+        residents, visitors = np.flatnonzero(homes == home), guest[slice(*np.searchsorted(cell, [home, home + 1]))]
+        for some in np.array_split(visitors, len(visitors) * len(residents) // _PAIRS_PER_PRODUCT + 1):
+            yield some, residents, guest_shapes[some] @ member_shapes[residents].T
+
+
 def compare_in_tiles(
-    routed: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, coins_per_cell: int
+    routed: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, grid: Grid
 ) -> DataFrame:
-    """Call ``compare(guests, members)`` so that each guest of a cell meets each of its members once."""
-    stays = routed.withColumn("cell", F.explode("visits"))
-    tilings = stays.groupBy("cell").agg(
-        F.expr(f"ceil(count(*) / {coins_per_cell * _GUEST_CELLS_PER_TILE}) AS guest_shards"),
-        F.expr(f"ceil(count_if(cell = home) / {coins_per_cell * _MEMBER_CELLS_PER_TILE}) AS member_shards"),
+    """Call ``compare(guests, members)`` so that each guest of a district is with each of its members once."""
+    cells, coins = grid.cells_per_district, grid.cells_per_district * grid.coins_per_cell
+    stays = routed.selectExpr("*", f"explode(array_distinct(transform(visits, cell -> cell div {cells}))) AS district")
+    tilings = stays.groupBy("district").agg(
+        F.expr(f"ceil(count(*) / {coins * _GUEST_DISTRICTS_PER_TILE}) AS guest_shards"),
+        F.expr(f"ceil(count_if(district = home div {cells}) / {coins * _MEMBER_DISTRICTS_PER_TILE}) AS member_shards"),
     )
-    # One row per cell, which bounds the broadcast.
+    # One row per district, which bounds the broadcast.
     tilings = F.broadcast(tilings.where("member_shards > 0"))
-    guests = stays.join(tilings, "cell").selectExpr(
-        "cell",
+    guests = stays.join(tilings, "district").selectExpr(
+        "district",
         "pmod(xxhash64(coin_id), guest_shards) AS guest_shard",
         "explode(sequence(0, member_shards - 1)) AS member_shard",
+        "true AS is_guest",
         "coin_id",
         "shape",
         "home",
+        f"filter(visits, cell -> cell div {cells} = district) AS visits",
     )
-    members = routed.withColumnRenamed("home", "cell").join(tilings, "cell").selectExpr(
-        "cell",
+    members = routed.withColumn("district", F.expr(f"home div {cells}")).join(tilings, "district").selectExpr(
+        "district",
         "explode(sequence(0, guest_shards - 1)) AS guest_shard",
         "pmod(xxhash64(coin_id), member_shards) AS member_shard",
-        "coin_id",
-        "shape",
-        "visits",
+        "false AS is_guest",
+        *routed.columns,
     )
 
     def apply(tile: pa.Table) -> pa.Table:
-        return compare(tile.filter(tile["home"].is_valid()), tile.filter(tile["home"].is_null()))
+        is_guest = tile["is_guest"].to_numpy()
+        return compare(tile.filter(is_guest), tile.filter(~is_guest))
 
-    tiles = guests.unionByName(members, allowMissingColumns=True).groupBy("cell", "guest_shard", "member_shard")
-    return tiles.applyInArrow(apply, schema)
+    return guests.unionByName(members).groupBy("district", "guest_shard", "member_shard").applyInArrow(apply, schema)

@@ -1,11 +1,10 @@
 """Coins that move alike: exact groups of highly correlated coins, and each coin's closest peers."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +19,14 @@ _TRIAL_COINS = 512
 _CANDIDATES = "coin_id string, similar_coin_id string, correlation double"
 
 
-def _stays_away(members: pa.Table, homes: np.ndarray) -> np.ndarray:
-    """For each of the sorted cells ``homes`` and each member, whether the member does not visit it."""
-    visits = members["visits"].combine_chunks()
-    member, cell = pc.list_parent_indices(visits).to_numpy(), pc.list_flatten(visits).to_numpy()
+def _stays_away(visits: pa.ListArray, homes: np.ndarray) -> np.ndarray:
+    """For each of the cells ``homes`` and each list of ``visits``, whether the cell is not on the list."""
+    homes, row = np.unique(homes, return_inverse=True)
+    member, cell = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
     asked = np.isin(cell, homes)
-    absent = np.ones((len(homes), len(members)), bool)
+    absent = np.ones((len(homes), len(visits)), bool)
     absent[np.searchsorted(homes, cell[asked]), member[asked]] = False
-    return absent
+    return absent[row]
 
 
 def _links_in_tile(guests: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
@@ -36,37 +35,34 @@ def _links_in_tile(guests: pa.Table, members: pa.Table, threshold: float) -> pa.
     A guest counts each of its links. A member counts one only if it does not visit the guest's home,
     where it would find that link itself. Members are numbered first, then guests.
     """
-    guest_shapes, member_shapes = shape_matrix(guests), shape_matrix(members)
-    homes, guest_home = np.unique(guests["home"].to_numpy(), return_inverse=True)
-    stays_away = _stays_away(members, homes)
+    guest_homes, member_visits = guests["home"].to_numpy(), members["visits"].combine_chunks()
     size = len(members) + len(guests)
     root, links = np.arange(size), np.zeros(size, np.int64)
-    for block in cells.blocks(len(guests)):
-        linked = guest_shapes[block] @ member_shapes.T >= threshold
-        active = np.flatnonzero(linked.any(axis=1))
-        linked, guest = linked[active], len(members) + block.start + active
+    for visitors, residents, correlations in cells.meetings(guests, members):
+        linked = correlations >= threshold
+        active = linked.any(axis=1)
+        linked, guest = linked[active], len(members) + visitors[active]
+        stays_away = _stays_away(member_visits.take(residents), guest_homes[visitors[active]])
         links[guest] += linked.sum(axis=1)
-        links[: len(members)] += (linked & stays_away[guest_home[block][active]]).sum(axis=0)
+        links[residents] += (linked & stays_away).sum(axis=0)
         # After each guest's first link, few links of a dense group still join anything new.
-        unite(root, guest, linked.argmax(axis=1))
-        row, member = np.divmod(np.flatnonzero(linked & (root[guest, None] != root[: len(members)])), len(members))
-        unite(root, guest[row], member)
+        unite(root, guest, residents[linked.argmax(axis=1)])
+        row, column = np.nonzero(linked & (root[guest, None] != root[residents]))
+        unite(root, guest[row], residents[column])
 
     coin_ids = pa.chunked_array([*members["coin_id"].chunks, *guests["coin_id"].chunks], pa.string())
     result = pa.table({"coin_id": coin_ids, "root_id": coin_ids.take(root), "links": links})
     return result.filter((links > 0) | (root != np.arange(size)))
 
 
-def comoving_groups(
-    prices: DataFrame, threshold: float = 0.95, coins_per_cell: int = cells.COINS_PER_CELL
-) -> DataFrame:
+def comoving_groups(prices: DataFrame, threshold: float = 0.95, grid: cells.Grid = cells.Grid()) -> DataFrame:
     """Groups connected by correlations of at least ``threshold``. No link is missed.
 
     Linked shapes lie within a fixed distance. If they have different homes, one of them is within
     half that distance of the plane between the two centres, and so it visits the other's home.
     """
     shapes = return_shapes(prices)
-    centres = cells.fit_centres(shapes, coins_per_cell)
+    centres = cells.fit_centres(shapes, grid.coins_per_cell)
     half_distance = math.sqrt(2 - 2 * threshold) / 2
 
     def across_near_borders(closeness: np.ndarray, home: np.ndarray) -> np.ndarray:
@@ -79,7 +75,7 @@ def comoving_groups(
             cells.route(shapes, centres, across_near_borders),
             lambda guests, members: _links_in_tile(guests, members, threshold),
             "coin_id string, root_id string, links bigint",
-            coins_per_cell,
+            grid,
         )
     )
     components = connected_components(found.selectExpr("coin_id AS a", "root_id AS b"))
@@ -94,23 +90,23 @@ def comoving_groups(
     return with_group_totals(members, ["component"], "coin_id", **totals).select("coin_id", *totals, "link_count")
 
 
-def _closest_in_tile(guests: pa.Table, members: pa.Table, peers: int) -> pa.Table:
-    """Each guest's closest members. One more than ``peers`` are kept, as the guest may be among them."""
-    guest_shapes, member_shapes = shape_matrix(guests), shape_matrix(members)
-    kept = min(peers + 1, len(members))
-    best, correlations = np.empty((len(guests), kept), np.int64), np.empty((len(guests), kept))
-    for block in cells.blocks(len(guests)):
-        products = guest_shapes[block] @ member_shapes.T
-        rows = np.arange(len(products))
-        for place in range(kept):
-            best[block, place] = leader = products.argmax(axis=1)
-            correlations[block, place] = products[rows, leader]
+def _closest(guests: pa.Table, members: pa.Table, meetings: Iterable[cells.Meeting], peers: int) -> pa.Table:
+    """The closest members that each guest meets. One more than ``peers`` are kept, as it may be among them."""
+    best, correlations = np.zeros((len(guests), peers + 1), np.int64), np.full((len(guests), peers + 1), -np.inf)
+    for visitors, residents, products in meetings:
+        while len(visitors):
+            leader, weakest = products.argmax(axis=1), correlations[visitors].argmin(axis=1)
+            gains = products[np.arange(len(visitors)), leader] > correlations[visitors, weakest]
+            visitors, products, leader, weakest = visitors[gains], products[gains], leader[gains], weakest[gains]
+            rows = np.arange(len(visitors))
+            best[visitors, weakest], correlations[visitors, weakest] = residents[leader], products[rows, leader]
             products[rows, leader] = -np.inf
+    met = np.isfinite(correlations)
     return pa.table(
         {
-            "coin_id": guests["coin_id"].take(np.arange(len(guests)).repeat(kept)),
-            "similar_coin_id": members["coin_id"].take(best.ravel()),
-            "correlation": correlations.ravel().clip(-1, 1),
+            "coin_id": guests["coin_id"].take(met.nonzero()[0]),
+            "similar_coin_id": members["coin_id"].take(best[met]),
+            "correlation": correlations[met].clip(-1, 1),
         }
     )
 
@@ -135,7 +131,8 @@ def _plan_visits(shapes: DataFrame, centres: np.ndarray, peers: int, recall: flo
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest_in_tile(trial, pa.Table.from_batches([batch]), peers).to_batches()
+            everyone = np.arange(len(trial)), np.arange(len(batch)), shape_matrix(trial) @ shape_matrix(batch).T
+            yield from _closest(trial, pa.Table.from_batches([batch]), [everyone], peers).to_batches()
 
     true_peers = _best_candidates(shapes.mapInArrow(search, _CANDIDATES), peers)
     peer_homes = homed.selectExpr("coin_id AS similar_coin_id", "home").join(true_peers, "similar_coin_id")
@@ -154,20 +151,18 @@ def _plan_visits(shapes: DataFrame, centres: np.ndarray, peers: int, recall: flo
     return nearest_cells
 
 
-def similar_coins(
-    prices: DataFrame, peers: int = 5, recall: float = 0.95, coins_per_cell: int = cells.COINS_PER_CELL
-) -> DataFrame:
+def similar_coins(prices: DataFrame, peers: int = 5, recall: float = 0.95, grid: cells.Grid = cells.Grid()) -> DataFrame:
     """The most correlated ``peers`` of each currently traded coin, approximately.
 
     Each coin searches its nearest cells, enough of them to find about ``recall`` of its true peers.
     """
     shapes = return_shapes(prices)
-    centres = cells.fit_centres(shapes, coins_per_cell)
+    centres = cells.fit_centres(shapes, grid.coins_per_cell)
     choose = _plan_visits(shapes, centres, peers, recall) if len(centres) > 1 else None
     candidates = cells.compare_in_tiles(
         cells.route(shapes, centres, choose),
-        lambda guests, members: _closest_in_tile(guests, members, peers),
+        lambda guests, members: _closest(guests, members, cells.meetings(guests, members), peers),
         _CANDIDATES,
-        coins_per_cell,
+        grid,
     )
     return _best_candidates(candidates, peers)

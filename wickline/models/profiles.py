@@ -1,9 +1,15 @@
 """Sorting coins by how their prices behave: into risk profiles, and into known categories."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickline.functions.statistics import LARGEST_MOVE, annualised_pct, deviation
 from wickline.operators import series
@@ -18,8 +24,8 @@ _MIN_CLOSES = 30
 _MARKET_WEIGHT = 3
 # How far log volatility typically varies among the coins of one category.
 _VOLATILITY_SPREAD = 0.3
-# A category needs one in this many labelled coins to be learned, which bounds the size of the model.
-_RAREST_CATEGORY = 200
+_PER_BLOCK = 1000
+_SUGGESTIONS = pa.schema({"coin_id": "string", "label": "string", "category": "string", "merit": "float64"})
 # Other traits are numbered by their day, which is never this low.
 _VOLATILITY_TRAIT = -(2**31)
 
@@ -83,46 +89,77 @@ def _traits(prices: DataFrame, coins: DataFrame) -> DataFrame:
     )
 
 
-def _category_patterns(traits: DataFrame) -> DataFrame:
-    """The sum and count of each trait in each category that can be suggested, beside the market's mean."""
-    sums = materialize(
-        traits.groupBy("trait", F.col("label").alias("category")).agg(
-            F.sum("value").alias("total"), F.count("*").alias("coins")
-        )
-    )
-    market = sums.groupBy("trait").agg(
-        F.expr("sum(total) / sum(coins) AS market"), F.expr("sum(nvl2(category, coins, 0)) AS labelled")
-    )
-    # No more categories than this can have enough coins, whichever coin is left out.
-    commonest = (
-        sums.where(f"trait = {_VOLATILITY_TRAIT} AND category IS NOT NULL")
-        .orderBy(F.desc("coins"), F.desc("category"))
-        .limit(_RAREST_CATEGORY + 1)
+def _trait_matrices(rows: pa.Table, traits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums and counts of the rows' ``traits``, with a column for each of the given ones."""
+    lists = rows["traits"].combine_chunks()
+    trait, total, count = (field.to_numpy() for field in lists.flatten().flatten())
+    known, matrices = np.isin(trait, traits), np.zeros((2, len(rows), len(traits)))
+    row, column = lists.value_parent_indices().to_numpy()[known], np.searchsorted(traits, trait[known])
+    matrices[:, row, column] = total[known], count[known]
+    return matrices[0], matrices[1]
+
+
+def _best_in_blocks(coins: pa.Table, categories: pa.Table) -> pa.Table:
+    """The likeliest of some categories for each of some coins. A category of the coin alone has no merit."""
+    if not len(coins) or not len(categories):
+        return _SUGGESTIONS.empty_table()
+    categories = categories.sort_by([("category", "descending")])
+    traits = np.unique(pc.struct_field(pc.list_flatten(coins["traits"]), "trait"))
+    (values, has), (totals, counts) = _trait_matrices(coins, traits), _trait_matrices(categories, traits)
+    expected = totals / (counts + _MARKET_WEIGHT)
+    # The first trait is the volatility, so its count is the category's number of coins.
+    merits = values @ expected.T - has @ (expected**2).T / 2 + np.log(counts[:, 0])
+
+    own = pc.index_in(coins["label"], categories["category"].combine_chunks()).fill_null(-1).to_numpy()
+    member = np.flatnonzero(own >= 0)
+    own, values, has = own[member], values[member], has[member]
+    expected, peers = (totals[own] - values) / (counts[own] - has + _MARKET_WEIGHT), counts[own, 0] - 1
+    prior = np.log(peers, out=np.full(len(peers), -np.inf), where=peers > 0)
+    merits[member, own] = (values * expected - has * expected**2 / 2).sum(axis=1) + prior
+
+    best, merit = categories["category"].take(merits.argmax(axis=1)), np.ma.masked_invalid(merits.max(axis=1))
+    return pa.table([coins["coin_id"], coins["label"], best, pa.array(merit)], schema=_SUGGESTIONS)
+
+
+def _in_blocks(rows: DataFrame, key: str, own: str, other: str, blocks: dict[str, int]) -> GroupedData:
+    """Hash the rows into their ``own`` blocks, and group a copy of each block with every ``other`` block."""
+    return (
+        rows.withColumn(own, F.pmod(F.hash(key), blocks[own]))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        .groupBy(*blocks)
     )
-    return sums.join(commonest.select("category"), "category", "left_semi").join(market, "trait")
 
 
-def category_prediction(prices: DataFrame, coins: DataFrame) -> DataFrame:
+def category_prediction(prices: DataFrame, coins: DataFrame, per_block: int = _PER_BLOCK) -> DataFrame:
     """Suggest the category whose mean traits explain the coin's best, by Gaussian naive Bayes.
 
     The model is only sums and counts, so a coin's own part is subtracted from them before it is
-    scored: every coin gets a model that never saw its label, at the price of a single fit.
+    scored: every coin gets a model that never saw its label, at the price of a single fit. Every
+    category takes part, however rare. A task scores ``per_block`` coins against as many categories.
     """
-    value, market, own = F.col("value"), F.col("market"), F.col("label").eqNullSafe(F.col("category")).cast("int")
-    peers_total, peers = F.col("total") - value * own, F.col("coins") - own
-    expected = (peers_total + market * _MARKET_WEIGHT) / (peers + _MARKET_WEIGHT)
-    traits = _traits(prices, coins)
-    # At most one row per calendar day and learnable category, which bounds the broadcast.
-    scores = (
-        traits.join(F.broadcast(_category_patterns(traits)), "trait", "left")
-        .groupBy("coin_id", "label", "category")
-        .agg(
-            F.sum(((value - market) ** 2 - (value - expected) ** 2) / 2).alias("evidence"),
-            F.max(peers).alias("peers"),
-            F.max(F.col("labelled") - F.isnotnull("label").cast("int")).alias("others"),
-        )
+    traits = materialize(_traits(prices, coins))
+    # One row per calendar day, which bounds the broadcast.
+    market = F.broadcast(traits.groupBy("trait").agg(F.avg("value").alias("market")))
+    beside_market = traits.join(market, "trait").withColumn("total", F.expr("value - market"))
+    listed = F.expr("collect_list(struct(trait, total, count)) AS traits")
+    profiles = beside_market.withColumn("count", F.lit(1)).groupBy("coin_id", "label").agg(listed)
+    patterns = materialize(
+        beside_market.where("label IS NOT NULL")
+        .groupBy("label", "trait")
+        .agg(F.sum("total").alias("total"), F.count("*").alias("count"))
+        .groupBy(F.col("label").alias("category"))
+        .agg(listed)
+    )
+
+    scored = traits.where(F.col("trait") == _VOLATILITY_TRAIT)
+    counts = {"coin_block": scored.count(), "category_block": patterns.count()}
+    if not counts["category_block"]:
+        return scored.selectExpr("coin_id", "label", "string(NULL) AS predicted_label")
+    blocks = {name: math.ceil(count / per_block) for name, count in counts.items()}
+    return (
+        _in_blocks(profiles, "coin_id", "coin_block", "category_block", blocks)
+        .cogroup(_in_blocks(patterns, "category", "category_block", "coin_block", blocks))
+        .applyInArrow(_best_in_blocks, from_arrow_schema(_SUGGESTIONS))
+        .groupBy("coin_id", "label")
+        .agg(F.expr("max_by(category, nvl2(merit, struct(merit, category), NULL)) AS predicted_label"))
     )
-    # Without any learnable category, the likelihoods are null and the commonest category wins.
-    likelihood = F.when(F.col("peers") * _RAREST_CATEGORY >= F.col("others"), F.col("evidence") + F.log("peers"))
-    merit = F.when(F.col("peers") > 0, F.struct(likelihood, "peers", "category"))
-    return scores.groupBy("coin_id", "label").agg(F.max_by("category", merit).alias("predicted_label"))

@@ -21,8 +21,10 @@ _PRIOR_VARIANCES = np.array([4.0, 1.0, 1.0])
 # The priors count as this many days of each regime, and as regimes that last about a month.
 _PRIOR_DAYS = 20
 _PRIOR_TRANSITIONS = 0.5 + 30 * np.eye(len(REGIMES))
+# The size of an ordinary day's move before any data, and the least that any data can make it.
+_PRIOR_MOVE_PCT = 1.0
+_LEAST_MOVE_PCT = 0.01
 
-_MIN_DAYS = 30
 _MAX_ITERATIONS = 100
 _SETTLED = 1e-3
 
@@ -55,13 +57,9 @@ def _smooth(likelihood: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray,
 
 
 def _regime_probabilities(returns: np.ndarray) -> np.ndarray:
-    """Baum-Welch with Gaussian states, each estimate drawn towards its prior.
-
-    A market with too few different days to learn from counts as calm throughout.
-    """
-    if len(np.unique(returns)) < _MIN_DAYS:
-        return np.eye(len(REGIMES))[[REGIMES.index("calm")] * len(returns)]
-    observed = returns[:, None] / (np.median(np.abs(returns)) / MEDIAN_NORMAL_STEP + 1e-6)
+    """Baum-Welch with Gaussian states. Each estimate is drawn towards its prior, which carries a short history."""
+    usual_move = np.median(np.append(np.abs(returns), [_PRIOR_MOVE_PCT] * _PRIOR_DAYS))
+    observed = returns[:, None] / (max(usual_move, _LEAST_MOVE_PCT) / MEDIAN_NORMAL_STEP)
     means, variances, steps, states = _PRIOR_MEANS, _PRIOR_VARIANCES, 0, 0
     for _ in range(_MAX_ITERATIONS):
         fit = -((observed - means) ** 2 / variances + np.log(variances)) / 2

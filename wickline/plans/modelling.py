@@ -64,9 +64,9 @@ def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.category_prediction(*read_tables(spark, data_dir, DAILY_PRICES, COINS))
 
 
-def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_tick_detection(spark: SparkSession, data_dir: str, reach: int = 5) -> DataFrame:
     """Learn each coin's normal intraday steps and flag the candles that are errors of the source."""
-    return bad_ticks.bad_tick_detection(*read_tables(spark, data_dir, CANDLES, MARKET_POINTS))
+    return bad_ticks.bad_tick_detection(*read_tables(spark, data_dir, CANDLES, MARKET_POINTS), reach=reach)
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
