@@ -43,3 +43,7 @@ def test_refetch_plan_reaches_back_to_the_oldest_gap_that_can_be_mended(spark):
     coins = frame(spark, COINS, [(coin_id, "", "") for coin_id in [*closes, "new"]])
     plan = audits.refetch_plan(prices, coins, max_days=5)
     assert sorted(rows_of(plan)) == [("long-gap", 2, 5), ("new", 5, 5), ("stale", 2, 2)]
+
+    two_days_later = audits.refetch_plan(prices, coins, max_days=5, as_of=date(2024, 1, 11))
+    expected = [("long-gap", 3, 4), ("new", 5, 5), ("old-gap", 2, 2), ("stale", 4, 4), ("whole", 2, 2)]
+    assert sorted(rows_of(two_days_later)) == expected

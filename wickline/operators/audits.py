@@ -1,6 +1,8 @@
 """Checks of stored prices that look past the table's constraints."""
 
-from pyspark.sql import DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators import feeds, series
@@ -28,15 +30,15 @@ def price_quality_audit(prices: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(prices: DataFrame) -> DataFrame:
+def coverage_gaps(prices: DataFrame, until: Column | None = None) -> DataFrame:
     """One row per run of days on which a coin has no price row.
 
-    A coin is expected daily from its own first date to the latest date of the whole table.
+    A coin is expected daily from its own first date ``until`` a date, by default the whole table's latest.
     """
     day_before_next = F.date_sub(F.lead("price_date").over(series.by_date()), 1)
     return (
         prices.withColumn("closed_on", day_before_next)
-        .withColumn("gap_end", F.coalesce("closed_on", series.latest_date(prices)))
+        .withColumn("gap_end", F.coalesce("closed_on", series.latest_date(prices) if until is None else until))
         .where("gap_end > price_date")
         .selectExpr(
             "coin_id",
@@ -48,17 +50,21 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
     )
 
 
-def refetch_plan(prices: DataFrame, coins: DataFrame, max_days: int = 365) -> DataFrame:
+def refetch_plan(
+    prices: DataFrame, coins: DataFrame, max_days: int = 365, as_of: datetime.date | str | None = None
+) -> DataFrame:
     """For each tracked coin with missing days, how far back a fetch must reach to bring them.
 
-    The source serves only the last ``max_days`` days, counted here up to the table's latest date. Gaps
-    before that cannot be mended and are left out. A coin without prices needs all of those days.
+    A request counts back from the date of its run, ``as_of``, which by default is the day after the table's
+    latest date. The source serves the ``max_days`` days before it; older gaps cannot be mended and are
+    left out. A coin without prices needs all of those days.
     """
-    latest = series.latest_date(prices)
+    latest = series.latest_date(prices) if as_of is None else F.date_sub(F.lit(as_of).cast("date"), 1)
     mendable = (
-        coverage_gaps(prices)
+        coverage_gaps(prices, until=latest)
         .join(coins, "coin_id")
         .withColumn("gap_start", F.greatest("gap_start", F.date_sub(latest, max_days - 1)))
+        .withColumn("gap_end", F.least("gap_end", latest))
         .where("gap_start <= gap_end")
         .select(
             "coin_id",

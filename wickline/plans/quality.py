@@ -71,6 +71,6 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.constraint_audit(*read_tables(spark, data_dir, *STORED_TABLES))
 
 
-def refetch_plan(spark: SparkSession, data_dir: str, max_days: int = 365) -> DataFrame:
-    """Tell the next loader run which coins to fetch, and how many days back, to fill their gaps."""
-    return audits.refetch_plan(*read_tables(spark, data_dir, DAILY_PRICES, COINS), max_days)
+def refetch_plan(spark: SparkSession, data_dir: str, max_days: int = 365, as_of: str | None = None) -> DataFrame:
+    """Tell a loader run on the date ``as_of`` which coins to fetch, and how many days back, to fill their gaps."""
+    return audits.refetch_plan(*read_tables(spark, data_dir, DAILY_PRICES, COINS), max_days, as_of)
