@@ -23,7 +23,15 @@ from wickline.catalog import QUERIES
 from wickline.schemas import DAILY_PRICES, Table
 from wickline.sources.files import Folder
 
-ALL_TABLES = [value for value in vars(schemas).values() if isinstance(value, Table)]
+ALL_TABLES = [
+    *schemas.STORED_TABLES,
+    schemas.COIN_RECORDS,
+    schemas.EVENT_RECORDS,
+    schemas.PRICE_RECORDS,
+    schemas.PAYLOADS,
+    schemas.CANDLES,
+    schemas.MARKET_POINTS,
+]
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -65,6 +73,10 @@ def read_rows(data_dir: str, table: Table) -> list[SimpleNamespace]:
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()]
 
 
+def rows_on_disk(folder: Path | str) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def price_rows(closes: dict[str, Iterable], first_day: date = date(2024, 1, 1)) -> list[dict]:
     """Each coin's closes as price rows on consecutive days."""
     rows = [
