@@ -24,6 +24,19 @@ def test_a_query_takes_parameters_and_saves_its_result(run, odd_dir, tmp_path):
     assert sorted(pq.read_table(tmp_path / "result")["coin_id"].to_pylist()) == ["single", "twin"]
 
 
+@pytest.mark.parametrize(
+    ("query", "parameter", "column"),
+    [
+        ("moving_averages", "spans=[3]", "ma_3day"),
+        ("week_over_week", "rows_back=14", "price_14days_ago"),
+        ("event_window", "days=5", "price_5d_after"),
+    ],
+)
+def test_the_spans_of_the_analyses_can_be_set(run, odd_dir, capsys, query, parameter, column):
+    run("run", query, parameter, "--data", odd_dir)
+    assert column in capsys.readouterr().out
+
+
 def test_an_unknown_parameter_is_refused(run, odd_dir, capsys):
     with pytest.raises(SystemExit):
         run("run", "event_window", "coin=twin", "--data", odd_dir)

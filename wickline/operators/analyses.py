@@ -2,7 +2,8 @@
 
 Returns and peaks are always taken within one coin. Coins that share a name are then pooled by a
 partial aggregate, so a name held by many coins costs no more than any other. The coin table grows
-with the data, so Spark decides from its size whether to broadcast it.
+with the data, so Spark decides from its size whether to broadcast it. Every sort ends on a unique
+column, because tied rows would all go to one task.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,7 @@ def _named(rows: DataFrame, coins: DataFrame) -> DataFrame:
 
 def coin_catalog(coins: DataFrame) -> DataFrame:
     """All coins, with or without prices, by name."""
-    return coins.select("coin_id", "name", "symbol", "category").orderBy("name")
+    return coins.select("coin_id", "name", "symbol", "category").orderBy("name", "coin_id")
 
 
 def data_coverage(prices: DataFrame, coins: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def data_coverage(prices: DataFrame, coins: DataFrame) -> DataFrame:
             F.min("first").alias("earliest_date"),
             F.max("last").alias("latest_date"),
         )
-        .orderBy(F.desc("days_of_data"))
+        .orderBy(F.desc("days_of_data"), "name")
     )
 
 
@@ -54,8 +55,8 @@ def latest_snapshot(prices: DataFrame, coins: DataFrame) -> DataFrame:
     return (
         prices.where(F.col("price_date") == series.latest_date(prices))
         .join(coins, "coin_id")
+        .orderBy(F.desc_nulls_first("close_price"), "coin_id")
         .select("name", "symbol", "price_date", "close_price")
-        .orderBy(F.desc_nulls_first("close_price"))
     )
 
 
@@ -78,7 +79,7 @@ def price_summary(prices: DataFrame, coins: DataFrame) -> DataFrame:
             F.max("highest").cast(AMOUNT).alias("highest_price"),
             F.min("lowest").cast(AMOUNT).alias("lowest_price"),
         )
-        .orderBy(F.desc_nulls_first("avg_price"))
+        .orderBy(F.desc_nulls_first("avg_price"), "name")
     )
 
 
@@ -92,7 +93,7 @@ def best_worst_day(prices: DataFrame, coins: DataFrame) -> DataFrame:
             F.min("daily_return_pct").alias("worst_day_pct"),
         )
         .where("best_day_pct IS NOT NULL")
-        .orderBy(F.desc("best_day_pct"))
+        .orderBy(F.desc("best_day_pct"), "name")
     )
 
 
@@ -110,7 +111,7 @@ def up_down_days(prices: DataFrame, coins: DataFrame) -> DataFrame:
             F.expr("count_if(price_change < 0) AS negative_days"),
             rising_share.cast("decimal(4,1)").alias("positive_day_pct"),
         )
-        .orderBy(F.desc("positive_day_pct"))
+        .orderBy(F.desc("positive_day_pct"), "name")
     )
 
 
@@ -124,7 +125,7 @@ def large_drop_days(prices: DataFrame, coins: DataFrame, threshold_pct: float =
         _named(drops, coins)
         .groupBy("name")
         .agg(F.count("*").alias("days_dropped_5pct_or_more"))
-        .orderBy(F.desc("days_dropped_5pct_or_more"))
+        .orderBy(F.desc("days_dropped_5pct_or_more"), "name")
     )
 
 
@@ -171,7 +172,7 @@ def volatility(prices: DataFrame, coins: DataFrame, periods: int = DAYS_PER_YEAR
             F.round(daily * 100, 4).alias("daily_volatility_pct"),
             F.round(annualised_pct(daily, periods), 2).alias("annualised_volatility_pct"),
         )
-        .orderBy(F.desc_nulls_first("annualised_volatility_pct"))
+        .orderBy(F.desc_nulls_first("annualised_volatility_pct"), "name")
     )
 
 
@@ -183,7 +184,7 @@ def sharpe_ratio(prices: DataFrame, coins: DataFrame, periods: int = DAYS_PER_YE
     return (
         _return_moments(prices, coins)
         .select("name", sharpe(F.col("mean"), F.col("deviation"), periods).alias("sharpe_ratio"))
-        .orderBy(F.desc_nulls_first("sharpe_ratio"))
+        .orderBy(F.desc_nulls_first("sharpe_ratio"), "name")
     )
 
 
@@ -196,7 +197,7 @@ def max_drawdown(prices: DataFrame, coins: DataFrame) -> DataFrame:
         _named(series.with_drawdown(prices), coins)
         .groupBy("name")
         .agg(F.min("drawdown_pct").alias("max_drawdown_pct"))
-        .orderBy(F.asc_nulls_last("max_drawdown_pct"))
+        .orderBy(F.asc_nulls_last("max_drawdown_pct"), "name")
     )
 
 

@@ -1,11 +1,13 @@
 """The fifteen standing analyses, one by one and as a written report."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.numbers import LARGE_DROP_PCT
-from wickline.operators import analyses, events, series
+from wickline.functions.statistics import DAYS_PER_YEAR
+from wickline.operators import analyses, events, reports, series
 from wickline.schemas import BENCHMARK_COIN, COINS, DAILY_PRICES, MARKET_EVENTS
 from wickline.session import cached
 from wickline.sources.tables import open_output, read_table, read_tables
@@ -52,14 +54,14 @@ def monthly_avg_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.monthly_avg_return(*read_tables(spark, data_dir, DAILY_PRICES, COINS))
 
 
-def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility(spark: SparkSession, data_dir: str, periods: int = DAYS_PER_YEAR) -> DataFrame:
     """Rank coin names by daily and annualised volatility."""
-    return analyses.volatility(*read_tables(spark, data_dir, DAILY_PRICES, COINS))
+    return analyses.volatility(*read_tables(spark, data_dir, DAILY_PRICES, COINS), periods)
 
 
-def sharpe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharpe_ratio(spark: SparkSession, data_dir: str, periods: int = DAYS_PER_YEAR) -> DataFrame:
     """Rank coin names by annualised return per unit of risk."""
-    return analyses.sharpe_ratio(*read_tables(spark, data_dir, DAILY_PRICES, COINS))
+    return analyses.sharpe_ratio(*read_tables(spark, data_dir, DAILY_PRICES, COINS), periods)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +69,21 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.max_drawdown(*read_tables(spark, data_dir, DAILY_PRICES, COINS))
 
 
-def moving_averages(spark: SparkSession, data_dir: str, coin_id: str | None = None) -> DataFrame:
+def moving_averages(
+    spark: SparkSession, data_dir: str, coin_id: str | None = None, spans: Sequence[int] = (7, 30)
+) -> DataFrame:
     """Give the 7-row and 30-row mean close of one coin or, by default, of every coin."""
-    return analyses.moving_averages(series.only_coins(read_table(spark, data_dir, DAILY_PRICES), coin_id))
+    return analyses.moving_averages(series.only_coins(read_table(spark, data_dir, DAILY_PRICES), coin_id), spans)
 
 
-def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_over_week(spark: SparkSession, data_dir: str, rows_back: int = 7) -> DataFrame:
     """Compare every close with the coin's close seven rows earlier."""
-    return analyses.week_over_week(*read_tables(spark, data_dir, DAILY_PRICES, COINS))
+    return analyses.week_over_week(*read_tables(spark, data_dir, DAILY_PRICES, COINS), rows_back)
 
 
-def event_window(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK_COIN) -> DataFrame:
+def event_window(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK_COIN, days: int = 30) -> DataFrame:
     """Show the benchmark coin's close 30 days before, on and 30 days after each event."""
-    return events.event_window(*read_tables(spark, data_dir, MARKET_EVENTS, DAILY_PRICES), benchmark)
+    return events.event_window(*read_tables(spark, data_dir, MARKET_EVENTS, DAILY_PRICES), benchmark, days)
 
 
 def event_day_move(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK_COIN) -> DataFrame:
@@ -93,23 +97,7 @@ def analysis_report(
     """Write all fifteen analyses of one state of the tables in one commit; return their row counts."""
     stored_prices, coins, calendar = read_tables(spark, data_dir, DAILY_PRICES, COINS, MARKET_EVENTS)
     with cached(series.closes_by_coin(stored_prices)) as prices:
-        results = {
-            "coin_catalog": analyses.coin_catalog(coins),
-            "data_coverage": analyses.data_coverage(prices, coins),
-            "latest_snapshot": analyses.latest_snapshot(prices, coins),
-            "price_summary": analyses.price_summary(prices, coins),
-            "best_worst_day": analyses.best_worst_day(prices, coins),
-            "up_down_days": analyses.up_down_days(prices, coins),
-            "large_drop_days": analyses.large_drop_days(prices, coins),
-            "monthly_avg_return": analyses.monthly_avg_return(prices, coins),
-            "volatility": analyses.volatility(prices, coins),
-            "sharpe_ratio": analyses.sharpe_ratio(prices, coins),
-            "max_drawdown": analyses.max_drawdown(prices, coins),
-            "moving_averages": analyses.moving_averages(prices),
-            "week_over_week": analyses.week_over_week(prices, coins),
-            "event_window": events.event_window(calendar, prices, benchmark),
-            "event_day_move": events.event_day_move(calendar, prices, benchmark),
-        }
+        results = reports.all_analyses(prices, coins, calendar, benchmark)
         written = open_output(spark, output_dir).commit(*map(replace, results, results.values()))
     counts = [
         rows.selectExpr(f"'{name}' AS analysis", f"{ordinal} AS ordinal", "count(*) AS row_count")

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators import dashboard, series
+from wickline.operators import dashboard, reports, series
 from wickline.schemas import COINS, DAILY_PRICES, MARKET_EVENTS
 from wickline.session import cached
 from wickline.sources.tables import open_output, read_table, read_tables
@@ -26,7 +26,7 @@ def _enriched(spark: SparkSession, data_dir: str, coin_ids: str | Sequence[str]
 
 def enriched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each coin's name and symbol to its closes, in date order."""
-    return _enriched(spark, data_dir).orderBy("price_date")
+    return _enriched(spark, data_dir).orderBy("price_date", "coin_id")
 
 
 def latest_price_change(
@@ -54,13 +54,9 @@ def event_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all four datasets of one state of the tables in one commit; return their extents."""
     prices, coins, events = read_tables(spark, data_dir, DAILY_PRICES, COINS, MARKET_EVENTS)
-    with cached(dashboard.enrich(series.closes_by_coin(prices), coins)) as enriched:
-        written = open_output(spark, output_dir).commit(
-            replace("latest_price_change", dashboard.latest_price_change(enriched)),
-            replace("price_history", dashboard.price_history(enriched)),
-            replace("moving_average_panel", dashboard.moving_average_panel(enriched)),
-            replace("event_listing", dashboard.event_listing(events)),
-        )
+    with cached(series.closes_by_coin(prices)) as closes:
+        datasets = reports.dashboard_datasets(closes, coins, events)
+        written = open_output(spark, output_dir).commit(*map(replace, datasets, datasets.values()))
     extents = [
         rows.selectExpr(
             f"'{name}' AS dataset",
