@@ -5,11 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, price_rows, settings, write_tables
 from wickline import session
 from wickline.catalog import QUERIES
 from wickline.operators import trends
-from wickline.schemas import DAILY_PRICES
+from wickline.schemas import COINS, DAILY_PRICES
 from wickline.sources import lookup
 from wickline.sources.database import Database
 from wickline.sources.tables import read_table
@@ -47,6 +47,7 @@ def shuffles(plan: str) -> int:
         "tail_risk",
         "robust_volatility",
         "decode_ohlc",
+        "decode_market_chart",
     ],
 )
 def test_one_shuffle_is_enough(plan_of, name):
@@ -83,11 +84,21 @@ def test_ranges_and_pairs_need_no_cross_join(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))
 
 
-@pytest.mark.parametrize(("name", "parses"), [("decode_ohlc", 1), ("loader_run_summary", 2)])
+@pytest.mark.parametrize(
+    ("name", "parses"), [("decode_ohlc", 1), ("decode_market_chart", 1), ("loader_run_summary", 2)]
+)
 def test_each_kind_of_body_is_parsed_once(plan_of, name, parses):
     assert plan_of(name).count("from_json") == parses
 
 
+@pytest.mark.parametrize("name", ["enriched_prices", "coin_catalog", "latest_snapshot"])
+def test_rows_tied_in_a_sort_spread_over_several_tasks(spark, tmp_path, name):
+    closes = {f"coin-{number}": [1] for number in range(100)}
+    tied = write_tables(tmp_path, {COINS: [(coin, "Same", "S") for coin in closes], DAILY_PRICES: price_rows(closes)})
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert len(set(QUERIES[name](spark, tied).selectExpr("spark_partition_id()").collect())) == 8
+
+
 def test_bucketed_prices_need_no_shuffle(spark, odd_dir, tmp_path, capsys):
     prices = read_table(spark, odd_dir, DAILY_PRICES)
     returns = trends.daily_returns(lookup.bucket_by_coin(prices, "prices_by_coin", str(tmp_path / "buckets"), 4))
