@@ -4,11 +4,22 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.odd_market import LANDED
-from tests.support import Stopped, assert_same_rows, frame, read_rows, rows_of, run_duckdb, stop_at_commit, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    read_rows,
+    rows_of,
+    rows_on_disk,
+    run_duckdb,
+    stop_at_commit,
+    write_tables,
+)
 from wickline import loading
 from wickline.plans import analysis, loads, loads_sql, source_data
 from wickline.schemas import (
@@ -20,7 +31,9 @@ from wickline.schemas import (
     MEASURE_COLUMNS,
     PAYLOADS,
     PRICE_RECORDS,
+    PRICES_BY_BATCH,
     STORED_TABLES,
+    TRACED_PRICES,
 )
 from wickline.sources.warehouse import Warehouse, replace
 
@@ -68,7 +81,7 @@ def test_append_prices(spark, data_dir, output_dir):
         added += rows
 
     assert_same_rows(loads.append_prices(spark, data_dir, output_dir), report)
-    written = Warehouse(spark, output_dir).read(loading.PRICES_BY_BATCH)
+    written = Warehouse(spark, output_dir).read(PRICES_BY_BATCH)
     assert_same_rows(written.where("batch_id IS NOT NULL").drop("price_id"), added)
     assert_ids_continue(spark, data_dir, output_dir)
 
@@ -153,6 +166,45 @@ def test_a_fetch_loads_once_both_responses_have_landed_and_again_after_a_reset(s
     assert load(landed) == expected
 
 
+def test_a_later_load_reads_only_the_bodies_of_unsettled_runs(spark, tmp_path, output_dir, capsys):
+    def fetch(run: int, status: int = 200) -> list[tuple]:
+        return [(run, "a", "ohlc", status, CANDLES, LANDED), (run, "a", "market_chart", 200, MARKET, LANDED)]
+
+    landed = fetch(1) + fetch(2, status=500) + fetch(3)[:1] + fetch(4)[:1]
+    landing = write_tables(tmp_path / "landing", {COINS: [("a", "A", "A")], DAILY_PRICES: [], PAYLOADS: landed})
+    loads.incremental_price_load(spark, landing, output_dir)
+    write_tables(tmp_path / "landing", {PAYLOADS: landed + fetch(4)[1:] + fetch(5)})
+    payloads = spark.read.parquet(f"{landing}/payloads.parquet")
+    loading.pending_responses(Warehouse(spark, output_dir), payloads).explain("formatted")
+    assert "PushedFilters: [In(load_id, [4,5])" in capsys.readouterr().out
+
+    loads.incremental_price_load(spark, landing, output_dir)
+    failures = Warehouse(spark, output_dir).read("failed_fetches").select("load_id", "reason")
+    assert_same_rows(failures, [(2, "http_error"), (3, "missing")])
+
+
+def test_ingestion_repeats_on_its_own_prices_but_refuses_others(spark, odd_dir, tmp_path, output_dir):
+    first = rows_of(loads.ingest_prices(spark, odd_dir, output_dir))
+    assert_same_rows(loads.ingest_prices(spark, odd_dir, output_dir), first)
+    loads.organize_for_lookup(spark, odd_dir, str(tmp_path / "used"))
+    with pytest.raises(ValueError, match="incremental_price_load"):
+        loads.ingest_prices(spark, odd_dir, str(tmp_path / "used"))
+
+
+def test_organizing_keeps_the_origins_and_later_loads_keep_the_layout(spark, sample_dir, output_dir):
+    loads.upsert_prices(spark, sample_dir, output_dir)
+    events = rows_of(loads.load_events(spark, sample_dir, output_dir))
+    loads.organize_for_lookup(spark, output_dir, output_dir)
+    assert_same_rows(loads.load_events(spark, sample_dir, output_dir), events)
+
+    added = loads.incremental_price_load(spark, sample_dir, output_dir).inputFiles()
+    assert added
+    for path in added:
+        rows = pq.read_table(path, partitioning=None).to_pylist()
+        order = [(row["price_date"].isocalendar()[:2], row["coin_id"], row["price_date"]) for row in rows]
+        assert order == sorted(order)
+
+
 def test_a_warehouse_is_built_and_kept_up_from_landed_data_alone(spark, tmp_path, output_dir):
     landing = tmp_path / "landing"
     write_tables(landing, {COIN_RECORDS: [(1, 1, "a", "A", "A")], EVENT_RECORDS: [], PAYLOADS: []})
@@ -163,7 +215,7 @@ def test_a_warehouse_is_built_and_kept_up_from_landed_data_alone(spark, tmp_path
     loads.upsert_prices(spark, str(landing), output_dir)
 
     assert rows_of(analysis.latest_snapshot(spark, output_dir)) == [("A", "A", date(2024, 1, 3), Decimal("12.5"))]
-    origins = Warehouse(spark, output_dir).read(loading.TRACED_PRICES).select("price_id", "load_id")
+    origins = Warehouse(spark, output_dir).read(TRACED_PRICES).select("price_id", "load_id")
     assert_same_rows(origins, [(1, 7), (2, 7), (3, None)])
 
 
@@ -196,14 +248,13 @@ def test_a_stopped_load_changes_nothing_and_a_repeated_one_nothing_more(spark, o
         assert_ids_continue(spark, odd_dir, output_dir)
 
 
-def test_merge_rewrites_only_corrected_months_and_quarantines_bad_records(spark, output_dir):
+def test_merge_writes_only_corrected_rows_and_quarantines_bad_records(spark, output_dir):
     january, february = date(2024, 1, 5), date(2024, 2, 5)
     warehouse = Warehouse(spark, output_dir)
     warehouse.commit(
         replace(COINS, frame(spark, COINS, [("a", "A", "A")])),
         replace(DAILY_PRICES, frame(spark, DAILY_PRICES, [(4, "a", january), (9, "a", february)])),
     )
-    before = warehouse.partitions(DAILY_PRICES)
     records = [
         (1, 1, "a", february, 2.0),
         (2, 1, "a", february, 1e10),
@@ -214,7 +265,7 @@ def test_merge_rewrites_only_corrected_months_and_quarantines_bad_records(spark,
     loading.merge_prices(warehouse, frame(spark, PRICE_RECORDS, records))
 
     assert_same_rows(warehouse.read(DAILY_PRICES).select("price_id", "open_price"), [(4, None), (9, Decimal(2))])
-    assert warehouse.partitions(DAILY_PRICES)["202401"] == before["202401"]
+    assert rows_on_disk(Path(output_dir, DAILY_PRICES.name)) == 3
     quarantined = warehouse.read("quarantined_price_records").select("record_id", "reason")
     assert_same_rows(quarantined, [(2, "overflow"), (3, "unknown_coin"), (4, "missing_key")])
 
@@ -230,3 +281,11 @@ def test_reset_empties_only_the_stored_tables(spark, odd_dir, output_dir):
     assert not [path for table in STORED_TABLES for path in Path(output_dir, table.name).rglob("*.parquet")]
     assert {row[-2:] for row in rows_of(loads.reset_tables(spark, odd_dir, output_dir))} == {(0, 0)}
     assert Warehouse(spark, output_dir).read("notes").count() == 3
+
+
+def test_reset_lists_the_files_of_earlier_runs_as_leftovers(spark, odd_dir, output_dir):
+    loads.load_events(spark, odd_dir, output_dir)
+    earlier = set(Path(output_dir, MARKET_EVENTS.name).rglob("*.parquet"))
+    loads.reset_tables(spark, odd_dir, output_dir)
+    leftovers = Warehouse(spark, output_dir).leftovers()
+    assert {file for folder in leftovers for file in Path(folder).rglob("*.parquet")} == earlier

@@ -1,4 +1,4 @@
-"""The warehouse, published reports, the lookup layout and the relational database."""
+"""The warehouse, published reports and the lookup layout."""
 
 from datetime import date
 from pathlib import Path
@@ -6,16 +6,14 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from tests.support import Stopped, assert_same_rows, price_frame, read_rows, settings, stop_at_commit
+from tests.support import Stopped, assert_same_rows, price_frame, read_rows, rows_of, stop_at_commit
 from wickline.catalog import QUERIES
 from wickline.plans import analysis, dashboard, loads
 from wickline.schemas import COINS, DAILY_PRICES, MARKET_EVENTS
 from wickline.sources import lookup
-from wickline.sources.database import Database
-from wickline.sources.tables import read_table, read_tables
-from wickline.sources.warehouse import Warehouse, append, replace
+from wickline.sources.tables import read_tables
+from wickline.sources.warehouse import Warehouse, amend, append, replace
 
 
 def test_a_failed_write_publishes_none_of_its_commit(spark, output_dir):
@@ -61,6 +59,20 @@ def test_compaction_gathers_scattered_partitions_and_leaves_the_old_folders_over
     assert len(left_over) == 3 and files - left_over == in_use
 
 
+def test_amendments_are_laid_over_older_rows_until_they_are_compacted(spark, output_dir):
+    def closes() -> list:
+        return [row[4] for row in sorted(rows_of(Warehouse(spark, output_dir).read("daily_prices")))]
+
+    warehouse = Warehouse(spark, output_dir)
+    first, second, third = (price_frame(spark, {"a": [close] * 4}) for close in (1, 2, 3))
+    warehouse.commit(amend(DAILY_PRICES, first.where("price_id < 4")))
+    warehouse.commit(amend(DAILY_PRICES, second.where("price_id > 2"), deleted=first.where("price_id = 2")))
+    warehouse.commit(amend(DAILY_PRICES, third.where("price_id = 4")))
+    assert (closes(), warehouse.leftovers()) == ([1, 2, 3], [])
+    warehouse.compact(DAILY_PRICES, max_folders=2)
+    assert (closes(), len(warehouse.leftovers())) == ([1, 2, 3], 3)
+
+
 def test_only_superseded_files_of_the_same_run_are_deleted(spark, output_dir):
     def folders() -> int:
         return len(list(Path(output_dir, "numbers").iterdir()))
@@ -105,37 +117,3 @@ def test_lookups_read_little_and_miss_nothing(spark, sample_dir, output_dir):
         rows = pq.ParquetFile(path).read().to_pylist()
         order = [(row["price_date"].isocalendar()[:2], row["coin_id"], row["price_date"]) for row in rows]
         assert order == sorted(order)
-
-
-def test_database_keeps_odd_events_and_refuses_a_second_export(spark, odd_dir):
-    database, events = Database.from_settings(spark), read_table(spark, odd_dir, MARKET_EVENTS)
-    database.fill(MARKET_EVENTS, events)
-    with pytest.raises(ValueError, match="not empty"):
-        database.fill(MARKET_EVENTS, events)
-    assert_same_rows(database.read(MARKET_EVENTS, split_by="event_id"), events)
-
-
-def test_database_address_and_credentials_come_from_settings(spark, odd_dir):
-    # The credentials are made up; the embedded database only names its schema after the user.
-    configured = {
-        "spark.wickline.jdbc.url": "jdbc:derby:memory:configured;create=true",
-        "spark.wickline.jdbc.user": "analyst",
-        "spark.wickline.jdbc.password": "not-a-secret",
-    }
-    with settings(spark, configured):
-        loads.database_round_trip(spark, odd_dir)
-        counted = Database.from_settings(spark).query("SELECT count(*) AS n FROM analyst.coins")
-    assert counted.first()[0] == len(read_rows(odd_dir, COINS))
-
-
-def test_rows_inserted_twice_by_a_repeated_task_are_written_afresh(spark, odd_dir, monkeypatch):
-    database, coins = Database.from_settings(spark), read_table(spark, odd_dir, COINS)
-    save = DataFrameWriter.save
-
-    def append_twice(writer: DataFrameWriter, mode: str) -> None:
-        for _ in range(2 if mode == "append" else 1):
-            save(writer, mode=mode)
-
-    monkeypatch.setattr(DataFrameWriter, "save", append_twice)
-    database.fill(COINS, coins)
-    assert_same_rows(database.read(COINS), coins)

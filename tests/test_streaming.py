@@ -3,16 +3,21 @@
 import os
 import random
 import shutil
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.odd_market import LANDED
 from tests.support import (
     assert_same_rows,
     land_file,
+    price_rows,
     read_rows,
     rows_of,
+    rows_on_disk,
     run_duckdb,
     sql_for,
     stop_at_commit,
@@ -21,7 +26,7 @@ from tests.support import (
 from wickline.catalog import QUERIES
 from wickline.functions.dates import DAY_MS
 from wickline.plans import loads
-from wickline.schemas import CANDLES, COINS, DAILY_PRICES, MARKET_POINTS, PAYLOADS, Table
+from wickline.schemas import CANDLES, COINS, DAILY_PRICES, MARKET_POINTS, PAYLOADS, TRACED_PRICES, Table
 from wickline.sources.warehouse import Warehouse
 from wickline.streaming import feeds, prices
 from wickline.streaming.runner import Pace
@@ -74,7 +79,7 @@ def test_streamed_ingestion_reports_like_the_batch_load(spark, odd_dir, tmp_path
     assert_same_rows(result, run_duckdb(odd_dir, sql_for("stream_ingest_prices")))
     loads.ingest_prices(spark, odd_dir, output_dir)
     warehouse = Warehouse(spark, output_dir)
-    assert_same_rows(warehouse.read(prices.FAILED_FETCHES), warehouse.read("failed_fetches"))
+    assert_same_rows(warehouse.read(prices.LIVE_FAILURES), warehouse.read("failed_fetches"))
     assert_same_rows(warehouse.read("live_overflowing_prices"), warehouse.read("overflowing_prices").drop("generation"))
 
 
@@ -102,3 +107,70 @@ def test_tables_without_their_checkpoint_are_not_added_to(spark, odd_dir, tmp_pa
     restored = shutil.copytree(output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
     with pytest.raises(StreamingQueryException, match="checkpoint of week_windows is gone"):
         prices.stream_moving_average(spark, odd_dir, str(restored))
+
+
+# A made-up fetch of one day.
+FETCH = [
+    (10**9, "veltrium", "ohlc", 200, "[[1741996800000, 1, 2, 1, 2]]", LANDED),
+    (10**9, "veltrium", "market_chart", 200, '{"total_volumes": [], "market_caps": []}', LANDED),
+]
+LATE_CANDLE = [(10**12, "veltrium", 1741000000001, Decimal(1), Decimal(1), Decimal(1), Decimal(1))]
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "late"),
+    [
+        ("stream_current_candles", CANDLES, LATE_CANDLE),
+        ("stream_daily_bars", CANDLES, LATE_CANDLE),
+        ("stream_latest_change", CANDLES, LATE_CANDLE),
+        ("stream_feed_sessions", CANDLES, LATE_CANDLE),
+        ("stream_ingest_prices", PAYLOADS, FETCH),
+        ("stream_moving_average", DAILY_PRICES, [(10**12, "newcomer", date(2025, 2, 27))]),
+    ],
+)
+def test_one_late_row_writes_only_a_few(spark, sample_dir, tmp_path, output_dir, name, source, late):
+    landing = tmp_path / "landing"
+    write_tables(landing, {COINS: list(map(vars, read_rows(sample_dir, COINS)))})
+    written = []
+    for number, rows in enumerate([list(map(vars, read_rows(sample_dir, source))), late]):
+        land_file(landing, source, number, rows)
+        QUERIES[name](spark, str(landing), output_dir)
+        written.append(rows_on_disk(output_dir))
+    assert 0 < written[1] - written[0] <= 7
+
+
+def test_price_streams_follow_the_loads_of_their_own_warehouse(spark, odd_dir, tmp_path, output_dir):
+    def assert_streams_are_current() -> None:
+        stored = {table: rows_of(Warehouse(spark, output_dir).read(table)) for table in (COINS, DAILY_PRICES)}
+        for name in ("stream_drop_alerts", "stream_moving_average"):
+            expected = run_duckdb(write_tables(tmp_path / "copy", stored), sql_for(name))
+            assert_same_rows(QUERIES[name](spark, output_dir, output_dir), expected)
+
+    loads.append_prices(spark, odd_dir, output_dir)
+    assert_streams_are_current()
+    assert not loads.incremental_price_load(spark, odd_dir, output_dir).isEmpty()
+    Warehouse(spark, output_dir).compact(TRACED_PRICES, max_folders=0)
+    assert_streams_are_current()
+
+    loads.reset_tables(spark, odd_dir, output_dir)
+    with pytest.raises(StreamingQueryException, match="were reset"):
+        prices.stream_drop_alerts(spark, output_dir, output_dir)
+
+
+def test_an_absent_source_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="candles.parquet"):
+        feeds.stream_daily_bars(spark, str(tmp_path / "mistyped"))
+
+
+def test_rows_wait_for_their_coin_to_be_tracked(spark, tmp_path, output_dir):
+    landing = tmp_path / "landing"
+    write_tables(landing, {COINS: [], DAILY_PRICES: price_rows({"veltrium": [100, 90]})})
+    land_file(landing, PAYLOADS, 1, FETCH[:1])
+    assert prices.stream_ingest_prices(spark, str(landing), output_dir).isEmpty()
+    assert prices.stream_drop_alerts(spark, str(landing), output_dir).isEmpty()
+
+    write_tables(landing, {COINS: [("veltrium", "Veltrium", "VLT")]})
+    land_file(landing, PAYLOADS, 2, FETCH[1:])
+    assert [row.close_price for row in prices.stream_ingest_prices(spark, str(landing), output_dir).collect()] == [2]
+    assert Warehouse(spark, output_dir).read(prices.LIVE_FAILURES).isEmpty()
+    assert [row.drop_pct for row in prices.stream_drop_alerts(spark, str(landing), output_dir).collect()] == [-10]

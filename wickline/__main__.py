@@ -22,7 +22,7 @@ def _parameter(assignment: str) -> tuple[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder of the input tables")
+    shared.add_argument("--data", required=True, help="folder of the input tables, or a JDBC address")
     shared.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
     shared.add_argument("--rows", type=int, default=20, help="rows to print when the result is not saved")
 

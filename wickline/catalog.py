@@ -5,10 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wickline.plans import analysis, dashboard, loads, market, modelling, quality, risk, source_data, trends
+from wickline.plans import (
+    analysis,
+    dashboard,
+    database,
+    loads,
+    market,
+    modelling,
+    quality,
+    risk,
+    routine,
+    source_data,
+    trends,
+)
 from wickline.streaming import feeds, prices
 
-_MODULES = (loads, analysis, dashboard, source_data, quality, trends, risk, market, modelling, feeds, prices)
+_JOBS = (loads, routine, database)
+_MODULES = (*_JOBS, analysis, dashboard, source_data, quality, trends, risk, market, modelling, feeds, prices)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

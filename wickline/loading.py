@@ -11,60 +11,84 @@ from pyspark.sql import functions as F
 
 from wickline.functions.dates import iso_date
 from wickline.operators import batches, constraints, merging, responses
-from wickline.operators.ranking import with_serial
+from wickline.operators.ranking import with_serial, with_serial_as_stored
 from wickline.operators.responses import FETCH_KEY
 from wickline.operators.skew import broadcast_if_small, look_up
 from wickline.schemas import (
     COINS,
+    COINS_BY_BATCH,
     DAILY_PRICES,
+    EVENTS_BY_RECORD,
+    FAILED_FETCHES,
     MARKET_EVENTS,
     MEASURE_COLUMNS,
     PRICE_KEY,
+    PRICES_BY_BATCH,
+    PRICES_BY_LOAD,
     STORED_TABLES,
+    TRACED_PRICES,
     Table,
     fields,
 )
 from wickline.session import materialize
-from wickline.sources.warehouse import Warehouse, append, partitions_of, recreate, replace
-
-COINS_BY_BATCH = COINS.traced_by("batch_id")
-EVENTS_BY_RECORD = MARKET_EVENTS.traced_by("record_id")
-PRICES_BY_BATCH = DAILY_PRICES.traced_by("batch_id")
-PRICES_BY_LOAD = DAILY_PRICES.traced_by("load_id")
-TRACED_PRICES = PRICES_BY_BATCH.traced_by("load_id")
+from wickline.sources.warehouse import Warehouse, Write, amend, append, partitions_of, recreate, replace
 
 LOADED_FETCHES = Table(
     "loaded_fetches", fields(load_id="bigint", coin_id="string", rows_added="bigint", generation="int")
 )
 
 _GENERATION = "generation"
+_FETCHES_NOTED_IN = "fetches_noted_in_generation"
+_HIGHEST_PRICE_ID = "highest_price_id"
 _STEPS_DONE = "full_load_steps_done"
+_FOLDERS_PER_MONTH = 32
+_RUNS_PER_FILTER = 1000
 
 
-def _generation(warehouse: Warehouse) -> int:
+def generation(warehouse: Warehouse) -> int:
     """How often the tables were reset. Notes on fetches carry it, so a reset makes every fetch new again."""
     return warehouse.marks.get(_GENERATION, 0)
 
 
+def highest_price_id(warehouse: Warehouse) -> int:
+    """As the last load of fetches noted it. The table is scanned only if something else has written to it since."""
+    version, highest = warehouse.marks.get(_HIGHEST_PRICE_ID, (0, 0))
+    if version == warehouse.last_changed(DAILY_PRICES):
+        return highest
+    return constraints.highest_id(warehouse.read(DAILY_PRICES), "price_id") if warehouse.partitions(DAILY_PRICES) else 0
+
+
 def reset(warehouse: Warehouse, marks: dict | None = None) -> None:
     """Drop the three stored tables if present and create them empty. Other tables stay as they are.
 
-    Their files are deleted if this run wrote them; older files are no longer part of any table.
+    Their files are deleted if this run wrote them. Older files join the warehouse's ``leftovers``.
     """
-    fresh_start = {_GENERATION: _generation(warehouse) + 1, _STEPS_DONE: 0}
+    fresh_start = {_GENERATION: generation(warehouse) + 1, _STEPS_DONE: 0}
     warehouse.commit(*map(recreate, STORED_TABLES), marks=fresh_start | (marks or {}))
     warehouse.discard_superseded()
 
 
+def new_coins(records: DataFrame, coins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the batches of valid coins that are not among ``coins``, and the other batches."""
+    outcomes = batches.decide_batches(records, constraints.column_faults(records, COINS), coins.select("coin_id"))
+    return batches.accepted(records, outcomes), batches.refused(outcomes)
+
+
 def append_coins(warehouse: Warehouse, records: DataFrame, marks: dict | None = None) -> None:
     """Append the batches of valid, new coins and list the others in ``refused_coin_batches``."""
-    faults = constraints.column_faults(records, COINS)
-    outcomes = batches.decide_batches(records, faults, warehouse.read(COINS).select("coin_id"))
-    warehouse.commit(
-        append(COINS_BY_BATCH, batches.accepted(records, outcomes)),
-        replace("refused_coin_batches", batches.refused(outcomes)),
-        marks=marks,
+    coins, refused = new_coins(records, warehouse.read(COINS))
+    warehouse.commit(append(COINS_BY_BATCH, coins), replace("refused_coin_batches", refused), marks=marks)
+
+
+def new_events(records: DataFrame, loaded: DataFrame, after: int) -> tuple[DataFrame, DataFrame]:
+    """The events of valid batches whose ``record_id`` is not ``loaded``, with new ids, and the other batches."""
+    outcomes = batches.screen_batches(records, constraints.column_faults(records, MARKET_EVENTS))
+    events = materialize(
+        batches.accepted(records, outcomes)
+        .join(loaded, "record_id", "left_anti")
+        .withColumn("event_date", iso_date("event_date"))
     )
+    return with_serial(events, "event_id", "batch_id", "record_id", after=after), batches.refused(outcomes)
 
 
 def append_events(warehouse: Warehouse, records: DataFrame, marks: dict | None = None) -> None:
@@ -73,18 +97,8 @@ def append_events(warehouse: Warehouse, records: DataFrame, marks: dict | None =
     Events have no natural key, so equal records all load; but no record loads a second time.
     """
     stored = warehouse.read(EVENTS_BY_RECORD)
-    outcomes = batches.screen_batches(records, constraints.column_faults(records, MARKET_EVENTS))
-    events = materialize(
-        batches.accepted(records, outcomes)
-        .join(stored, "record_id", "left_anti")
-        .withColumn("event_date", iso_date("event_date"))
-    )
-    after = constraints.highest_id(stored, "event_id")
-    warehouse.commit(
-        append(EVENTS_BY_RECORD, with_serial(events, "event_id", "batch_id", "record_id", after=after)),
-        replace("refused_event_batches", batches.refused(outcomes)),
-        marks=marks,
-    )
+    events, refused = new_events(records, stored, constraints.highest_id(stored, "event_id"))
+    warehouse.commit(append(EVENTS_BY_RECORD, events), replace("refused_event_batches", refused), marks=marks)
 
 
 def _checked_prices(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
@@ -99,8 +113,7 @@ def _checked_prices(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame
 
 
 def _with_price_ids(warehouse: Warehouse, rows: DataFrame, order: str) -> DataFrame:
-    after = constraints.highest_id(warehouse.read(DAILY_PRICES), "price_id")
-    return with_serial(rows, "price_id", order, order, then=PRICE_KEY, after=after)
+    return with_serial(rows, "price_id", order, order, then=PRICE_KEY, after=highest_price_id(warehouse))
 
 
 def _stored_for(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -122,16 +135,44 @@ def append_prices(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return written[DAILY_PRICES.name]
 
 
-def _pending_fetches(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """The fetches of tracked coins that are not loaded yet.
+def pending_responses(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+    """The responses of the tracked coins' fetches that are new, or whose missing response has landed.
 
-    Their keys are found first. While those are few, Spark drops all other bodies before the shuffle.
+    Those fetches are found from the key columns alone, and bodies are then read only from their runs.
     """
-    loaded = warehouse.read(LOADED_FETCHES).where(F.col("generation") == _generation(warehouse))
-    unloaded = payloads.select(*FETCH_KEY).distinct().join(loaded, FETCH_KEY, "left_anti")
-    pending = look_up(unloaded, warehouse.read(COINS).select("coin_id"), "coin_id", spread_by="load_id")
-    fetches = responses.assemble_fetches(responses.fetch_parts(payloads))
-    return fetches.join(broadcast_if_small(materialize(pending)), FETCH_KEY, "left_semi")
+    loaded = warehouse.read(LOADED_FETCHES).where(F.col("generation") == generation(warehouse))
+    failed = warehouse.read(FAILED_FETCHES).selectExpr(*FETCH_KEY, "reason", "endpoint AS awaited")
+    unsettled = (
+        payloads.groupBy(*FETCH_KEY)
+        .agg(F.collect_set("endpoint").alias("landed"))
+        .join(loaded, FETCH_KEY, "left_anti")
+        .join(failed, FETCH_KEY, "left")
+        .where("reason IS NULL OR reason = 'missing' AND array_contains(landed, awaited)")
+        .select(*FETCH_KEY)
+    )
+    pending = materialize(look_up(unsettled, warehouse.read(COINS).select("coin_id"), "coin_id", spread_by="load_id"))
+    runs = [run for (run,) in pending.select("load_id").distinct().orderBy("load_id").take(_RUNS_PER_FILTER)]
+    in_runs = F.col("load_id").isin(runs) if len(runs) < _RUNS_PER_FILTER else F.col("load_id") >= runs[0]
+    return payloads.where(in_runs).join(broadcast_if_small(pending), FETCH_KEY, "left_semi")
+
+
+def fetched_days(payloads: DataFrame, coins: DataFrame) -> DataFrame:
+    """The materialized ``responses.fetch_days`` of the fetches of these coins."""
+    tracked = look_up(payloads, coins.select("coin_id"), "coin_id", spread_by="load_id")
+    fetches = responses.assemble_fetches(responses.fetch_parts(tracked))
+    return materialize(responses.fetch_days(responses.with_verdicts(fetches)))
+
+
+def new_prices(days: DataFrame, stored: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """The earliest run's row for each fetched day that is not ``stored``, with a new id; and the last id."""
+    earliest = merging.earliest_per_key(responses.storable(days), PRICE_KEY, "load_id", MEASURE_COLUMNS)
+    added = materialize(earliest.join(stored, PRICE_KEY, "left_anti").sortWithinPartitions(*PRICE_KEY))
+    return with_serial_as_stored(added, "price_id", after)
+
+
+def _amended_failures(warehouse: Warehouse, days: DataFrame) -> Write:
+    mended = merging.with_keys_of(warehouse.read(FAILED_FETCHES), days.where("reason IS NULL"), FETCH_KEY)
+    return amend(FAILED_FETCHES, responses.failures(days), deleted=mended)
 
 
 def _good_fetches(days: DataFrame, added: DataFrame) -> DataFrame:
@@ -149,20 +190,19 @@ def append_fetches(warehouse: Warehouse, payloads: DataFrame, marks: dict | None
     """Add the days that good fetches of stored coins bring and the table lacks; return the rows written.
 
     The earliest run wins a day. Good fetches are noted in ``loaded_fetches``, with the rows they added,
-    and never parsed again. Failed ones, listed in ``failed_fetches``, are tried again next time, since a
-    missing response may yet land. Rows too large to store are kept in ``overflowing_prices``.
+    and failed ones in ``failed_fetches``. Neither is parsed again, unless a response that was missing
+    lands. Rows too large to store are kept in ``overflowing_prices``.
     """
-    days = materialize(responses.fetch_days(responses.with_verdicts(_pending_fetches(warehouse, payloads))))
-    earliest = merging.earliest_per_key(responses.storable(days), PRICE_KEY, "load_id", MEASURE_COLUMNS)
-    added = materialize(earliest.join(_stored_for(warehouse, days), PRICE_KEY, "left_anti"))
-    numbered = _with_price_ids(warehouse, added.withColumn("coin_hash", F.hash("coin_id")), "coin_hash")
-    generation = F.lit(_generation(warehouse))
+    current = generation(warehouse)
+    has_notes = warehouse.marks.get(_FETCHES_NOTED_IN) == current
+    days = fetched_days(pending_responses(warehouse, payloads) if has_notes else payloads, warehouse.read(COINS))
+    added, highest = new_prices(days, _stored_for(warehouse, days), highest_price_id(warehouse))
     written = warehouse.commit(
-        append(PRICES_BY_LOAD, numbered),
-        append(LOADED_FETCHES, _good_fetches(days, added).withColumn("generation", generation)),
-        append("overflowing_prices", responses.overflowing(days).withColumn("generation", generation)),
-        replace("failed_fetches", responses.failures(days)),
-        marks=marks,
+        append(PRICES_BY_LOAD, added),
+        append(LOADED_FETCHES, _good_fetches(days, added).withColumn("generation", F.lit(current))),
+        append("overflowing_prices", responses.overflowing(days).withColumn("generation", F.lit(current))),
+        _amended_failures(warehouse, days) if has_notes else replace(FAILED_FETCHES, responses.failures(days)),
+        marks={_FETCHES_NOTED_IN: current, _HIGHEST_PRICE_ID: (warehouse.version + 1, highest)} | (marks or {}),
     )
     return written[DAILY_PRICES.name]
 
@@ -202,7 +242,7 @@ def merge_coins(warehouse: Warehouse, records: DataFrame) -> None:
 def merge_prices(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge each key's latest valid record. See ``price_changes`` and ``quarantined_price_records``.
 
-    Only months that hold an updated row are rewritten; rows for other months are appended.
+    Only the changed rows are written. A month is rewritten once it has been added to many times.
     """
     checked, faults = _checked_prices(warehouse, records)
     graded = checked.withColumn("reason", constraints.first_fault(faults)).drop("is_tracked")
@@ -210,10 +250,10 @@ def merge_prices(warehouse: Warehouse, records: DataFrame) -> None:
     changed = materialize(merging.changes(latest, _stored_for(warehouse, records), PRICE_KEY, MEASURE_COLUMNS))
     updated = changed.where("action = 'updated'")
     inserted = _with_price_ids(warehouse, changed.where("action = 'inserted'").drop("price_id"), "record_id")
-    months = partitions_of(DAILY_PRICES, updated)
-    merged = merging.apply_changes(warehouse.read(TRACED_PRICES, months), updated, PRICE_KEY)
     warehouse.commit(
-        replace(TRACED_PRICES, merged.unionByName(inserted, allowMissingColumns=True), months),
+        append(DAILY_PRICES, inserted),
+        amend(DAILY_PRICES, updated),
         replace("price_changes", changed.drop("price_id")),
         replace("quarantined_price_records", graded.where("reason IS NOT NULL")),
     )
+    warehouse.compact(TRACED_PRICES, _FOLDERS_PER_MONTH)

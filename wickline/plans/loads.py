@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 
 from wickline import loading
 from wickline.operators.merging import with_action
+from wickline.operators.responses import FETCH_KEY
 from wickline.schemas import (
     COIN_RECORDS,
     COINS,
+    COINS_BY_BATCH,
     DAILY_PRICES,
     EVENT_RECORDS,
+    EVENTS_BY_RECORD,
     MARKET_EVENTS,
     PAYLOADS,
     PRICE_KEY,
     PRICE_RECORDS,
+    PRICES_BY_LOAD,
     STORED_TABLES,
+    TRACED_PRICES,
     Table,
 )
 from wickline.sources import lookup
-from wickline.sources.database import Database
 from wickline.sources.tables import open_output, read_table, read_tables, working_copy
 
 
@@ -75,21 +79,27 @@ def load_coins(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Append batches of coin records, each whole or not at all; return the coins with their batches."""
     warehouse = working_copy(spark, data_dir, output_dir, COINS)
     loading.append_coins(warehouse, read_table(spark, data_dir, COIN_RECORDS))
-    return warehouse.read(loading.COINS_BY_BATCH)
+    return warehouse.read(COINS_BY_BATCH)
 
 
 def load_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append batches of event records under new serial ids; return the events with their records."""
     warehouse = working_copy(spark, data_dir, output_dir, MARKET_EVENTS)
     loading.append_events(warehouse, read_table(spark, data_dir, EVENT_RECORDS))
-    return warehouse.read(loading.EVENTS_BY_RECORD)
+    return warehouse.read(EVENTS_BY_RECORD)
 
 
 def ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a price table from landed responses alone; return its rows with their loader runs."""
-    warehouse = working_copy(spark, data_dir, output_dir, COINS)
-    loading.append_fetches(warehouse, read_table(spark, data_dir, PAYLOADS))
-    return warehouse.read(loading.PRICES_BY_LOAD).drop("price_id")
+    """Build a price table from landed responses alone; return its rows with their loader runs.
+
+    A warehouse that holds prices from anywhere else is refused.
+    """
+    warehouse, payloads = working_copy(spark, data_dir, output_dir, COINS), read_table(spark, data_dir, PAYLOADS)
+    if warehouse.partitions(DAILY_PRICES):
+        if not warehouse.read(PRICES_BY_LOAD).join(payloads, FETCH_KEY, "left_anti").isEmpty():
+            raise ValueError(f"{warehouse.root} holds other prices. Top them up with incremental_price_load.")
+    loading.append_fetches(warehouse, payloads)
+    return warehouse.read(PRICES_BY_LOAD).drop("price_id")
 
 
 def incremental_price_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,14 +136,5 @@ def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def organize_for_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite prices and events for the lookups in ``sources.lookup``; return the rewritten prices."""
     warehouse = open_output(spark, output_dir)
-    lookup.organize(warehouse, *read_tables(spark, data_dir, DAILY_PRICES, MARKET_EVENTS))
+    lookup.organize(warehouse, *read_tables(spark, data_dir, TRACED_PRICES, EVENTS_BY_RECORD))
     return warehouse.read(DAILY_PRICES)
-
-
-def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Export the stored tables to a relational database; return the prices and coins read back."""
-    database = Database.from_settings(spark, url)
-    for table, rows in zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)):
-        database.fill(table, rows)
-    joined = database.read(DAILY_PRICES, split_by="price_id").join(database.read(COINS), "coin_id")
-    return joined.select(*DAILY_PRICES.columns, "name", "symbol", "category")

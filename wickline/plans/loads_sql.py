@@ -44,5 +44,3 @@ SELECT (SELECT coalesce(max(price_id), 0) FROM daily_prices) + row_number() OVER
 FROM latest ANTI JOIN daily_prices USING (coin_id, price_date)"""
 
 ORGANIZE_FOR_LOOKUP = "SELECT * FROM daily_prices"
-
-DATABASE_ROUND_TRIP = "SELECT * FROM daily_prices JOIN coins USING (coin_id)"

@@ -14,6 +14,8 @@ class Field:
     type: str
     required: bool = False
     max_length: int | None = None
+    refers_to: str | None = None
+    indexed: bool = False
 
 
 @dataclass(frozen=True)
@@ -75,8 +77,8 @@ DAILY_PRICES = Table(
     "daily_prices",
     (
         Field("price_id", "bigint", required=True),
-        Field("coin_id", "string", required=True, max_length=50),
-        Field("price_date", "date", required=True),
+        Field("coin_id", "string", required=True, max_length=50, refers_to=COINS.name, indexed=True),
+        Field("price_date", "date", required=True, indexed=True),
         *MEASURES,
     ),
     partition=BY_MONTH,
@@ -87,7 +89,7 @@ MARKET_EVENTS = Table(
     "market_events",
     (
         Field("event_id", "bigint", required=True),
-        Field("event_date", "date", required=True),
+        Field("event_date", "date", required=True, indexed=True),
         Field("event_name", "string", required=True, max_length=200),
         Field("event_type", "string", max_length=50),
     ),
@@ -96,6 +98,25 @@ MARKET_EVENTS = Table(
 
 STORED_TABLES = (COINS, DAILY_PRICES, MARKET_EVENTS)
 
+COINS_BY_BATCH = COINS.traced_by("batch_id")
+EVENTS_BY_RECORD = MARKET_EVENTS.traced_by("record_id")
+PRICES_BY_BATCH = DAILY_PRICES.traced_by("batch_id")
+PRICES_BY_LOAD = DAILY_PRICES.traced_by("load_id")
+TRACED_PRICES = PRICES_BY_BATCH.traced_by("load_id")
+
+FAILED_FETCHES = Table(
+    "failed_fetches",
+    fields(load_id="bigint", coin_id="string", endpoint="string", reason="string", status="int"),
+    keys=(("load_id", "coin_id"),),
+)
+
+DROP_ALERTS = Table(
+    "drop_alerts",
+    fields(coin_id="string", price_date="date", name="string")
+    + fields(close_price=PRICE, previous_close=PRICE, drop_pct="decimal(24,2)"),
+    BY_MONTH,
+)
+
 _RECORD = fields(record_id="bigint", batch_id="bigint")
 
 COIN_RECORDS = Table(

@@ -1,15 +1,24 @@
-"""A relational database as a source and sink of the stored tables, over JDBC."""
+"""A relational database as a source and sink of the stored tables, over JDBC.
+
+Rows travel between the database and the executors. The job's own connection only sends statements, so
+the database's JDBC library must be on the class path there too.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from wickline.schemas import Table
+from wickline.schemas import Field, Table
 from wickline.session import runs_in_one_process
 
 _SETTINGS = "spark.wickline.jdbc"
+_EMBEDDED = "jdbc:derby:"
 _ROWS_PER_REQUEST = 10_000
 _WRITE_ATTEMPTS = 3
 
@@ -17,83 +26,162 @@ _WRITE_ATTEMPTS = 3
 class Database:
     """The database at a JDBC ``url``, used through at most ``connections`` connections at once."""
 
-    def __init__(self, spark: SparkSession, url: str, connections: int = 8, **credentials: str):
+    def __init__(self, spark: SparkSession, url: str | None, connections: int = 8, **credentials: str):
+        """Without an address, a local session gets a new embedded database inside its own process."""
+        self.is_new = not url
         self._spark = spark
         self._connections = connections
-        self._options = {"url": url, **credentials}
+        self._url, self._credentials = url or _embedded_url(spark), credentials
+        if self._url.startswith(_EMBEDDED):
+            # Otherwise the embedded database leaves a log file in the working directory.
+            spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
-        """Connect as ``spark.wickline.jdbc.url``, ``.user``, ``.password`` and ``.connections`` say.
-
-        Without an address, a local session gets a new embedded database inside its own process.
-        """
+        """Connect as ``spark.wickline.jdbc.url``, ``.user``, ``.password`` and ``.connections`` say."""
         names = ("url", "user", "password", "connections")
         settings = {name: value for name in names if (value := spark.conf.get(f"{_SETTINGS}.{name}", None))}
         configured_url, connections = settings.pop("url", None), int(settings.pop("connections", 8))
-        return cls(spark, url or configured_url or _embedded_url(spark), connections, **settings)
+        return cls(spark, url or configured_url, connections, **settings)
+
+    @contextmanager
+    def transaction(self) -> Iterator[JavaObject]:
+        """A JDBC connection. Whatever is not committed on it by the end of the block is rolled back."""
+        properties = self._spark._jvm.java.util.Properties()
+        for name, value in self._credentials.items():
+            properties.setProperty(name, value)
+        connection = self._spark._jvm.java.sql.DriverManager.getConnection(self._url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def execute(self, *statements: str) -> None:
+        """Run all of the statements, or none."""
+        with self.transaction() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    def catalog(self, listing: str, table: Table, *arguments: object, columns: Iterable[str]) -> list[tuple]:
+        """Some columns of what a method of JDBC's ``DatabaseMetaData`` lists about the table."""
+        with self.transaction() as connection:
+            about = connection.getMetaData()
+            name = table.name.upper() if about.storesUpperCaseIdentifiers() else table.name
+            rows = getattr(about, listing)(connection.getCatalog(), connection.getSchema(), name, *arguments)
+            return [tuple(map(rows.getObject, columns)) for _ in iter(rows.next, False)]
+
+    def quoted(self, *columns: str) -> str:
+        return ", ".join(f"{self._quote}{column}{self._quote}" for column in columns)
+
+    def create(self, table: Table, text_keys: bool | None = None) -> None:
+        """Create the table if it is absent, with its required columns, keys, references and indexes.
+
+        The embedded database takes texts that differ in trailing spaces for equal. So there, keys and
+        references that involve text are declared only if ``text_keys`` asks for them.
+        """
+        if self.catalog("getTables", table, None, columns=["TABLE_NAME"]):
+            return
+        if text_keys is None:
+            text_keys = not self._url.startswith(_EMBEDDED)
+        comparable = {field.name for field in table.fields if text_keys or field.type != "string"}
+        parts = [f"{self.quoted(each.name)} {_sql_type(each)}{' NOT NULL' * each.required}" for each in table.fields]
+        for key in filter(comparable.issuperset, table.keys):
+            parts.append(f"{'PRIMARY KEY' if key == table.keys[0] else 'UNIQUE'} ({self.quoted(*key)})")
+        indexes = []
+        for field, column in zip(table.fields, map(self.quoted, table.columns)):
+            if field.refers_to and field.name in comparable:
+                parts.append(f"FOREIGN KEY ({column}) REFERENCES {field.refers_to} ({column})")
+            if field.indexed:
+                indexes.append(f"CREATE INDEX {table.name}_by_{field.name} ON {table.name} ({column})")
+        self.execute(f"CREATE TABLE {table.name} ({', '.join(parts)})", *indexes)
+
+    def fill(self, table: Table, rows: DataFrame, text_keys: bool | None = None) -> None:
+        """Write ``rows`` to a table that is empty, or absent and then created."""
+        self.create(table, text_keys)
+        if self.count(table.name):
+            raise ValueError(f"The database table {table.name} is not empty.")
+        self.append(table, rows)
 
-    def fill(self, table: Table, rows: DataFrame) -> None:
-        """Write ``rows`` by column name to a table that is empty, or absent and then created.
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add all of ``rows`` by column name, or none if the database refuses one. Returns their number.
 
-        Every task commits by itself, so one that is repeated after its executor was lost inserts
-        its rows twice. The count reveals that, and the table is then written afresh.
+        Tasks write to a table of their own making, from which one statement moves the rows. Every task
+        commits by itself, so one that is repeated after its executor was lost inserts its rows twice.
+        The count reveals that, and the rows are then written afresh.
         """
         rows = rows.select(*table.columns)
-        self._writer(table, rows.limit(0)).save(mode="append")
-        if self._count(table):
-            raise ValueError(f"The database table {table.name} is not empty.")
-        expected = rows.count()
-        for attempt in range(_WRITE_ATTEMPTS):
-            writer = self._writer(table, rows.repartition(self._connections, table.columns[0]))
-            writer.save(mode="overwrite" if attempt else "append")
-            if self._count(table) == expected:
-                return
-        raise RuntimeError(f"The database table {table.name} does not hold the {expected} rows written.")
-
-    def read(self, table: Table, split_by: str | None = None) -> DataFrame:
-        """A table with its declared types, read in parallel ranges of the numeric ``split_by``."""
-        reader = self._spark.read.format("jdbc").options(
-            **self._options, dbtable=table.name, fetchsize=_ROWS_PER_REQUEST
-        )
-        if split_by:
-            bounds = f'SELECT min("{split_by}") AS low, max("{split_by}") AS high FROM {table.name}'
-            low, high = self.query(bounds).first()
-            reader = reader.options(
-                partitionColumn=split_by,
-                lowerBound=low or 0,
-                upperBound=high or 0,
-                numPartitions=self._connections,
-            )
-        return reader.load().selectExpr(*(f"CAST({each.name} AS {each.type})" for each in table.fields))
+        expected, names = rows.count(), self._column_names(table)
+        targets = self.quoted(*(names[column] for column in table.columns))
+        values = ", ".join(f"CAST({self.quoted(field.name)} AS {_sql_type(field)})" for field in table.fields)
+        for _ in range(_WRITE_ATTEMPTS):
+            with self._staged(table, rows) as staged:
+                if self.count(staged) == expected:
+                    self.execute(f"INSERT INTO {table.name} ({targets}) SELECT {values} FROM {staged}")
+                    return expected
+        raise RuntimeError(f"The database did not receive the {expected} rows for {table.name} exactly once.")
+
+    def read(self, table: Table) -> DataFrame:
+        """A table with its declared types. One whose first column is a number is read in parallel ranges of it."""
+        reader = self._reader().options(dbtable=table.name, fetchsize=_ROWS_PER_REQUEST)
+        if table.fields[0].type == "bigint":
+            low, high = self.id_range(table)
+            ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self._connections}
+            reader = reader.options(partitionColumn=table.columns[0], **ranges)
+        # Spark cannot push a filter through ``concat``, so text is never compared by the database's rules.
+        texts = {field.name: f"concat({field.name}, '')" for field in table.fields if field.type == "string"}
+        casts = [f"CAST({texts.get(each.name, each.name)} AS {each.type}) AS {each.name}" for each in table.fields]
+        return reader.load().selectExpr(*casts)
+
+    def id_range(self, table: Table) -> tuple[int, int]:
+        """The least and greatest value of the table's first column; zeros if it is empty."""
+        column = self.quoted(self._column_names(table)[table.columns[0]])
+        low, high = self.query(f"SELECT min({column}) AS low, max({column}) AS high FROM {table.name}").first()
+        return low or 0, high or 0
 
     def query(self, sql: str) -> DataFrame:
         """The result of a statement that the database runs itself, read through one connection."""
-        return self._spark.read.format("jdbc").options(**self._options, query=sql).load()
-
-    def _count(self, table: Table) -> int:
-        return self.query(f"SELECT count(*) AS total FROM {table.name}").first()[0]
-
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        # Some databases measure text in UTF-16 units, of which a code point takes up to two. Optional
-        # text keeps the database's default type, because Spark sends its nulls as that type.
-        text_types = ", ".join(
-            f"{field.name} VARCHAR({2 * field.max_length})"
-            for field in table.fields
-            if field.max_length and field.required
-        )
-        return rows.write.format("jdbc").options(
-            **self._options,
-            dbtable=table.name,
-            createTableColumnTypes=text_types,
-            batchsize=_ROWS_PER_REQUEST,
-            truncate=True,
-        )
+        return self._reader().option("query", sql).load()
+
+    def count(self, name: str) -> int:
+        return self.query(f"SELECT count(*) AS total FROM {name}").first()[0]
+
+    @cached_property
+    def _quote(self) -> str:
+        with self.transaction() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.format("jdbc").options(url=self._url, **self._credentials)
+
+    def _column_names(self, table: Table) -> dict[str, str]:
+        """How the database spells each column, as a table that other tools made may have them in capitals."""
+        return {name.lower(): name for name in self._reader().option("dbtable", table.name).load().columns}
+
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        name = f"staged_{uuid.uuid4().hex}"
+        # Optional text keeps the database's default type, because Spark sends its nulls as that type.
+        texts = [field for field in table.fields if field.max_length and field.required]
+        types = ", ".join(f"{field.name} {_sql_type(field)}" for field in texts)
+        options = {"url": self._url, "dbtable": name, "batchsize": _ROWS_PER_REQUEST, **self._credentials}
+        rows.limit(0).write.format("jdbc").options(**options, createTableColumnTypes=types).save(mode="error")
+        try:
+            spread = rows.repartition(self._connections, table.columns[0])
+            spread.write.format("jdbc").options(**options).save(mode="append")
+            yield name
+        finally:
+            self.execute(f"DROP TABLE {name}")
+
+
+def _sql_type(field: Field) -> str:
+    """Some databases measure text in UTF-16 units, of which a code point takes up to two."""
+    return f"VARCHAR({2 * field.max_length})" if field.max_length else field.type.upper()
 
 
 def _embedded_url(spark: SparkSession) -> str:
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Executors cannot see an embedded database. Set {_SETTINGS}.url.")
-    # Otherwise the embedded database leaves a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:wickline_{uuid.uuid4().hex};create=true"
+    return f"{_EMBEDDED}memory:wickline_{uuid.uuid4().hex};create=true"

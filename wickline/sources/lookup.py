@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.series import only_coins
-from wickline.schemas import DAILY_PRICES, MARKET_EVENTS
+from wickline.schemas import DAILY_PRICES, EVENTS_BY_RECORD, MARKET_EVENTS, TRACED_PRICES
 from wickline.sources.files import Folder
 from wickline.sources.warehouse import Warehouse, replace
 
-_PRICES = dataclasses.replace(DAILY_PRICES, cluster_by=("trunc(price_date, 'week')", "coin_id", "price_date"))
-_EVENTS = dataclasses.replace(MARKET_EVENTS, partition="year(event_date)", cluster_by=("event_date", "event_id"))
+_PRICES = dataclasses.replace(TRACED_PRICES, cluster_by=("trunc(price_date, 'week')", "coin_id", "price_date"))
+_EVENTS = dataclasses.replace(EVENTS_BY_RECORD, partition="year(event_date)", cluster_by=("event_date", "event_id"))
 
 
 def organize(warehouse: Warehouse, prices: DataFrame, events: DataFrame) -> None:
-    """Replace the warehouse's prices and events with the given rows, laid out for lookups."""
+    """Replace the warehouse's prices and events with the given rows, laid out for lookups.
+
+    The rows keep the columns that tell where they came from, and later loads keep the layout.
+    """
     warehouse.commit(replace(_PRICES, prices), replace(_EVENTS, events))
 
 

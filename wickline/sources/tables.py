@@ -1,15 +1,25 @@
-"""Input tables. A data folder is a warehouse, holds one ``<table>.parquet`` per table, or both."""
+"""Input tables. A data folder is a warehouse, holds one ``<table>.parquet`` per table, or both.
+
+A JDBC address may stand in its place for queries that read only the three stored tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.schemas import Table
+from wickline.schemas import STORED_TABLES, Table
 from wickline.session import output_folder
+from wickline.sources.database import Database
 from wickline.sources.files import Folder
 from wickline.sources.warehouse import Warehouse, replace
 
 
+def _is_database(data_dir: str) -> bool:
+    return data_dir.startswith("jdbc:")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Read tables with their declared schemas, all from one state of the folder."""
+    if _is_database(data_dir):
+        return list(map(Database.from_settings(spark, data_dir).read, tables))
     warehouse = Warehouse(spark, data_dir)
     return [
         warehouse.read(table)
@@ -25,6 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make every table of the folder available to ``spark.sql`` under its name."""
+    if _is_database(data_dir):
+        for table in STORED_TABLES:
+            read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
+        return
     for name in Folder(spark, data_dir).children():
         if name.endswith(".parquet"):
             spark.read.parquet(f"{data_dir}/{name}").createOrReplaceTempView(name.removesuffix(".parquet"))

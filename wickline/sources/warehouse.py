@@ -2,14 +2,15 @@
 
 Plain Parquet has no transactions, but a load must never be half visible. So every write goes to a
 new folder, and a commit then publishes one small JSON file that lists the folders making up each
-table. A job that stops earlier has changed nothing. There is one writer at a time; a second one
-fails at its commit.
+table. A job that stops earlier has changed nothing. There must be one writer at a time. A second one
+fails at its commit, unless both commit in the same instant on a store whose renames overwrite.
 """
 
 from __future__ import annotations
 
 import bisect
 import copy
+import dataclasses
 import json
 import logging
 import posixpath
@@ -23,6 +24,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.operators.merging import latest_per_key
 from wickline.schemas import Table, fields
 from wickline.sources.files import Folder
 
@@ -32,6 +34,7 @@ _VERSION_FILE = "_versions/{:012d}.json"
 _PART = "part"
 _UNPARTITIONED = "all"
 _CONCURRENT_WRITES = 8
+_AMENDMENT = fields(_version="bigint", _deleted="boolean")
 # A lookup in a clustered table reads whole pages, which by default hold ten times as many rows.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
@@ -43,6 +46,7 @@ class Write:
     table: Table
     rows: DataFrame | None
     replaces: Collection[str] | None
+    amends: bool = False
 
 
 def append(table: Table | str, rows: DataFrame) -> Write:
@@ -50,6 +54,17 @@ def append(table: Table | str, rows: DataFrame) -> Write:
     return replace(table, rows, partitions=())
 
 
+def amend(table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> Write:
+    """Put ``rows`` in place of any with the same first key of the table, and take out the stored rows ``deleted``.
+
+    Only these rows are written. Readers lay them over the older ones until the partition is compacted.
+    """
+    rows = _by_column_name(rows, table).withColumn("_deleted", F.lit(False))
+    if deleted is not None:
+        rows = rows.union(_by_column_name(deleted, table).withColumn("_deleted", F.lit(True)))
+    return Write(table, rows, replaces=(), amends=True)
+
+
 def replace(table: Table | str, rows: DataFrame, partitions: Collection[str] | None = None) -> Write:
     """Replace a table or some of its partitions. A table given by name takes the rows' columns."""
     if isinstance(table, str):
@@ -76,10 +91,27 @@ class Warehouse:
         self.root = root
         self._folder = Folder(spark, root)
         self._state = {"version": 0, "tables": {}, "marks": {}}
-        if version := _latest_version(self._folder):
-            self._state = json.loads(self._folder.read_text(_VERSION_FILE.format(version)))
         self._made_here: set[str] = set()
         self._superseded_at: dict[str, float] = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed."""
+        if (version := _latest_version(self._folder)) > self.version:
+            self._state = json.loads(self._folder.read_text(_VERSION_FILE.format(version)))
+
+    @property
+    def version(self) -> int:
+        return self._state["version"]
+
+    @property
+    def version_files(self) -> str:
+        """A pattern for the files of which each commit adds one."""
+        return self._folder.location(posixpath.join(posixpath.dirname(_VERSION_FILE), "*.json"))
+
+    def last_changed(self, table: Table) -> int | None:
+        """The version that last wrote to the table."""
+        return self._entry(table).get("changed")
 
     @property
     def table_names(self) -> list[str]:
@@ -92,15 +124,20 @@ class Warehouse:
 
     def partitions(self, table: Table) -> dict[str, list[str]]:
         """The label of each partition of the table, with the folders that hold its rows."""
-        return self._state["tables"].get(table.name, {}).get("parts", {})
+        return self._entry(table).get("parts", {})
 
     def read(self, table: Table | str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions. A declared table that was never written is empty."""
         if isinstance(table, str):
             table = Table(table, fields(**self._state["tables"][table]["columns"]))
-        parts = self.partitions(table)
-        labels = parts if partitions is None else partitions
-        return self._scan(table, [path for label in labels for path in parts.get(label, [])])
+        entry, labels = self._entry(table), self.partitions(table) if partitions is None else partitions
+        rows = self._scan(table, _paths(entry, labels, "parts"))
+        if not (amendments := _paths(entry, labels, "amendments")):
+            return rows
+        newer, key = self._scan(_with_amendment_columns(table), amendments), entry["key"]
+        values = [column for column in newer.columns if column not in (*key, "_version")]
+        latest = latest_per_key(newer, key, "_version", values).where("NOT _deleted").select(*table.columns)
+        return rows.join(newer.select(*key), key, "left_anti").select(*table.columns).union(latest)
 
     def commit(self, *writes: Write, marks: dict | None = None) -> dict[str, DataFrame]:
         """Apply all writes and marks, or none. Returns the rows just written, by table name."""
@@ -124,8 +161,10 @@ class Warehouse:
         return written
 
     def compact(self, table: Table, max_folders: int) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
-        if scattered := [label for label, paths in self.partitions(table).items() if len(paths) > max_folders]:
+        """Rewrite the partitions that appends and amendments have scattered over more than ``max_folders``."""
+        entry = self._entry(table)
+        folders = {label: _paths(entry, [label], "parts", "amendments") for label in self.partitions(table)}
+        if scattered := [label for label, paths in folders.items() if len(paths) > max_folders]:
             self.commit(replace(table, self.read(table, scattered), scattered))
 
     def discard_superseded(self, grace_seconds: float = 0) -> None:
@@ -143,7 +182,7 @@ class Warehouse:
         """The data folders that no table uses: replaced ones, and those of stopped or running jobs."""
         unused = []
         for name, entry in self._state["tables"].items():
-            in_use = {path for paths in entry["parts"].values() for path in paths}
+            in_use = set(_paths(entry, entry["parts"], "parts", "amendments"))
             partly_in_use = {posixpath.dirname(path) for path in in_use}
             for path in self._folder.children(name):
                 if path in partly_in_use:
@@ -152,6 +191,9 @@ class Warehouse:
                     unused.append(path)
         return list(map(self._folder.location, unused))
 
+    def _entry(self, table: Table) -> dict:
+        return self._state["tables"].get(table.name, {})
+
     def _partition_paths(self, path: str) -> dict[str, str]:
         prefix = f"{path}/{_PART}="
         return {child.removeprefix(prefix): child for child in self._folder.children(path) if child.startswith(prefix)}
@@ -163,11 +205,18 @@ class Warehouse:
         return reader.parquet(*map(self._folder.location, paths))
 
     def _save(self, write: Write) -> dict[str, str]:
-        """Write the rows to a new folder and return the path of each partition that got any."""
+        """Write the rows to a new folder and return the path of each partition that got any.
+
+        A table that was once clustered keeps that layout, whichever declaration a later job writes it by.
+        """
         if write.rows is None:
             return {}
-        table, path = write.table, f"{write.table.name}/{uuid.uuid4().hex}"
-        rows = _arranged(_by_column_name(write.rows, table), table)
+        table, rows, path = write.table, write.rows, f"{write.table.name}/{uuid.uuid4().hex}"
+        if not table.cluster_by:
+            table = dataclasses.replace(table, **self._entry(table).get("layout", {}))
+        if write.amends:
+            table, rows = _with_amendment_columns(table), rows.withColumn("_version", F.expr(f"{self.version + 1}L"))
+        rows = _arranged(_by_column_name(rows, table), table)
         writer = rows.write.options(**(_SMALL_PAGES if table.cluster_by else {}))
         writer.parquet(self._folder.location(path), partitionBy=_PART if table.partition else None)
         return self._partition_paths(path) if table.partition else {_UNPARTITIONED: path}
@@ -185,6 +234,14 @@ def _latest_version(folder: Folder) -> int:
     return bisect.bisect_left(range(1, beyond), True, key=is_absent)
 
 
+def _paths(entry: dict, labels: Collection[str], *kinds: str) -> list[str]:
+    return [path for kind in kinds for label in labels for path in entry.get(kind, {}).get(label, [])]
+
+
+def _with_amendment_columns(table: Table) -> Table:
+    return dataclasses.replace(table, fields=table.fields + _AMENDMENT)
+
+
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
     nulls = [f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields]
     return spark.range(1).selectExpr(*nulls).limit(0)
@@ -214,8 +271,14 @@ def _register(state: dict, write: Write, paths: dict[str, str]) -> list[str]:
     entry = state["tables"].setdefault(write.table.name, {"parts": {}})
     if write.replaces is None or "columns" not in entry:
         entry["columns"] = {field.name: field.type for field in write.table.fields}
-    labels = list(entry["parts"]) if write.replaces is None else write.replaces
-    superseded = [path for label in labels for path in entry["parts"].pop(label, [])]
+    if write.table.cluster_by:
+        entry["layout"] = {"partition": write.table.partition, "cluster_by": write.table.cluster_by}
+    if write.amends:
+        entry["key"] = list(write.table.keys[0])
+    entry["changed"] = state["version"]
+    parts, amendments = entry["parts"], entry.setdefault("amendments", {})
+    labels = list(parts) if write.replaces is None else write.replaces
+    superseded = [path for label in labels for path in parts.pop(label, []) + amendments.pop(label, [])]
     for label, path in paths.items():
-        entry["parts"].setdefault(label, []).append(path)
+        (amendments if write.amends and label in parts else parts).setdefault(label, []).append(path)
     return superseded

@@ -6,21 +6,30 @@ from pyspark.sql import functions as F
 from wickline.functions.dates import DAY_MS
 from wickline.functions.numbers import percent_change
 from wickline.operators import feeds
-from wickline.schemas import AMOUNT, CANDLE_PRICES, CANDLES, COINS, MARKET_POINTS, PRICE, Table, fields
+from wickline.operators.merging import with_keys_of
+from wickline.schemas import AMOUNT, CANDLE_PRICES, CANDLES, COINS, MARKET_POINTS, PRICE, PRICE_KEY, Table, fields
 from wickline.session import materialize
 from wickline.sources.tables import read_table
-from wickline.sources.warehouse import Warehouse, Write, append, partitions_of, replace
-from wickline.streaming.runner import BY_UTC_DAY, Pace, follow, unseen
+from wickline.sources.warehouse import Warehouse, Write, amend, append, partitions_of
+from wickline.streaming.runner import BY_UTC_DAY, Pace, follow, touched, unseen
 
 _INSTANT = fields(coin_id="string", ts_ms="bigint")
 _VERSION = _INSTANT + fields(candle_id="bigint")
 
-CURRENT_CANDLES = Table("current_candles", _VERSION + CANDLE_PRICES + fields(version_count="bigint"), BY_UTC_DAY)
+CURRENT_CANDLES = Table(
+    "current_candles",
+    _VERSION + CANDLE_PRICES + fields(version_count="bigint"),
+    partition=BY_UTC_DAY,
+    keys=(("coin_id", "ts_ms"),),
+)
 QUARANTINED_CANDLES = Table("quarantined_candles", CANDLES.fields)
 _SEEN_VERSIONS = Table("seen_candle_versions", fields(ts_ms="bigint", candle_id="bigint"), BY_UTC_DAY)
 
 DAILY_BARS = Table(
-    "daily_bars", fields(coin_id="string", price_date="date", candle_count="bigint") + CANDLE_PRICES, "price_date"
+    "daily_bars",
+    fields(coin_id="string", price_date="date", candle_count="bigint") + CANDLE_PRICES,
+    partition="price_date",
+    keys=(("coin_id", "price_date"),),
 )
 _BAR_CANDLES = Table("daily_bar_candles", _VERSION + CANDLE_PRICES, BY_UTC_DAY)
 
@@ -34,13 +43,17 @@ LATEST_CHANGES = Table(
         previous_close=PRICE,
         change_pct="decimal(24,2)",
     ),
+    keys=(("coin_id",),),
+)
+_LAST_CLOSINGS = Table(
+    "last_closing_candles", _VERSION + fields(close_price=PRICE, age="int"), keys=(("coin_id", "age"),)
 )
-_LAST_CLOSINGS = Table("last_closing_candles", _VERSION + fields(close_price=PRICE))
 
 FEED_SESSIONS = Table(
     "feed_sessions",
     fields(coin_id="string", start_ms="bigint", end_ms="bigint", candle_count="bigint"),
     partition=f"end_ms div {7 * DAY_MS}",
+    keys=(("coin_id", "end_ms"),),
 )
 _SEEN_INSTANTS = Table("seen_candle_instants", _INSTANT, BY_UTC_DAY)
 
@@ -61,11 +74,11 @@ def _fold_current_candles(batch: DataFrame, warehouse: Warehouse) -> list[Write]
     days = partitions_of(CURRENT_CANDLES, batch)
     seen, dated = warehouse.read(_SEEN_VERSIONS, days), batch.where("ts_ms IS NOT NULL")
     fresh = dated.drop("received_at").distinct().join(seen, "candle_id", "left_anti")
-    versions = fresh.withColumn("version_count", F.lit(1)).unionByName(warehouse.read(CURRENT_CANDLES, days))
+    versions = fresh.withColumn("version_count", F.lit(1)).unionByName(touched(warehouse, CURRENT_CANDLES, dated))
     current = feeds.current_candles(versions, F.sum("version_count").alias("version_count"))
     undated = unseen(batch.where("ts_ms IS NULL"), warehouse.read(QUARANTINED_CANDLES), ["candle_id"])
     return [
-        replace(CURRENT_CANDLES, current, days),
+        amend(CURRENT_CANDLES, current),
         append(_SEEN_VERSIONS, unseen(dated, seen, ["candle_id"])),
         append(QUARANTINED_CANDLES, undated),
     ]
@@ -79,11 +92,11 @@ def stream_current_candles(
 
 
 def _fold_daily_bars(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-    """A revision can withdraw a day's high or low, so touched days are rolled up again from candles."""
-    days = partitions_of(_BAR_CANDLES, batch)
-    versions = batch.select(*_BAR_CANDLES.columns).unionByName(warehouse.read(_BAR_CANDLES, days))
-    current = feeds.current_candles(versions)
-    return [replace(_BAR_CANDLES, current, days), replace(DAILY_BARS, feeds.daily_bars(current), days)]
+    """A revision can withdraw a day's high or low, so touched bars are rolled up again from candles."""
+    stored = feeds.dated(warehouse.read(_BAR_CANDLES, partitions_of(_BAR_CANDLES, batch)))
+    earlier = with_keys_of(stored, feeds.dated(batch), PRICE_KEY).drop("price_date")
+    bars = feeds.daily_bars(feeds.current_candles(batch.select(*_BAR_CANDLES.columns).unionByName(earlier)))
+    return [append(_BAR_CANDLES, feeds.current_candles(batch)), amend(DAILY_BARS, bars)]
 
 
 def stream_daily_bars(
@@ -100,7 +113,8 @@ def stream_latest_change(
 
     def fold(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         """Only the closing candles of a coin's two latest days can ever matter again."""
-        candles = batch.select(*_LAST_CLOSINGS.columns).unionByName(warehouse.read(_LAST_CLOSINGS))
+        earlier = with_keys_of(warehouse.read(_LAST_CLOSINGS), batch, ["coin_id"]).drop("age")
+        candles = batch.select(*earlier.columns).union(earlier)
         newest_first = Window.partitionBy("coin_id").orderBy(F.desc("ts_ms"))
         closings = feeds.closing_candles(candles).withColumn("age", F.row_number().over(newest_first))
         last_two = materialize(closings.where("age <= 2"))
@@ -110,9 +124,9 @@ def stream_latest_change(
             .withColumn("change_pct", percent_change("close_price", "previous_close"))
             .join(read_table(spark, data_dir, COINS), "coin_id")
         )
-        return [replace(_LAST_CLOSINGS, last_two), replace(LATEST_CHANGES, latest)]
+        return [amend(_LAST_CLOSINGS, last_two), amend(LATEST_CHANGES, latest)]
 
-    return follow(spark, data_dir, CANDLES, fold, LATEST_CHANGES, output_dir, pace)
+    return follow(spark, data_dir, CANDLES, fold, LATEST_CHANGES, output_dir, pace, tracked_only=True)
 
 
 def _fold_sessions(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
@@ -131,8 +145,11 @@ def _fold_sessions(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
     )
     reached = partitions_of(FEED_SESSIONS, batch.selectExpr(f"min(ts_ms) - {DAY_MS} AS end_ms"))
     weeks = [week for week in warehouse.partitions(FEED_SESSIONS) if reached and int(week) >= int(reached[0])]
-    sessions = feeds.merge_sessions(spans.unionByName(warehouse.read(FEED_SESSIONS, weeks)), DAY_MS)
-    return [append(_SEEN_INSTANTS, fresh), replace(FEED_SESSIONS, sessions, weeks)]
+    before = with_keys_of(warehouse.read(FEED_SESSIONS, weeks), batch, ["coin_id"])
+    after = materialize(feeds.merge_sessions(spans.unionByName(before), DAY_MS))
+    changed = after.join(before, FEED_SESSIONS.columns, "left_anti")
+    outgrown = before.join(after, ["coin_id", "end_ms"], "left_anti")
+    return [append(_SEEN_INSTANTS, fresh), amend(FEED_SESSIONS, changed, deleted=outgrown)]
 
 
 def stream_feed_sessions(

@@ -1,17 +1,20 @@
 """Streams over landing responses and newly loaded daily prices, in any order and batching."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.bodies import ENDPOINTS
 from wickline.functions.numbers import LARGE_DROP_PCT
-from wickline.operators import responses, series
+from wickline.operators import alerts, responses
 from wickline.operators.merging import latest_per_key
-from wickline.operators.skew import look_up
 from wickline.schemas import (
     BY_MONTH,
     COINS,
     DAILY_PRICES,
+    DROP_ALERTS,
+    FAILED_FETCHES,
     MEASURE_COLUMNS,
     MEASURES,
     PAYLOADS,
@@ -22,20 +25,18 @@ from wickline.schemas import (
 )
 from wickline.session import materialize
 from wickline.sources.tables import read_table
-from wickline.sources.warehouse import Warehouse, Write, append, partitions_of, replace
-from wickline.streaming.runner import Pace, follow
+from wickline.sources.warehouse import Warehouse, Write, amend, append, partitions_of
+from wickline.streaming.runner import Pace, follow, touched
 
 _COIN_DAY = fields(coin_id="string", price_date="date")
 
 # A batch usually holds the responses of a few loader runs, and so touches a few of these buckets.
 _BY_RUN = "pmod(load_id, 16)"
 
-LIVE_PRICES = Table("live_prices", _COIN_DAY + MEASURES + fields(load_id="bigint"), BY_MONTH)
-FAILED_FETCHES = Table(
-    "live_failed_fetches",
-    fields(load_id="bigint", coin_id="string", endpoint="string", reason="string", status="int"),
-    _BY_RUN,
+LIVE_PRICES = Table(
+    "live_prices", _COIN_DAY + MEASURES + fields(load_id="bigint"), BY_MONTH, keys=(("coin_id", "price_date"),)
 )
+LIVE_FAILURES = dataclasses.replace(FAILED_FETCHES, name="live_failed_fetches", partition=_BY_RUN)
 _FETCHES = Table(
     "live_fetches",
     fields(
@@ -49,14 +50,10 @@ _FETCHES = Table(
         market_chart_body="string",
         settled="boolean",
     ),
-    _BY_RUN,
+    partition=_BY_RUN,
+    keys=FAILED_FETCHES.keys,
 )
 
-DROP_ALERTS = Table(
-    "drop_alerts",
-    _COIN_DAY + fields(name="string", close_price=PRICE, previous_close=PRICE, drop_pct="decimal(24,2)"),
-    BY_MONTH,
-)
 _SEEN_CLOSES = Table("seen_closes", _COIN_DAY + fields(close_price=PRICE), BY_MONTH)
 
 WEEK_WINDOWS = Table(
@@ -71,6 +68,7 @@ WEEK_WINDOWS = Table(
         close_sum="decimal(28,8)",
     ),
     partition="year(last_day) * 100 + month(last_day)",
+    keys=(("coin_id", "last_day"),),
 )
 
 
@@ -81,26 +79,24 @@ def stream_ingest_prices(
 
     def fold(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         """A body is kept only until the fetch's other response lands; the fetch is then settled."""
-        runs = partitions_of(_FETCHES, batch)
-        parts = responses.fetch_parts(batch).unionByName(warehouse.read(_FETCHES, runs), allowMissingColumns=True)
-        coin_ids = read_table(spark, data_dir, COINS).select("coin_id")
-        tracked = look_up(responses.assemble_fetches(parts), coin_ids, "coin_id", spread_by="load_id")
-        fetches = materialize(responses.with_verdicts(tracked))
-        days = materialize(responses.fetch_days(fetches.where("reason IS NULL AND settled IS NULL")))
-        months = partitions_of(LIVE_PRICES, days)
-        candidates = responses.storable(days).unionByName(warehouse.read(LIVE_PRICES, months))
+        earlier = touched(warehouse, _FETCHES, batch)
+        parts = responses.fetch_parts(batch).unionByName(earlier, allowMissingColumns=True)
+        fetches = materialize(responses.with_verdicts(responses.assemble_fetches(parts)))
+        good = fetches.where("reason IS NULL AND settled IS NULL")
+        days = materialize(responses.fetch_days(good))
+        candidates = responses.storable(days).unionByName(touched(warehouse, LIVE_PRICES, days))
 
         complete = " AND ".join(f"{endpoint}_state IS NOT NULL" for endpoint in ENDPOINTS)
         waiting_bodies = {f"{each}_body": F.expr(f"IF({complete}, NULL, {each}_body)") for each in ENDPOINTS}
         remembered = fetches.withColumns({"settled": F.expr(f"IF({complete}, true, NULL)"), **waiting_bodies})
         return [
-            replace(LIVE_PRICES, latest_per_key(candidates, PRICE_KEY, "load_id", MEASURE_COLUMNS), months),
-            replace(_FETCHES, remembered, runs),
-            replace(FAILED_FETCHES, responses.failures(fetches), runs),
+            amend(LIVE_PRICES, latest_per_key(candidates, PRICE_KEY, "load_id", MEASURE_COLUMNS)),
+            amend(_FETCHES, remembered),
+            amend(LIVE_FAILURES, responses.failures(fetches), deleted=touched(warehouse, LIVE_FAILURES, good)),
             append("live_overflowing_prices", responses.overflowing(days)),
         ]
 
-    return follow(spark, data_dir, PAYLOADS, fold, LIVE_PRICES, output_dir, pace)
+    return follow(spark, data_dir, PAYLOADS, fold, LIVE_PRICES, output_dir, pace, tracked_only=True)
 
 
 def stream_drop_alerts(
@@ -115,21 +111,11 @@ def stream_drop_alerts(
     def fold(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         """An alert is raised by the batch that brings the later to arrive of its two days."""
         fresh = batch.where("close_price IS NOT NULL").select(*_SEEN_CLOSES.columns)
-        adjoining = fresh.selectExpr("coin_id", "explode(array(price_date - 1, price_date + 1)) AS price_date")
-        earlier = warehouse.read(_SEEN_CLOSES, partitions_of(_SEEN_CLOSES, adjoining))
-        closes = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
-            earlier.join(adjoining, PRICE_KEY, "left_semi"), allowMissingColumns=True
-        )
-        alerts = (
-            series.with_one_day_returns(closes)
-            .withColumn("is_news", F.col("is_fresh") | F.lag("is_fresh").over(series.by_date()))
-            .withColumnRenamed("daily_return_pct", "drop_pct")
-            .where(F.col("is_news") & (F.col("drop_pct") <= threshold_pct))
-            .join(read_table(spark, data_dir, COINS), "coin_id")
-        )
-        return [append(_SEEN_CLOSES, fresh), append(DROP_ALERTS, alerts)]
-
-    return follow(spark, data_dir, DAILY_PRICES, fold, DROP_ALERTS, output_dir, pace)
+        earlier = warehouse.read(_SEEN_CLOSES, partitions_of(_SEEN_CLOSES, alerts.adjoining_days(fresh)))
+        drops = alerts.revealed_drops(fresh, earlier, read_table(spark, data_dir, COINS), threshold_pct)
+        return [append(_SEEN_CLOSES, fresh), append(DROP_ALERTS, drops)]
+
+    return follow(spark, data_dir, DAILY_PRICES, fold, DROP_ALERTS, output_dir, pace, tracked_only=True)
 
 
 def _fold_week_windows(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
@@ -142,20 +128,18 @@ def _fold_week_windows(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         "bigint(close_price IS NOT NULL) AS close_count",
         "close_price AS close_sum",
     )
-    ends = batch.selectExpr("explode(array(price_date, price_date + 6)) AS last_day")
-    months = partitions_of(WEEK_WINDOWS, ends)
     sums = [
         F.expr(f"CAST(sum({field.name}) AS {field.type}) AS {field.name}")
         for field in WEEK_WINDOWS.fields
         if field.name in ("days_of_data", "total_volume", "close_count", "close_sum")
     ]
     windows = (
-        shares.unionByName(warehouse.read(WEEK_WINDOWS, months).drop("avg_close"))
+        shares.unionByName(touched(warehouse, WEEK_WINDOWS, shares).drop("avg_close"))
         .groupBy("coin_id", "last_day")
         .agg(*sums)
         .withColumn("avg_close", F.expr("try_divide(double(close_sum), close_count)"))
     )
-    return [replace(WEEK_WINDOWS, windows, months)]
+    return [amend(WEEK_WINDOWS, windows)]
 
 
 def stream_moving_average(

@@ -1,25 +1,32 @@
 """Following a folder of landing Parquet files and folding each batch into a warehouse.
 
 No row is ever too late for these jobs, so no watermark could expire their state. The state therefore
-lives in partitioned tables, not on the executors: a batch reads and rewrites only the partitions that
-it touches. Its rows and its number are committed together, so a batch that Spark replays after a
-stop is applied exactly once.
+lives in partitioned tables, not on the executors: a batch reads the partitions that it touches, and
+writes only the rows that it adds or changes. Those and its progress are committed together, so a batch
+that Spark replays after a stop is applied exactly once.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wickline import loading
 from wickline.functions.dates import DAY_MS
-from wickline.schemas import Table
-from wickline.sources.tables import open_output
-from wickline.sources.warehouse import Warehouse, Write
+from wickline.operators.merging import with_keys_of
+from wickline.operators.skew import look_up
+from wickline.schemas import COINS, DAILY_PRICES, Table
+from wickline.sources.files import Folder
+from wickline.sources.tables import open_output, read_table
+from wickline.sources.warehouse import Warehouse, Write, append, partitions_of, replace
 
 BY_UTC_DAY = f"date_from_unix_date(int(ts_ms div {DAY_MS}))"
 
 # Readers of a superseded version get this long to finish.
 _GRACE_SECONDS = 3600
+# By default Spark ignores files dated over a week before the newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 Fold = Callable[[DataFrame, Warehouse], list[Write]]
 
@@ -29,7 +36,7 @@ class Pace:
     """How a stream runs: by default it takes in all landed files and ends.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running and looks for new files that often.
-    A partition is compacted once batches have appended more than ``folders_per_partition`` times.
+    A partition is compacted once batches have added to it more than ``folders_per_partition`` times.
     """
 
     interval: str | None = None
@@ -38,8 +45,9 @@ class Pace:
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int) -> DataFrame:
-    # By default Spark ignores files dated over a week before the newest one.
-    reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if not Folder(spark, data_dir).exists(f"{table.name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet to follow")
+    reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, **_ANY_AGE)
     # As a pattern, the name may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
@@ -52,30 +60,55 @@ def follow(
     target: Table,
     output_dir: str | None,
     pace: Pace,
+    tracked_only: bool = False,
 ) -> DataFrame:
-    """Commit what ``fold`` makes of each batch of ``source`` not yet taken in; then read ``target``."""
-    warehouse, name = open_output(spark, output_dir), target.name
+    """Commit what ``fold`` makes of each batch of ``source`` not yet taken in; then read ``target``.
 
-    def apply(batch: DataFrame, batch_number: int) -> None:
+    If the source is the prices of a warehouse, a batch is the rows that its loads have added since the
+    last one. With ``tracked_only``, the rows of a coin wait until it is among the folder's coins.
+    """
+    warehouse, name, origin = open_output(spark, output_dir), target.name, Warehouse(spark, data_dir)
+    waiting = Table(f"waiting_for_{name}", source.fields)
+
+    def take_in(rows: DataFrame, marks: dict) -> None:
+        admitted, held = _admit(rows, waiting, warehouse, data_dir) if tracked_only else (rows, [])
+        writes = fold(admitted, warehouse) + held
+        warehouse.commit(*writes, marks=marks)
+        for write in writes:
+            warehouse.compact(write.table, pace.folders_per_partition)
+        warehouse.discard_superseded(_GRACE_SECONDS)
+
+    def take_in_files(batch: DataFrame, batch_number: int) -> None:
+        warehouse.refresh()
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         applied_by, last_applied = warehouse.marks.get(name, (query_id, -1))
         if applied_by != query_id:
             raise RuntimeError(f"The checkpoint of {name} is gone; build its tables in a new folder.")
         if batch_number > last_applied:
-            writes = fold(batch, warehouse)
-            warehouse.commit(*writes, marks={name: (query_id, batch_number)})
-            for write in writes:
-                warehouse.compact(write.table, pace.folders_per_partition)
-            warehouse.discard_superseded(_GRACE_SECONDS)
+            take_in(batch, {name: (query_id, batch_number)})
+
+    def take_in_loads(_commits: DataFrame, _batch_number: int) -> None:
+        """Loads number their rows upwards, so the ids tell what is new however the files were rewritten."""
+        warehouse.refresh()
+        origin.refresh()
+        generation, highest = loading.generation(origin), loading.highest_price_id(origin)
+        followed, last_id = warehouse.marks.get(name, (generation, None))
+        if followed != generation:
+            raise RuntimeError(f"The prices behind {name} were reset; build its tables in a new folder.")
+        if highest != last_id:
+            prices = origin.read(source)
+            take_in(prices if last_id is None else prices.where(f"price_id > {last_id}"), {name: (generation, highest)})
+
+    if source is DAILY_PRICES and source.name in origin.table_names:
+        stream, apply = spark.readStream.options(**_ANY_AGE).text(origin.version_files), take_in_loads
+    else:
+        stream, apply = read_stream(spark, data_dir, source, pace.files_per_batch), take_in_files
+    if tracked_only and _any_tracked(waiting, warehouse, data_dir):
+        take_in(warehouse.read(waiting).limit(0), marks={})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        read_stream(spark, data_dir, source, pace.files_per_batch)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -83,6 +116,30 @@ def follow(
     return warehouse.read(target)
 
 
+def _any_tracked(waiting: Table, warehouse: Warehouse, data_dir: str) -> bool:
+    if not warehouse.partitions(waiting):
+        return False
+    coins = read_table(warehouse.spark, data_dir, COINS)
+    return not warehouse.read(waiting).select("coin_id").distinct().join(coins, "coin_id").isEmpty()
+
+
+def _admit(batch: DataFrame, waiting: Table, warehouse: Warehouse, data_dir: str) -> tuple[DataFrame, list[Write]]:
+    """The new and the waiting rows of tracked coins, and the write that keeps all others waiting."""
+    releases = _any_tracked(waiting, warehouse, data_dir)
+    rows = batch.unionByName(warehouse.read(waiting)) if releases else batch
+    tracked = read_table(warehouse.spark, data_dir, COINS).selectExpr("coin_id", "true AS is_tracked")
+    marked = look_up(rows, tracked, "coin_id", spread_by=waiting.columns[0], how="left")
+    held = (replace if releases else append)(waiting, marked.where(F.isnull("is_tracked")))
+    return marked.where("is_tracked").select(*waiting.columns), [held]
+
+
+def touched(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows with the same first key as one of ``rows``, read from just the partitions of those."""
+    if not warehouse.partitions(table):
+        return warehouse.read(table)
+    return with_keys_of(warehouse.read(table, partitions_of(table, rows)), rows, list(table.keys[0]))
+
+
 def unseen(batch: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
     """The batch's rows whose key is not in ``seen``, in its columns and without copies."""
     return batch.select(*seen.columns).distinct().join(seen, key, "left_anti")
