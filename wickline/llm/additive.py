@@ -86,7 +86,13 @@ def _empty_term(features: tuple[int, ...], cuts: list[np.ndarray]) -> Term:
 
 
 def _boost(
-    terms: list[Term], values: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int, rate: float, depth: int
+    terms: list[Term],
+    values: np.ndarray,
+    labels: np.ndarray,
+    log_odds: np.ndarray,
+    cycles: int,
+    rate: float,
+    depth: int,
 ) -> None:
     """Grow the terms' tables, and the rows' ``log_odds`` with them."""
     cells = [term.cells(values) for term in terms]

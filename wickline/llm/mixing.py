@@ -76,10 +76,12 @@ def mix_sources(
     return columns.unpack(placed, "size", "source_size", "target", "taken", "pieces")
 
 
-def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """The result of ``mix_sources`` as whole documents: each as often as it is taken, to the nearest time."""
+def mixed_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs``, whole, each as often as ``mix_sources`` takes its words, to the nearest time."""
+    sized = columns.pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=columns.word_count())
     times = F.expr("IF(size > 0, int((2 * taken + size) div (2 * size)), 0)")
-    return columns.unpack(columns.pack(mixed, repeat=F.explode(F.array_repeat(F.lit(0), times))))
+    mixed = mix_sources(sized, weights, F.col("size"), **options)
+    return columns.unpack(mixed.select("row", F.explode(F.array_repeat(F.lit(0), times))))
 
 
 def apportion(sources: DataFrame, blocks: int, shards: int) -> DataFrame:
