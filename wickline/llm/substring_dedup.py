@@ -33,6 +33,8 @@ _HOLDER = np.dtype([("doc_id", "i8"), ("text_key", "i8"), ("start", "i4"), ("win
 _COLLECTION = f"holders binary, strings binary, {STORED_COLUMNS}"
 _RESULT = "kept binary, spans array<struct<start: long, stop: long>>"
 _SLICE_BYTES = 2 << 20
+# Collections are small enough for the processor's cache, so several travel together.
+_COLLECTIONS_PER_GROUP = 16
 # Collections are large rows, so the writer is to look at the size of its buffers after every few.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4}
 
@@ -115,7 +117,7 @@ def _travelling(cutter: Cutter, texts: pa.Array, anchors: pa.ListArray) -> Fragm
 
 
 def _record_type(cutter: Cutter) -> np.dtype:
-    return np.dtype([("holder", _HOLDER), ("bytes", "u1", (cutter.most_bytes,))])
+    return np.dtype([("holder", _HOLDER), ("collection", "u1"), ("bytes", "u1", (cutter.most_bytes,))])
 
 
 def _deal(batches: Iterator[pa.RecordBatch], cutter: Cutter, collections: int) -> Iterator[pa.RecordBatch]:
@@ -125,11 +127,16 @@ def _deal(batches: Iterator[pa.RecordBatch], cutter: Cutter, collections: int) -
             fragments = _travelling(cutter, rows["text"], rows["anchors"]).split(cutter.most_windows)
             is_crowded = arrays.is_among(fragments.anchor, rows["crowded"].flatten())
             for records, anchors in _records(cutter, rows, fragments.where(~is_crowded), cutter.most_windows):
-                yield arrays.parcels(records, anchors % collections)
+                yield _parcels(records, anchors % collections)
             for records, _ in _records(cutter, rows, fragments.where(is_crowded), most_windows=1):
                 starts = np.arange(len(records)) * cutter.most_bytes
                 hashes = arrays.hash_spans(records["bytes"].ravel(), starts, np.full(len(starts), cutter.window_bytes))
-                yield arrays.parcels(records, hashes % collections)
+                yield _parcels(records, hashes % collections)
+
+
+def _parcels(records: np.ndarray, collections: np.ndarray) -> pa.RecordBatch:
+    groups, records["collection"] = np.divmod(collections, _COLLECTIONS_PER_GROUP)
+    return arrays.parcels(records, groups)
 
 
 def _records(
@@ -148,7 +155,7 @@ def _records(
         is_inside = np.arange(cutter.most_bytes) < (windows + cutter.window_bytes - 1)[:, None]
         records["bytes"] = np.where(is_inside, following[offsets[text] + start], BLANK)
         is_first = _is_least(holders["doc_id"], _string_numbers(records))
-        yield records[is_first], anchor[is_first]
+        yield records.compress(is_first), anchor[is_first]
 
 
 def _string_numbers(records: np.ndarray) -> np.ndarray:
@@ -171,11 +178,13 @@ def _first_windows(dealt: DataFrame, cutter: Cutter, columns_per_pass: int) -> D
         records = np.empty(0, _record_type(cutter))
         for batch in parcels:
             records = np.concatenate([records, arrays.unwrap(batch["records"], records.dtype)])
-            records = records[_is_least(records["holder"]["doc_id"], _string_numbers(records))]
-        numbers = _string_numbers(records)
-        index = CollectionBwt.begin(records["bytes"][np.unique(numbers, return_index=True)[1]])
-        entries = {"holders": records["holder"].tobytes(), "strings": numbers.tobytes()}
-        yield pa.RecordBatch.from_pylist([entries | index.advance(columns_per_pass).stored()])
+            records = records.compress(_is_least(records["holder"]["doc_id"], _string_numbers(records)))
+        for collection in np.unique(records["collection"]):
+            members = records.compress(records["collection"] == collection)
+            numbers = _string_numbers(members)
+            index = CollectionBwt.begin(members["bytes"][np.unique(numbers, return_index=True)[1]])
+            entries = {"holders": members["holder"].tobytes(), "strings": numbers.tobytes()}
+            yield pa.RecordBatch.from_pylist([entries | index.advance(columns_per_pass).stored()])
 
     def resumed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, CollectionBwt]]:
         for batch in batches:
