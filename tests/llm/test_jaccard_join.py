@@ -61,7 +61,7 @@ def test_the_threshold_is_inclusive_and_exact(spark):
 def test_groups_and_pairs_equal_brute_force(spark, similarity):
     rows = tangled_documents()
     expected = brute_force.near_duplicate_groups(rows, similarity.words, similarity.threshold)
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), similarity), expected)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), similarity).drop("original_id"), expected)
 
     sets = [brute_force.shingles(text, similarity.words) for _, text in rows]
     links = brute_force.links(sets, similarity.threshold)
@@ -70,8 +70,10 @@ def test_groups_and_pairs_equal_brute_force(spark, similarity):
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, odd_documents()))
-    assert_same_rows(near_duplicate_groups(docs), brute_force.near_duplicate_groups(odd_documents(), 5, 0.8))
+    groups = near_duplicate_groups(with_clashing_columns(documents(spark, odd_documents())))
+    assert_same_rows(groups.drop("original_id"), brute_force.near_duplicate_groups(odd_documents(), 5, 0.8))
+    copies = groups.where("NOT doc_id <=> original_id").select("doc_id", "original_id")
+    assert_same_rows(copies, [(None, 20), (2**63 - 1, -(2**62))])
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -86,7 +88,7 @@ def test_one_row_of_each_group_stays(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]])
 def test_a_corpus_without_words(spark, rows):
-    assert_same_rows(near_duplicate_groups(documents(spark, rows)), [(doc_id, 0, doc_id) for doc_id, _ in rows])
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), [(own, 0, own, own) for own, _ in rows])
 
 
 def test_the_report_equals_its_sql(spark, sample_dir):

@@ -54,10 +54,13 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach from it.
 
+    ``original_id`` is the least id among its linked exact copies, which stands for it in ``similar_pairs``.
     Each of repeated rows is returned. Null ids link like others, but name a group only if it has no other.
     """
     rows = settle(_identified(docs, similarity.shingle_count(columns.text()).alias("n_shingles")))
-    return _with_leaders(rows, docs, similarity).selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id")
+    return _with_leaders(rows, docs, similarity).selectExpr(
+        "doc_id", "n_shingles", "leader.doc_id AS component_id", "coalesce(original_id, doc_id) AS original_id"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -98,13 +101,13 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 
 def _with_leaders(rows: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``leader``, the ``doc_id`` and ``digest`` of the first row of the group."""
+    """Add ``leader``, the ``doc_id`` and ``digest`` of the group's first row, and any ``original_id``."""
     texts = _distinct_texts(rows)
     components = _components(*_neighbourhoods(docs, texts, similarity), similarity)
     own = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "digest")
     texts = texts.join(components, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     leaders = with_group_totals(texts, ["component"], "digest", leader=(F.min, own), size=(F.sum, "copies"))
-    leaders = settle(leaders.where("size > 1").select("digest", "leader"))
+    leaders = settle(leaders.where("size > 1").selectExpr("digest", "leader", "doc_id AS original_id"))
     return look_up(rows, leaders, "digest", "doc_id", "left").withColumn("leader", F.coalesce("leader", own))
 
 

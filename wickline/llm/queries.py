@@ -113,7 +113,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linked by a Jaccard similarity of 0.85 or more on shingles of four words."""
     similarity = jaccard_join.Similarity(words=4, threshold=0.85)
-    return jaccard_join.near_duplicate_groups(_texts(spark, data_dir), similarity)
+    return jaccard_join.near_duplicate_groups(_texts(spark, data_dir), similarity).drop("original_id")
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
