@@ -32,17 +32,20 @@ _SLICE_BYTES = 4 << 20
 
 
 def remove_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20, batches: int = 4) -> DataFrame:
-    """Index ``docs`` in ``batches`` and return ``LineIndex.clean`` of them.
+    """Put ``docs`` into a scratch index in ``batches``, and return ``LineIndex.clean`` of them.
 
     The batches go from the largest ids down, so that early runs settle the common lines for good.
     """
-    index = LineIndex(docs.sparkSession, output_folder(docs.sparkSession, None), min_documents, min_length)
+    scratch = Folder(docs.sparkSession, output_folder(docs.sparkSession, None))
+    index = LineIndex(docs.sparkSession, scratch.root, min_documents, min_length)
     sightings = index.sightings(docs)
     shares = [batch / batches for batch in range(batches)]
     cuts = sightings.agg(F.approx_percentile("doc_id", shares)).first()[0] or []
     for high, low in pairwise([2**63, *sorted({columns.LEAST_ID, *cuts[1:]}, reverse=True)]):
         index.add(sightings.where(F.col("doc_id").between(low, high - 1)))
-    return index.clean(docs, sightings)
+    cleaned = index.clean(docs, sightings)
+    scratch.remove("")
+    return cleaned
 
 
 class LineIndex:
