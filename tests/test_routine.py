@@ -1,7 +1,9 @@
 import pytest
 
-from tests.support import Stopped, assert_same_rows, run_duckdb, stop_at_commit
-from wickline.plans import analysis, routine, routine_sql
+from tests.odd_market import LANDED
+from tests.support import Stopped, assert_same_rows, rows_of, run_duckdb, stop_at_commit, write_tables
+from wickline.plans import analysis, loads, routine, routine_sql
+from wickline.schemas import COIN_RECORDS, EVENT_RECORDS, PAYLOADS
 from wickline.sources.warehouse import Warehouse
 
 
@@ -17,3 +19,16 @@ def test_a_routine_stopped_after_each_step_and_repeated_ends_like_an_unbroken_on
     assert len(published.table_names) == 19
     assert_same_rows(published.read("data_coverage"), analysis.data_coverage(spark, store))
     assert not Warehouse(spark, store).read("failed_fetches").isEmpty()
+
+
+def test_a_store_that_is_built_again_alerts_again(spark, tmp_path, output_dir):
+    # A made-up fetch of two days, the second 10% lower.
+    fetch = [
+        (1, "a", "ohlc", 200, "[[0, 1, 1, 1, 10], [86400000, 1, 1, 1, 9]]", LANDED),
+        (1, "a", "market_chart", 200, '{"total_volumes": [], "market_caps": []}', LANDED),
+    ]
+    for _ in range(2):
+        landing = write_tables(tmp_path, {COIN_RECORDS: [(1, 1, "a", "A", "A")], EVENT_RECORDS: [], PAYLOADS: []})
+        loads.full_load(spark, landing, output_dir)
+        write_tables(tmp_path, {PAYLOADS: fetch})
+        assert [row[:4] for row in rows_of(routine.daily_update(spark, landing, output_dir))] == [("a", 2, 1, -10)]

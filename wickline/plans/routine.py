@@ -15,18 +15,27 @@ from wickline.sources.warehouse import Warehouse, append, partitions_of, replace
 
 DAILY_ALERTS = dataclasses.replace(DROP_ALERTS, name="daily_drop_alerts")
 
-_BEGAN_AFTER = "routine_began_after_price_id"
-_ALERTED_UP_TO = "routine_alerted_up_to_price_id"
+_PROGRESS = "daily_update"
+
+
+def _progress(store: Warehouse) -> dict:
+    """The price id after which the routine ``began`` on this store. A reset of the tables starts it anew."""
+    progress, generation = store.marks.get(_PROGRESS, {}), loading.generation(store)
+    if progress.get("generation") == generation:
+        return progress
+    return {"generation": generation, "began": loading.highest_price_id(store)}
 
 
 def _raise_alerts(store: Warehouse, threshold_pct: float) -> None:
-    """The alerts are committed with the last price id that they cover, so a restart finds what is left to do."""
-    done = store.marks.get(_ALERTED_UP_TO, store.marks[_BEGAN_AFTER])
+    """The alerts are committed with the last price id ``alerted`` on, so a restart finds what is left to do."""
+    progress = _progress(store)
+    done = progress.get("alerted", progress["began"])
     fresh = store.read(DAILY_PRICES).where(F.col("price_id") > done)
     months = partitions_of(DAILY_PRICES, alerts.adjoining_days(fresh))
     earlier = store.read(DAILY_PRICES, months).where(F.col("price_id") <= done)
     drops = alerts.revealed_drops(fresh, earlier, store.read(COINS), threshold_pct)
-    store.commit(append(DAILY_ALERTS, drops), marks={_ALERTED_UP_TO: loading.highest_price_id(store)})
+    write = append if "alerted" in progress else replace
+    store.commit(write(DAILY_ALERTS, drops), marks={_PROGRESS: progress | {"alerted": loading.highest_price_id(store)}})
 
 
 def daily_update(
@@ -44,8 +53,8 @@ def daily_update(
     change, with the prices and alerts that all runs of this routine have added to the store.
     """
     store = working_copy(spark, data_dir, store_dir, *STORED_TABLES)
-    began_after = store.marks[_BEGAN_AFTER] if _BEGAN_AFTER in store.marks else loading.highest_price_id(store)
-    loading.append_fetches(store, read_table(spark, data_dir, PAYLOADS), {_BEGAN_AFTER: began_after})
+    progress = _progress(store)
+    loading.append_fetches(store, read_table(spark, data_dir, PAYLOADS), {_PROGRESS: progress})
     _raise_alerts(store, threshold_pct)
 
     coins, prices, events = map(store.read, STORED_TABLES)
@@ -54,7 +63,7 @@ def daily_update(
         results |= reports.dashboard_datasets(closes, coins, events)
         published = open_output(spark, output_dir or store.root).commit(*map(replace, results, results.values()))
 
-    added = prices.where(F.col("price_id") > began_after).groupBy("coin_id").agg(F.count("*").alias("rows_added"))
+    added = prices.where(F.col("price_id") > progress["began"]).groupBy("coin_id").agg(F.count("*").alias("rows_added"))
     alerted = store.read(DAILY_ALERTS).groupBy("coin_id")
     alerted = alerted.agg(F.count("*").alias("alert_count"), F.min("drop_pct").alias("worst_drop_pct"))
     return (
