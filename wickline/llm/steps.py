@@ -24,4 +24,5 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def settle(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into the shared folder and free the shuffle files that led to it."""
     with releasing_shuffles(frame.sparkSession):
-        return materialize(frame)
+        # A DataFrame takes the setting from the moment when it is made, hence a new one.
+        return materialize(frame.select("*"))
