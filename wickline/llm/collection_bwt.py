@@ -29,16 +29,17 @@ class CollectionBwt:
 
     @classmethod
     def begin(cls, strings: np.ndarray) -> "CollectionBwt":
-        """Start on at least one string of at most 65,535 bytes, each padded on the right with ``BLANK``."""
-        count = len(strings)
-        return cls(strings, np.full(count, BLANK, np.uint8), np.zeros(count, np.uint16), np.arange(count))
+        """Start on at least one string, each padded on the right with ``BLANK``."""
+        count, length_type = len(strings), np.min_scalar_type(strings.shape[1])
+        return cls(strings, np.full(count, BLANK, np.uint8), np.zeros(count, length_type), np.arange(count))
 
     @classmethod
     def from_stored(cls, stored: dict[str, bytes]) -> "CollectionBwt":
         cursors = np.frombuffer(stored["cursors"], np.int64).copy()
         pending = np.frombuffer(stored["pending"], np.uint8).reshape(len(cursors), -1)
         transform = np.frombuffer(stored["transform"], np.uint8).copy()
-        return cls(pending, transform, np.frombuffer(stored["common"], np.uint16), cursors)
+        common = np.frombuffer(stored["common"], f"u{len(stored['common']) // len(transform)}")
+        return cls(pending, transform, common, cursors)
 
     def stored(self) -> dict[str, bytes]:
         return {name: values.tobytes() for name, values in vars(self).items()}
@@ -62,27 +63,29 @@ class CollectionBwt:
         strings = np.flatnonzero(column != BLANK)
         rows, size, empties = self.cursors[strings], len(self.transform), len(self.cursors)
         self.transform[rows] = column[strings]
-        is_extended, string_at = np.ones(size, bool), np.empty(size, np.int32)
+        is_extended, string_at = np.ones(size, bool), np.empty(size, np.min_scalar_type(empties))
         is_extended[rows], string_at[rows] = False, strings
 
         # The last-to-first mapping: the rows in the order of their bytes are the longer suffixes in theirs.
         by_byte = np.argsort(self.transform, kind="stable")[: size + len(strings) - empties]
-        is_old = np.concatenate([np.ones(empties, bool), is_extended.take(by_byte)])
-        ranks = np.flatnonzero(~is_old[empties:])
-        self.cursors[string_at[by_byte[ranks]]] = empties + ranks
+        is_old = np.ones(size + len(strings), bool)
+        ranks = np.flatnonzero(~is_extended.take(by_byte, out=is_old[empties:], mode="clip"))
+        self.cursors[string_at.take(by_byte.take(ranks))] = empties + ranks
 
         # Only a new suffix and the one below it get a new neighbour above.
-        changed = np.flatnonzero(~(is_old[empties:] & is_old[empties - 1 : -1]))[::-1]
-        lengths = self._extended_prefixes(by_byte[changed - 1], by_byte[changed])
-        transform, common = np.full(len(is_old), BLANK, np.uint8), np.empty(len(is_old), np.uint16)
+        changed = np.append(ranks, np.minimum(ranks + 1, len(by_byte) - 1))[::-1]
+        lengths = self._extended_prefixes(by_byte.take(changed - 1), by_byte.take(changed))
+        transform, common = np.full(len(is_old), BLANK, np.uint8), np.empty(len(is_old), self.common.dtype)
         transform[is_old], common[is_old] = self.transform, self.common
         common[empties + changed] = lengths
         self.transform, self.common = transform, common
 
     def _extended_prefixes(self, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The common prefix of each two rows' suffixes once both are extended by the byte before them."""
-        alike = np.flatnonzero((self.transform[upper] == self.transform[lower]) & (upper < lower))
-        bounds, lengths = np.empty(2 * len(alike), np.int64), np.zeros(len(upper), np.uint16)
-        bounds[::2], bounds[1::2] = upper[alike] + 1, lower[alike] + 1
-        lengths[alike] = np.minimum.reduceat(np.append(self.common, np.uint16(0)), bounds)[::2] + 1
-        return lengths
+        """The common prefix of each two rows' suffixes once both are extended by the byte before them.
+
+        The rows should mostly descend, or ``reduceat`` also goes through the stretches between the pairs.
+        """
+        alike = (self.transform.take(upper) == self.transform.take(lower)) & (upper < lower)
+        bounds = np.empty(2 * len(upper), np.int64)
+        bounds[::2], bounds[1::2] = upper, lower
+        return (np.minimum.reduceat(np.concatenate([self.common[1:], self.common[:1]]), bounds)[::2] + 1) * alike
