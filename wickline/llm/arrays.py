@@ -19,6 +19,8 @@ def text_udf(
         for texts in batches:
             for rows in slices(byte_view(texts)[1], slice_bytes):
                 yield function(texts[rows])
+                # Arrow's allocator keeps what it frees, and the worker outlives the task.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 

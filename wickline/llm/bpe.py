@@ -21,6 +21,7 @@ from wickline.llm.bpe_automaton import Lexicon, Merge, compile_merges, encode_wo
 
 _SLICE_BYTES = 4 << 20
 _CACHE_BYTES = 48 << 20
+_CHUNKS_PER_STEP = 30_000
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # A made-up text, as its chunks, that shows whether a file's rules look across white space.
@@ -71,8 +72,9 @@ class Codec:
         chunks, offsets = _split_before_spaces(texts)
         known = len(self._chunks)
         numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunk_ids = pa.concat_arrays([self._chunk_ids, self._encode_chunks(numbered.dictionary[known:])])
         self._chunks = numbered.dictionary
+        new = (self._chunks[at : at + _CHUNKS_PER_STEP] for at in range(known, len(self._chunks), _CHUNKS_PER_STEP))
+        self._chunk_ids = pa.concat_arrays([self._chunk_ids, *map(self._encode_chunks, new)])
         return _regrouped(self._chunk_ids.take(numbered.indices[known:]), offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
