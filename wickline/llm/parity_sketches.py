@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from wickline.llm import arrays
 
 _LEAST_BAND_RATIO = Fraction(3, 2)
+# These keep the few shingles of a short text from falling into too few segments.
+_EXTRA_SEGMENTS = 16
 _BITS_PER_DIFFERENCE = 16
 
 
@@ -83,9 +85,10 @@ class JaccardBound:
         """The segments of the sets' sketches as join keys: for each its set, its key and its sketch's tag.
 
         A set is sketched for its size band, and for the band below if it can be similar to a set there.
-        The sketch has a quarter more 64-bit segments than similar sets of the band can have differences.
+        The sketch has over a quarter more 64-bit segments than similar sets of the band can have differences.
         Each shingle is XORed into one segment, so by the pigeonhole principle they agree in at least
-        ``spare + 1``. The tag is twice that ``spare``, plus 1 in the lower band.
+        ``spare + 1``. Empty segments match unrelated sets, so the spare ones are spent on leaving those
+        out. The tag is twice the ``spare`` that remain, plus 1 in the lower band.
         """
         sizes = sets.sizes
         least_partners = -(-sizes * self._threshold.numerator // self._threshold.denominator)
@@ -94,13 +97,20 @@ class JaccardBound:
         sketched, band = np.append(at_home, visiting), np.append(own[at_home], lowest[visiting])
 
         largest = self._band_edges[band] - 1
-        counts = self.most_different(largest) * 5 // 4 + 1
+        counts = self.most_different(largest) * 5 // 4 + _EXTRA_SEGMENTS
         spare = counts - 1 - self.most_different(np.minimum(sizes[sketched], largest))
         members, sketch = sets.take(sketched), arrays.owners(sizes[sketched])
         segment = (members.hashes >> np.uint64(33)).view(np.int64) * counts[sketch] >> 31
-        keys = arrays.mix(arrays.ranges(band << 32, counts))
-        np.bitwise_xor.at(keys, arrays.offsets_of(counts)[sketch] + segment, arrays.mix(members.hashes))
-        return np.repeat(sketched, counts), keys, np.repeat(2 * spare + (band < own[sketched]), counts)
+        offsets, parities = arrays.offsets_of(counts), np.zeros(counts.sum(), np.uint64)
+        np.bitwise_xor.at(parities, offsets[sketch] + segment, arrays.mix(members.hashes))
+
+        empty = np.flatnonzero(parities == 0)
+        empty_offsets = np.searchsorted(empty, offsets)
+        spent = np.minimum(np.diff(empty_offsets), spare)
+        keys = parities ^ arrays.mix(arrays.ranges(band << 32, counts))
+        keys = np.delete(keys, empty[arrays.ranges(empty_offsets[:-1], spent)])
+        tags = 2 * (spare - spent) + (band < own[sketched])
+        return np.repeat(sketched, counts - spent), keys, np.repeat(tags, counts - spent)
 
     def candidates(self, sets: ShingleSets, probes: int, first_partner: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each of the first ``probes`` sets, and the later ones from ``first_partner`` on that may be similar."""
