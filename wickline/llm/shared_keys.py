@@ -62,7 +62,7 @@ def _routed(postings: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
     is_shared = _is_shared(postings)
     shared = postings[is_shared]
     witnesses = shared[np.unique(shared["key"], return_index=True)[1]]
-    witnesses["text_key"], witnesses["tag"] = ~witnesses["text_key"], _WITNESS
+    witnesses["text_key"] = witnesses["tag"] = _WITNESS
     homebound = np.concatenate([postings[~is_shared], witnesses])
     for records, route in ((homebound, "key"), (shared, "text_key")):
         parcels = arrays.parcels(records, records[route] % groups)
@@ -80,9 +80,19 @@ def _is_shared(postings: np.ndarray) -> np.ndarray:
     return is_shared
 
 
-def _gather(parcels: pa.Table) -> pa.Table:
-    contents, is_shared = parcels["records"].combine_chunks(), parcels["is_shared"].to_numpy()
-    known, at_home = (arrays.unwrap(contents.filter(chosen), _POSTING) for chosen in (is_shared, ~is_shared))
-    found = np.concatenate([known, at_home[_is_shared(at_home) & (at_home["tag"] != _WITNESS)]])
-    table = pa.table({name: found[name] for name in _POSTING.names})
+def _distinct(postings: np.ndarray) -> pa.Table:
+    table = pa.table({name: postings[name] for name in _POSTING.names})
     return table.group_by(table.column_names, use_threads=False).aggregate([])
+
+
+def _gather(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every slice may send the same witness or the same copy, so repeats are dropped whenever they pile up."""
+    at_home, limit = np.empty(0, _POSTING), 2 * _KEYS_PER_GROUP
+    for batch in parcels:
+        is_shared = batch["is_shared"].to_numpy(zero_copy_only=False)
+        yield from _distinct(arrays.unwrap(batch["records"].filter(is_shared), _POSTING)).to_batches()
+        at_home = np.concatenate([at_home, arrays.unwrap(batch["records"].filter(~is_shared), _POSTING)])
+        if len(at_home) > limit:
+            at_home = np.unique(at_home)
+            limit = max(limit, 2 * len(at_home))
+    yield from _distinct(at_home[_is_shared(at_home) & (at_home["tag"] != _WITNESS)]).to_batches()
