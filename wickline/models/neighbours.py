@@ -151,7 +151,9 @@ def _plan_visits(shapes: DataFrame, centres: np.ndarray, peers: int, recall: flo
     return nearest_cells
 
 
-def similar_coins(prices: DataFrame, peers: int = 5, recall: float = 0.95, grid: cells.Grid = cells.Grid()) -> DataFrame:
+def similar_coins(
+    prices: DataFrame, peers: int = 5, recall: float = 0.95, grid: cells.Grid = cells.Grid()
+) -> DataFrame:
     """The most correlated ``peers`` of each currently traded coin, approximately.
 
     Each coin searches its nearest cells, enough of them to find about ``recall`` of its true peers.
