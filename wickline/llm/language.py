@@ -156,6 +156,7 @@ def _examples(labelled: DataFrame, counts: dict[str, int], size: int, longest_ng
         labelled.withColumn("language", F.array_position(F.lit(list(counts)), F.col("lang")).cast("int") - 1)
         .where(F.col("draw") < F.get(shares, "language"))
         .select("language", "draw", ngrams("text").alias("ngrams"))
+        .repartitionById(len(counts), "language")
         .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("draw")))
         .where(F.col("place") <= size)
     )
