@@ -57,6 +57,16 @@ def test_shards_hold_equal_blocks_in_the_sources_proportions(spark):
     assert tokens == {(source, shard): quota * 40 for source, quota in (("a", 3), ("b", 6)) for shard in range(4)}
 
 
+@pytest.mark.parametrize("small_size", [1, 7, 12_345])
+def test_a_small_source_beside_trillions_of_tokens_meets_its_target(spark, small_size):
+    rows = [(0, "small", small_size), *[(n, "ab"[n % 2], 10**12 + n) for n in range(1, 21)]]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
+    mixed = mixing.mix_sources(docs, weights_of(spark, {"small": 1, "a": 2, "b": 3}), size=F.col("tokens"))
+    for members in grouped(mixed.collect(), "source").values():
+        assert sum(row.taken for row in members) == pytest.approx(members[0].target, rel=0.01)
+        assert all(row.taken <= 3 * row.size for row in members)
+
+
 def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
     docs = documents(spark, [(n, prose(n, 1 + n % 9), "a") for n in range(300)], "source")
 

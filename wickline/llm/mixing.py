@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from wickline.llm import columns
 from wickline.session import materialize, shuffle_partitions
 
+# Blocks shrink until the least target holds this many, so that rounding to whole blocks costs it about 1% at most.
+_LEAST_BLOCKS_PER_SOURCE = 100
+
 
 def mix_sources(
     docs: DataFrame,
@@ -33,7 +36,8 @@ def mix_sources(
     ``docs`` and ``weights`` both have a ``source``, of which null is one, and ``weights`` a ``weight``.
     A source without a positive weight gives nothing. ``size`` counts a document's tokens, by default
     its words. The mix holds ``share`` of all tokens, but no source more than ``max_repeats`` times;
-    what a source cannot give is shared among the others by weight.
+    what a source cannot give is shared among the others by weight. A shard has about ``blocks_per_shard``
+    blocks, or more and smaller ones if a small source would otherwise be rounded away.
 
     Adds ``size``, the source's ``source_size`` and ``target``, the tokens ``taken`` with repeats counted,
     and their ``pieces``: structs of ``shard``, ``first`` token and number of ``tokens``. Each of repeated
@@ -136,8 +140,9 @@ def _tokens_per_weight(sources: DataFrame, share: float) -> float:
 
 def _stretches(sources: DataFrame, shards: int, blocks_per_shard: int) -> DataFrame:
     """For each source, the tokens from ``low`` to ``high`` that each shard takes in each pass over it."""
-    total = round(sources.agg(F.zeroifnull(F.sum("target"))).first()[0])
-    block = max(1, math.ceil(total / (shards * blocks_per_shard)))
+    targets = sources.where("target > 0").agg(F.sum("target"), F.min("target")).first()
+    total, least = (round(value or 0) for value in targets)
+    block = max(1, min(math.ceil(total / (shards * blocks_per_shard)), least // _LEAST_BLOCKS_PER_SOURCE))
     stretch = "struct(shard, greatest(low - passed, 0) AS low, least(high - passed, source_size) AS high)"
     return (
         apportion(sources, round(total / block), shards)
