@@ -1,12 +1,14 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
-    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work FOLDER]
 
 The data folder holds ``documents.parquet`` and ``labels.parquet``, and ``TOKENIZER_DIR`` names the folder
 of the vocabulary. Every stage but the last returns documents with the columns that they came with.
 """
 
 import argparse
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,26 +56,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, each to the Parquet table that the one before has written.
 
-    The tables lie in a new folder inside the shared one. Each is removed once the next is complete.
+    With a ``work_dir`` all tables stay there, and a stopped run goes on after its last complete stage.
+    Without one they lie in a new folder inside the shared one, and each is removed once the next is complete.
     """
-    folder, previous = Folder(spark, output_folder(spark, None)), None
+    folder, previous = Folder(spark, output_folder(spark, work_dir)), None
     docs = queries.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        with releasing_shuffles(spark):
-            result.write.parquet(folder.location(name))
-        if previous:
+        table = _finished_table(folder, name, sf_dir) or _write_table(stage(spark, docs, sf_dir), folder, name, sf_dir)
+        if previous and not work_dir:
             folder.remove(previous)
-        docs, previous = spark.read.schema(result.schema).parquet(folder.location(name)), name
+        docs, previous = spark.read.parquet(folder.location(table)), table
     return docs
 
 
+def _finished_table(folder: Folder, name: str, sf_dir: str) -> str | None:
+    if not folder.exists(f"{name}.json"):
+        return None
+    receipt = json.loads(folder.read_text(f"{name}.json"))
+    if receipt["data"] != sf_dir:
+        raise ValueError(f"{folder.root} holds the stages of other data, {receipt['data']}")
+    return receipt["table"]
+
+
+def _write_table(result: DataFrame, folder: Folder, name: str, sf_dir: str) -> str:
+    """Each attempt writes a new table, which counts only once the receipt ``<name>.json`` points to it."""
+    spark, table = result.sparkSession, f"{name}-{uuid.uuid4().hex}"
+    with releasing_shuffles(spark):
+        result.write.parquet(folder.location(table))
+    rows = spark.read.parquet(folder.location(table)).count()
+    folder.publish_text(f"{name}.json", json.dumps({"data": sf_dir, "table": table, "rows": rows}))
+    return table
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="new Parquet folder for the tokens")
+    parser.add_argument("--work", metavar="FOLDER", help="keep each stage's table here, and resume from those")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    run(build_session(), options.data, options.work).write.parquet(options.output)
