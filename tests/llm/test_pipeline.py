@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 import corpus_pipeline
@@ -34,3 +36,31 @@ def test_odd_and_empty_corpora_pass_all_stages(spark, tmp_path, rows):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     kept = [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()]
     assert [kept.count(doc_id) for doc_id in (1, 6, 7, 8, 20, 22, 50, 51)] == [0, 0, *[bool(rows), 0] * 3]
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    data, other, work = (str(tmp_path / name) for name in ("data", "other", "work"))
+    for folder in (data, other):
+        documents(spark, [(n, "text") for n in range(10)]).write.parquet(f"{folder}/documents.parquet")
+    started = []
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    even, failing, large = "doc_id % 2 = 0", "assert_true(doc_id < 8, 'stopped') IS NULL", "doc_id > 4"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(even)), ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data, work)
+    corpus_pipeline.STAGES[1] = ("second", keeping(large))
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.run(spark, data, work), [(6, "text"), (8, "text")])
+    assert started == [even, failing, large]
+
+    receipt = json.loads((tmp_path / "work" / "first.json").read_text())
+    assert receipt["rows"] == spark.read.parquet(f"{work}/{receipt['table']}").count() == 5
+    with pytest.raises(ValueError, match="stages of other data"):
+        corpus_pipeline.run(spark, other, work)
