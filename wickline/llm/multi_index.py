@@ -96,17 +96,21 @@ class ShardSearch:
         lengths = np.linalg.norm(points.vectors - centre, axis=1)
         self._lengths = lengths.min(), lengths.max()
 
-    def search(self, queries: Points) -> list[np.ndarray]:
-        """The query's id, the point's id and their distance, for each query's k nearest found with another id."""
+    def search(self, queries: Points, reach: np.ndarray) -> list[np.ndarray]:
+        """The query's id, the point's id and their distance, for each query's k nearest found with another id.
+
+        Points farther than a query's ``reach`` are not looked for.
+        """
         size = max(1, _PAIRS_PER_STEP // len(self._points.ids))
-        found = [self._search_few(queries[first : first + size]) for first in range(0, len(queries.ids), size)]
+        parts = (slice(first, first + size) for first in range(0, len(queries.ids), size))
+        found = [self._search_few(queries[part], reach[part].copy()) for part in parts]
         return [np.concatenate(column) for column in zip(*found)]
 
-    def _search_few(self, queries: Points) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _search_few(self, queries: Points, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         points, split = self._points, self._index.split(queries.codes)
         lengths = np.linalg.norm(queries.vectors - self._centre, axis=1)
         is_seen = queries.ids[:, None] == points.ids
-        reach, radius = np.full(len(split), np.inf), np.full(len(split), float(self._index.bits))
+        radius = self._radius(lengths, reach)
         best = np.empty(0, int), np.empty(0, int), np.empty(0)
         for step in range(self._index.bits + 1):
             if not len(active := np.flatnonzero(radius >= step)):

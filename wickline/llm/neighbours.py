@@ -1,7 +1,11 @@
 """Approximate nearest neighbours by Euclidean distance, with multi-index hashing of learned binary codes.
 
 Tables of vectors have an integer ``vec_id`` and an array ``embedding``. Every row is indexed, in shards
-of bounded size, and every block of queries visits every shard. Only the best few of a visit are shuffled.
+of bounded size, and every query visits every shard, in blocks of bounded size.
+
+The visits come in growing waves. A query takes into each wave its reach, the distance of its k-th best so
+far. One shard alone rarely holds k close neighbours, so it is the reach that keeps the Hamming radius
+small, and with it the buckets probed and the candidates shuffled.
 """
 
 import math
@@ -15,8 +19,13 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays, columns
 from wickline.llm.multi_index import BinaryEncoder, Points, ShardSearch
-from wickline.session import materialize
+from wickline.llm.steps import settle
+
+# Given a shard, queries and their reach, it returns the columns of ``_FOUND``.
+Finder = Callable[[Points, Points, np.ndarray], list[np.ndarray]]
 
+_FOUND = "query_id long, vec_id long, score double"
+_WAVE_GROWTH = 4
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
@@ -39,7 +48,9 @@ class VectorIndex:
         sample = columns.bounded_sample(self._usable(vectors), sample_rows, F.lit(seed), "vec_id", "embedding")
         matrix = _matrix(sample.toArrow()["embedding"]) if rows else np.zeros((1, 1))
         self._encoder = BinaryEncoder.fit(matrix, bits, seed=seed)
-        self._points = self._coded(self._usable(vectors), "shard", self._shards)
+        # Shards are dealt by position, which also spreads repeated rows, and are fixed by storing them.
+        shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._shards).cast("int")
+        self._points = settle(self._coded(self._usable(vectors)).withColumn("shard", shard))
 
     def search(self, queries: DataFrame, k: int = 10, margin: float = 1.5) -> DataFrame:
         """Each query's ``k`` nearest found among the rows with another id, or all of those if they are fewer.
@@ -49,11 +60,11 @@ class VectorIndex:
         least of their vectors. A larger ``margin`` widens the Hamming radius, which raises the recall.
         """
         centre = self._encoder.centre
-        return self._nearest(queries, k, lambda points, asked: ShardSearch(points, centre, k, margin).search(asked))
+        return self._nearest(queries, k, lambda points, *asked: ShardSearch(points, centre, k, margin).search(*asked))
 
     def recall(self, queries: DataFrame, k: int = 10, margin: float = 1.5) -> float:
         """The share of the true nearest neighbours, found by brute force, that ``search`` returns too."""
-        exact = self._nearest(queries, k, lambda points, asked: _brute_force(points, asked, k))
+        exact = self._nearest(queries, k, lambda points, asked, _reach: _brute_force(points, asked, k))
         found = self.search(queries, k, margin).select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
         share = exact.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]
         return 1.0 if share is None else share
@@ -62,8 +73,7 @@ class VectorIndex:
         usable = vectors.where(_USABLE).where(F.size("embedding") == self._dimensions)
         return usable.selectExpr("bigint(vec_id) AS vec_id", "embedding")
 
-    def _coded(self, vectors: DataFrame, part: str, parts: int) -> DataFrame:
-        """Add each row's ``code`` and its ``part``. Parts are dealt by position, and fixed by storing them."""
+    def _coded(self, vectors: DataFrame) -> DataFrame:
         encoder = self._encoder
 
         @F.arrow_udf("binary")
@@ -72,31 +82,49 @@ class VectorIndex:
                 codes = encoder.encode(_matrix(embeddings))
                 yield arrays.binary_array(codes, np.arange(len(codes) + 1) * codes[0].nbytes)
 
-        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts).cast("int")
-        return materialize(vectors.withColumns({"code": code("embedding"), part: number}))
+        return vectors.withColumn("code", code("embedding"))
 
-    def _nearest(self, queries: DataFrame, k: int, find: Callable[[Points, Points], list[np.ndarray]]) -> DataFrame:
+    def _nearest(self, queries: DataFrame, k: int, find: Finder) -> DataFrame:
         if k < 1:
             raise ValueError("k must be positive")
         queries = self._usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        blocks = max(1, math.ceil(queries.count() / self._shard_rows))
-        asked = self._coded(queries, "block", blocks)
-        asked = asked.selectExpr("*", f"explode(sequence(0, {self._shards - 1})) AS shard")
+        queries = settle(self._coded(queries))
+        best = queries.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
+        count, visited = queries.count(), 0
+        while visited < self._shards:
+            wave = range(visited, min(max(1, _WAVE_GROWTH * visited), self._shards))
+            reach = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS reach")
+            asked = queries.join(reach, "vec_id", "left").fillna({"reach": math.inf})
+            found = self._visit(asked, count, wave, find)
+            best, visited = settle(_ranked(best.drop("rank").union(found), k)), wave.stop
+        return best
+
+    def _visit(self, queries: DataFrame, count: int, wave: range, find: Finder) -> DataFrame:
+        """What the ``count`` queries find in the shards that lie ``wave`` steps after each one's first.
+
+        The first shard is a hash of the query's id, so even a short wave keeps all shards busy.
+        """
+        blocks = max(1, math.ceil(count * len(wave) / (self._shards * self._shard_rows)))
+        asked = queries.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS step").withColumns(
+            {
+                "shard": F.pmod(F.hash("vec_id") + F.col("step"), self._shards).cast("int"),
+                "block": F.pmod(F.xxhash64("vec_id"), blocks).cast("int"),
+            }
+        )
         points = self._points.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
 
         def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
-            nothing = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-            found = find(_points(shard), _points(block)) if len(shard) and len(block) else nothing
+            found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+            if len(shard) and len(block):
+                found = find(_points(shard), _points(block), block["reach"].to_numpy())
             return pa.table(found, ["query_id", "vec_id", "score"])
 
-        return (
-            points.groupBy("shard", "block")
-            .cogroup(asked.groupBy("shard", "block"))
-            .applyInArrow(visit, "query_id long, vec_id long, score double")
-            .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score")
-        )
+        return points.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(visit, _FOUND)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
