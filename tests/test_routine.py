@@ -1,12 +1,31 @@
+from datetime import date
+from unittest.mock import patch
+
 import pytest
 
 from tests.odd_market import LANDED
-from tests.support import Stopped, assert_same_rows, rows_of, run_duckdb, stop_at_commit, write_tables
+from tests.support import Stopped, assert_same_rows, price_rows, rows_of, run_duckdb, stop_at_commit, write_tables
+from wickline.functions.dates import DAY_MS
+from wickline.operators import constraints
 from wickline.plans import analysis, loads, routine, routine_sql
-from wickline.schemas import COIN_RECORDS, EVENT_RECORDS, PAYLOADS
+from wickline.schemas import COIN_RECORDS, COINS, DAILY_PRICES, EVENT_RECORDS, MARKET_EVENTS, PAYLOADS
 from wickline.sources.warehouse import Warehouse
 
 
+@pytest.fixture
+def gap_dir(tmp_path) -> str:
+    """Made-up coins with closes around 3 January 1970, and made-up fetches that close that day at 50."""
+    before = {"both": [200, 100], "blank": [200, None], "zero": [200, 0], "far": [200], "twice": [200, 100]}
+    before |= {"untracked": [200, 100], None: [200, 100]}
+    prices = price_rows(before, date(1970, 1, 1)) + price_rows(dict.fromkeys(before, [40, 20]), date(1970, 1, 4))
+    prices += [row for row in prices if row["coin_id"] == "twice"]
+    bodies = {"ohlc": f"[[{2 * DAY_MS}, 1, 1, 1, 50]]", "market_chart": '{"total_volumes": [], "market_caps": []}'}
+    fetches = [(1, coin, endpoint, 200, body, LANDED) for coin in before for endpoint, body in bodies.items()]
+    coins = [(coin, "Name", "N") for coin in before if coin != "untracked"]
+    tables = {COINS: coins, DAILY_PRICES: prices, MARKET_EVENTS: [], PAYLOADS: fetches}
+    return write_tables(tmp_path / "landing", tables)
+
+
 def test_a_routine_stopped_after_each_step_and_repeated_ends_like_an_unbroken_one(spark, odd_dir, tmp_path):
     store, reports = str(tmp_path / "store"), str(tmp_path / "reports")
     for commit in (2, 2, 3):
@@ -32,3 +51,30 @@ def test_a_store_that_is_built_again_alerts_again(spark, tmp_path, output_dir):
         loads.full_load(spark, landing, output_dir)
         write_tables(tmp_path, {PAYLOADS: fetch})
         assert [row[:4] for row in rows_of(routine.daily_update(spark, landing, output_dir))] == [("a", 2, 1, -10)]
+
+
+def test_a_filled_gap_alerts_once_on_its_own_day_and_the_next(spark, gap_dir, output_dir):
+    expected = [(coin, date(1970, 1, 3), -50) for coin in ("both", "twice")]
+    expected += [(coin, date(1970, 1, 4), -20) for coin in ("both", "blank", "zero", "far", "twice")]
+    for _ in range(2):
+        routine.daily_update(spark, gap_dir, output_dir)
+        raised = Warehouse(spark, output_dir).read(routine.DAILY_ALERTS)
+        assert_same_rows(raised.select("coin_id", "price_date", "drop_pct"), expected)
+
+
+def test_alerts_and_reports_do_not_scan_the_prices_or_coins_again(spark, gap_dir, output_dir):
+    commit, scanned = Warehouse.commit, {}
+
+    def note_and_commit(warehouse, *writes, **options):
+        scanned.update({write.table.name: write.rows.inputFiles() for write in writes})
+        return commit(warehouse, *writes, **options)
+
+    with (
+        patch.object(Warehouse, "commit", note_and_commit),
+        patch.object(constraints, "highest_id", wraps=constraints.highest_id) as id_scan,
+    ):
+        routine.daily_update(spark, gap_dir, output_dir)
+    assert {routine.DAILY_ALERTS.name, "volatility", "price_history"} <= set(scanned)
+    for table in (DAILY_PRICES, COINS):
+        assert not [name for name, files in scanned.items() if any(f"/{table.name}/" in file for file in files)]
+    assert id_scan.call_count == 1

@@ -186,17 +186,21 @@ def _good_fetches(days: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def append_fetches(warehouse: Warehouse, payloads: DataFrame, marks: dict | None = None) -> DataFrame:
+def append_fetches(
+    warehouse: Warehouse, payloads: DataFrame, marks: dict | None = None, after: int | None = None
+) -> DataFrame:
     """Add the days that good fetches of stored coins bring and the table lacks; return the rows written.
 
     The earliest run wins a day. Good fetches are noted in ``loaded_fetches``, with the rows they added,
     and failed ones in ``failed_fetches``. Neither is parsed again, unless a response that was missing
-    lands. Rows too large to store are kept in ``overflowing_prices``.
+    lands. Rows too large to store are kept in ``overflowing_prices``. A caller that already has the
+    ``highest_price_id`` passes it as ``after``, which can save a scan.
     """
     current = generation(warehouse)
     has_notes = warehouse.marks.get(_FETCHES_NOTED_IN) == current
     days = fetched_days(pending_responses(warehouse, payloads) if has_notes else payloads, warehouse.read(COINS))
-    added, highest = new_prices(days, _stored_for(warehouse, days), highest_price_id(warehouse))
+    after = highest_price_id(warehouse) if after is None else after
+    added, highest = new_prices(days, _stored_for(warehouse, days), after)
     written = warehouse.commit(
         append(PRICES_BY_LOAD, added),
         append(LOADED_FETCHES, _good_fetches(days, added).withColumn("generation", F.lit(current))),

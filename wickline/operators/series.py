@@ -36,12 +36,17 @@ def only_coins(rows: DataFrame, coin_ids: str | Sequence[str] | None) -> DataFra
     return rows.where(F.col("coin_id").isin([coin_ids] if isinstance(coin_ids, str) else list(coin_ids)))
 
 
-def closes_by_coin(prices: DataFrame) -> DataFrame:
+def closes_by_coin(prices: DataFrame, *extra: Column) -> DataFrame:
     """The closes arranged for coin windows. Cached, they spare several analyses their own shuffle."""
-    closes = prices.select("coin_id", "price_date", "close_price")
+    closes = prices.select("coin_id", "price_date", "close_price", *extra)
     return closes.repartition("coin_id").sortWithinPartitions("coin_id", "price_date")
 
 
+def coins_by_id(coins: DataFrame) -> DataFrame:
+    """The coins arranged like ``closes_by_coin``. With both cached, a join needs no shuffle or broadcast."""
+    return coins.repartition("coin_id").sortWithinPartitions("coin_id").hint("merge")
+
+
 def in_coin_ranges(prices: DataFrame) -> DataFrame:
     """Partition so that one shuffle serves both the coin windows and a final sort by coin and date."""
     return prices.repartitionByRange("coin_id")

@@ -11,29 +11,28 @@ from wickline.operators import alerts, reports, series
 from wickline.schemas import BENCHMARK_COIN, COINS, DAILY_PRICES, DROP_ALERTS, PAYLOADS, STORED_TABLES
 from wickline.session import cached
 from wickline.sources.tables import open_output, read_table, working_copy
-from wickline.sources.warehouse import Warehouse, append, partitions_of, replace
+from wickline.sources.warehouse import Warehouse, append, replace
 
 DAILY_ALERTS = dataclasses.replace(DROP_ALERTS, name="daily_drop_alerts")
 
 _PROGRESS = "daily_update"
 
 
-def _progress(store: Warehouse) -> dict:
+def _progress(store: Warehouse, highest_id: int) -> dict:
     """The price id after which the routine ``began`` on this store. A reset of the tables starts it anew."""
     progress, generation = store.marks.get(_PROGRESS, {}), loading.generation(store)
     if progress.get("generation") == generation:
         return progress
-    return {"generation": generation, "began": loading.highest_price_id(store)}
+    return {"generation": generation, "began": highest_id}
 
 
-def _raise_alerts(store: Warehouse, threshold_pct: float) -> None:
+def _raise_alerts(store: Warehouse, progress: dict, closes: DataFrame, coins: DataFrame, threshold_pct: float) -> None:
     """The alerts are committed with the last price id ``alerted`` on, so a restart finds what is left to do."""
-    progress = _progress(store)
-    done = progress.get("alerted", progress["began"])
-    fresh = store.read(DAILY_PRICES).where(F.col("price_id") > done)
-    months = partitions_of(DAILY_PRICES, alerts.adjoining_days(fresh))
-    earlier = store.read(DAILY_PRICES, months).where(F.col("price_id") <= done)
-    drops = alerts.revealed_drops(fresh, earlier, store.read(COINS), threshold_pct)
+    # The closes lie in coin order, so those that no alert can need are left out before any shuffle.
+    within_a_day = "PARTITION BY coin_id ORDER BY price_date RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+    near_fresh = F.expr(f"bool_or(is_fresh) OVER ({within_a_day})")
+    earlier = closes.withColumn("near_fresh", near_fresh).where("near_fresh AND NOT is_fresh")
+    drops = alerts.revealed_drops(closes.where("is_fresh"), earlier, coins, threshold_pct)
     write = append if "alerted" in progress else replace
     store.commit(write(DAILY_ALERTS, drops), marks={_PROGRESS: progress | {"alerted": loading.highest_price_id(store)}})
 
@@ -53,12 +52,14 @@ def daily_update(
     change, with the prices and alerts that all runs of this routine have added to the store.
     """
     store = working_copy(spark, data_dir, store_dir, *STORED_TABLES)
-    progress = _progress(store)
-    loading.append_fetches(store, read_table(spark, data_dir, PAYLOADS), {_PROGRESS: progress})
-    _raise_alerts(store, threshold_pct)
+    highest_id = loading.highest_price_id(store)
+    progress = _progress(store, highest_id)
+    loading.append_fetches(store, read_table(spark, data_dir, PAYLOADS), {_PROGRESS: progress}, after=highest_id)
 
     coins, prices, events = map(store.read, STORED_TABLES)
-    with cached(series.closes_by_coin(prices)) as closes:
+    is_fresh = (F.col("price_id") > progress.get("alerted", progress["began"])).alias("is_fresh")
+    with cached(series.closes_by_coin(prices, is_fresh)) as closes, cached(series.coins_by_id(coins)) as coins:
+        _raise_alerts(store, progress, closes, coins, threshold_pct)
         results = reports.all_analyses(closes, coins, events, benchmark)
         results |= reports.dashboard_datasets(closes, coins, events)
         published = open_output(spark, output_dir or store.root).commit(*map(replace, results, results.values()))
