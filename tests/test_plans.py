@@ -99,6 +99,15 @@ def test_rows_tied_in_a_sort_spread_over_several_tasks(spark, tmp_path, name):
         assert len(set(QUERIES[name](spark, tied).selectExpr("spark_partition_id()").collect())) == 8
 
 
+def test_a_ranked_row_carries_its_market_cap_only_once(spark, sample_dir, capsys):
+    QUERIES["market_cap_ranks"](spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*: \[(.*coin_id.*)\]", capsys.readouterr().out)
+    assert [re.sub(r"#\w+", "", columns) for columns in shuffled] == [
+        "coin_id, price_date, market_cap, _slot, _shard, _offset",
+        "coin_id, price_date, market_cap, cap_rank",
+    ]
+
+
 def test_bucketed_prices_need_no_shuffle(spark, odd_dir, tmp_path, capsys):
     prices = read_table(spark, odd_dir, DAILY_PRICES)
     returns = trends.daily_returns(lookup.bucket_by_coin(prices, "prices_by_coin", str(tmp_path / "buckets"), 4))

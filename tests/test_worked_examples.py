@@ -313,6 +313,15 @@ def test_market_cap_ranks(run):
     )
 
 
+def test_market_cap_ranks_of_repeated_rows_and_null_keys(run):
+    prices = with_values(closes(a=[1], b=[1, 1], c=[1], d=[1]), market_cap=[40, 20, 5, 70, None])
+    prices = [row | {"b": {"coin_id": None}, "c": {"price_date": None}}.get(row["coin_id"], {}) for row in prices]
+    assert_same_rows(
+        run("market_cap_ranks", daily_prices=[*prices, prices[0]]).drop("market_cap"),
+        [*[("a", day(1), 1, 40.0, None)] * 2, (None, day(1), 3, 20.0, None), (None, day(2), 1, 100.0, 2)],
+    )
+
+
 def test_category_index(run):
     prices = with_values(closes(a=[10, 12, 6], b=[10, 8]), market_cap=[3, 1, 1, 1, 1])
     assert_same_rows(

market_cap_ranks: shuffle the caps by range of value

Symptom: Ranking the coins shuffled 1.7 times the size of the price table, though it uses only three of its columns.
Evidence: On 0.04 GB it wrote and read 75 MB: 40 MB to rank, with a negated copy of every cap, and 35 MB to compare days; a coin's rows were scattered in both and compressed poorly.
Fix: Give each task one range of caps for all dates and sort by the cap itself, so the copy goes and a coin's rows travel together; ties are still split, and both shuffles follow spark.sql.shuffle.partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 353 -> 339 s, shuffle 0.90 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 168 -> 69 MB; at 6 GB of input CPU 1034 -> 912 s, shuffle 5.52 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 84 MB; with hot keys, at 1 GB of input CPU 300 -> 311 s, shuffle 0.85 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -70,7 +70,9 @@ def market_cap_ranks(prices: DataFrame) -> DataFrame:
     window = series.by_date()
     ranked_yesterday = F.lag("price_date").over(window) == F.date_sub("price_date", 1)
     return (
-        with_descending_rank(caps, "cap_rank", "market_cap", group="price_date", identity="coin_id")
+        with_descending_rank(caps, "cap_rank", "market_cap", group="price_date", identity="coin_id", by_range=True)
+        # Spark merges partitions by their compressed size, which would put more of these rows into each sort.
+        .repartition(shuffle_partitions(prices.sparkSession), "coin_id")
         .withColumn("rank_change", F.when(ranked_yesterday, F.lag("cap_rank").over(window) - F.col("cap_rank")))
         .join(totals, "price_date")
         .selectExpr(*caps.columns, "cap_rank", "double(market_cap) * 100 / total AS share_pct", "rank_change")
